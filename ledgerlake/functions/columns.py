@@ -172,7 +172,7 @@ def portal_date(c: Column | str) -> Column:
     pat = r"\b(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{2}) ([0-9]{4})\b"
     c = col_(c)
     found = c.rlike(pat)
-    return F.when(found, F.try_to_date(F.regexp_extract(c, pat, 0), F.lit("MMM dd yyyy")))
+    return F.when(found, F.try_to_date(F.regexp_extract(c, pat, 0), "MMM dd yyyy"))
 
 
 def danda_fiscal_year(c: Column | str) -> Column:

@@ -71,23 +71,30 @@ def similar_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], node: str,
                          max_iterations: int = 100) -> DataFrame:
-    """Smallest node of each connected component, by iterative min-label propagation.
+    """Smallest node of each connected component, by min-label propagation with pointer jumping.
 
     ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]``.
-    Each round is a join and an aggregate; the labels are checkpointed every
-    round so lineage stays short, and the loop stops when no label changes.
-    The driver only sees the count of changed labels.
+    Each round takes the smallest label among a node and its neighbours, then
+    the label of that label, so long chains collapse in logarithmically many
+    rounds.  Labels are checkpointed every round so lineage stays short; the
+    loop stops when no label changes.  The driver only sees that count.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select(*group, "src", "dst").unionByName(
         edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
+    ).checkpoint()
+    # The first round's labels: every node labelled by itself.
     labels = nodes.select(*group, F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
     for _ in range(max_iterations):
         msgs = both.join(labels.withColumnRenamed("id", "src"), [*group, "src"]).select(
             *group, F.col("dst").alias("id"), "label"
         )
-        new = labels.unionByName(msgs).groupBy(*group, "id").agg(F.min("label").alias("label")).checkpoint()
+        hop = labels.unionByName(msgs).groupBy(*group, "id").agg(F.min("label").alias("label"))
+        # Pointer jumping: also take the label of one's label, so chains shrink geometrically.
+        parent = hop.select(*group, F.col("id").alias("label"), F.col("label").alias("grand"))
+        new = hop.join(parent, [*group, "label"], "left").select(
+            *group, "id", F.least("label", F.coalesce("grand", "label")).alias("label")
+        ).checkpoint()
         changed = new.alias("n").join(labels.alias("o"), [*group, "id"]).where(
             F.col("n.label") != F.col("o.label")
         ).limit(1).count()
