@@ -7,4 +7,173 @@ compare the Spark jobs with these statements.
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# Devanagari digits and their ASCII counterparts, for translate().
+_DIGITS = "translate({x}, '०१२३४५६७८९', '0123456789')"
+
+# Month names in calendar order from baisakh.
+_MONTHS = "['baisakh','jestha','asar','shrawan','bhadra','asoj','kartik','mangsir','poush','magh','falgun','chaitra']"
+
+
+def _amount(cell: str, scale: str = "DECIMAL(20,2)") -> str:
+    text = f"regexp_replace(replace({_DIGITS.format(x=cell)}, ',', ''), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({text} AS {scale}) END"
+
+
+FILE_CATALOG = f"""
+SELECT path, p[2] AS city, p[3] AS category, p[4] AS period,
+       CASE WHEN contains(p[4], '-') THEN p[4] END AS year,
+       CASE WHEN list_contains({_MONTHS}, p[4]) THEN p[4] END AS month,
+       p[5] AS file_name,
+       CASE WHEN ends_with(p[5], '.json') THEN 'json' ELSE 'xlsx' END AS type,
+       modification_time AS modified, length AS size
+FROM (SELECT *, string_split(path, '/') AS p FROM landed_files)
+WHERE len(p) = 5 AND p[1] = 'landing'
+"""
+
+CONTENT_DIGESTS = """
+SELECT path, sha256(content) AS sha256, octet_length(content) AS size FROM landed_files
+"""
+
+VALIDATE_UPLOAD_KEYS = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM upload_requests),
+v AS (
+  SELECT r.request_id, r.action,
+    CASE
+      WHEN r.month IS NOT NULL AND r.year IS NOT NULL THEN 'month_and_year'
+      WHEN r.city NOT IN (SELECT city FROM municipalities) THEN 'unknown_city'
+      WHEN r.month IS NOT NULL AND NOT list_contains({_MONTHS}, r.month) THEN 'unknown_month'
+      WHEN contains(r.year, '/') THEN 'slash_in_year'
+      WHEN r.month IS NULL AND r.year IS NULL THEN 'no_period'
+      WHEN r.category NOT IN ('budget_expense','quadrimester_expense','local_activities',
+                              'health_employee_details') THEN 'unknown_topic'
+    END AS reject_reason,
+    r.city, r.category, coalesce(r.year, r.month) AS period, r.file_name
+  FROM r)
+SELECT request_id, action, reject_reason,
+       CASE WHEN reject_reason IS NULL THEN 'landing/' || city || '/' || category || '/' || period || '/' || file_name
+       END AS target_path
+FROM v
+"""
+
+REPORT_BANNERS = f"""
+WITH paths AS (SELECT DISTINCT path FROM sheet_rows),
+b AS (SELECT path, max(cells[1]) AS banner FROM sheet_rows WHERE row_no = 4 GROUP BY path),
+t AS (SELECT paths.path, b.banner, {_DIGITS.format(x='b.banner')} AS a FROM paths LEFT JOIN b USING (path))
+SELECT path, banner,
+  CASE WHEN regexp_matches(a, '[0-9]{{4}}/[0-9]{{2}}')
+       THEN regexp_extract(a, '([0-9]{{4}})/([0-9]{{2}})', 1) || '-' || regexp_extract(a, '([0-9]{{4}})/([0-9]{{2}})', 2)
+  END AS fiscal_year,
+  CASE WHEN regexp_matches(a, '([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})[\\s\\p{{Z}}]*-[\\s\\p{{Z}}]*([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})')
+       THEN regexp_extract(a, '([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})[\\s\\p{{Z}}]*-[\\s\\p{{Z}}]*([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})', 1)
+  END AS period_start,
+  CASE WHEN regexp_matches(a, '([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})[\\s\\p{{Z}}]*-[\\s\\p{{Z}}]*([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})')
+       THEN regexp_extract(a, '([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})[\\s\\p{{Z}}]*-[\\s\\p{{Z}}]*([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})', 2)
+  END AS period_end
+FROM t
+"""
+
+DUPLICATE_FILE_CONTENTS = """
+SELECT sha256(content) AS sha256, count(*) AS n_paths, count(DISTINCT split_part(path, '/', 2)) AS n_cities,
+       min(path) AS first_path, octet_length(content) AS size
+FROM landed_files WHERE octet_length(content) > 0
+GROUP BY content HAVING count(*) >= 2
+"""
+
+PENDING_PARTITIONS = """
+WITH raw AS (SELECT DISTINCT path FROM sheet_rows WHERE ends_with(path, '.xlsx')),
+rp AS (SELECT split_part(path,'/',2) AS city, split_part(path,'/',3) AS topic, split_part(path,'/',4) AS period
+       FROM raw),
+cl AS (SELECT DISTINCT split_part(path,'/',2) AS city, split_part(path,'/',3) AS topic,
+              split_part(path,'/',4) AS period
+       FROM (SELECT path FROM report_envelopes UNION ALL SELECT path FROM landed_files)
+       WHERE ends_with(path, '/data.json'))
+SELECT city, topic, period, count(*) AS n_workbooks FROM rp
+WHERE topic IN ('budget_expense','quadrimester_expense','local_activities')
+  AND NOT EXISTS (SELECT 1 FROM cl WHERE cl.city = rp.city AND cl.topic = rp.topic AND cl.period = rp.period)
+GROUP BY ALL
+"""
+
+# The monthly clean table: one workbook per (city, fiscal_year, month), body rows typed.
+_INGEST_BUDGET_EXPENSE_CTE = f"""
+rows AS (SELECT DISTINCT path, row_no, cells FROM sheet_rows
+         WHERE split_part(path, '/', 3) = 'budget_expense'),
+wb AS (
+  SELECT path, string_split(path, '/') AS p,
+         max(CASE WHEN row_no = 4 THEN cells[1] END) AS banner,
+         max(CASE WHEN row_no = 6 THEN len(cells) END) AS header_width
+  FROM rows GROUP BY path),
+cand AS (
+  SELECT wb.path, p[2] AS city, p[4] AS month, banner, header_width,
+    CASE WHEN regexp_matches(banner, '[०-९]{{4}}/[०-९]{{2}}') THEN
+      substr({_DIGITS.format(x="regexp_extract(banner, '([०-९]{4}/[०-९]{2})', 1)")}, 1, 4) || '-' ||
+      substr({_DIGITS.format(x="regexp_extract(banner, '([०-९]{4}/[०-९]{2})', 1)")}, 6, 2) END AS fiscal_year,
+    lf.modification_time
+  FROM wb LEFT JOIN landed_files lf ON lf.path = wb.path
+  WHERE len(p) = 5 AND ends_with(wb.path, '.xlsx') AND list_contains({_MONTHS}, p[4])),
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY city, fiscal_year, month
+                                 ORDER BY modification_time DESC NULLS LAST, path) AS rk
+    FROM cand) WHERE rk = 1 AND header_width = 13),
+clean AS (
+  SELECT c.city, c.fiscal_year, c.month, r.row_no, r.path,
+    CASE WHEN m.name_ne IS NULL THEN r.cells[1] ELSE replace(r.cells[1], m.name_ne || ' ', '') END AS serial,
+    CASE WHEN m.name_ne IS NULL THEN r.cells[2] ELSE replace(r.cells[2], m.name_ne || ' ', '') END AS code,
+    CASE WHEN m.name_ne IS NULL THEN r.cells[3] ELSE replace(r.cells[3], m.name_ne || ' ', '') END AS name,
+    {_amount('r.cells[4]')} AS budget_current, {_amount('r.cells[5]')} AS budget_capital,
+    {_amount('r.cells[6]')} AS budget_total, {_amount('r.cells[7]')} AS spent_current,
+    {_amount('r.cells[8]')} AS spent_capital, {_amount('r.cells[9]')} AS spent_total,
+    {_amount('r.cells[10]', 'DECIMAL(9,2)')} AS spent_pct, {_amount('r.cells[11]')} AS balance_current,
+    {_amount('r.cells[12]')} AS balance_capital, {_amount('r.cells[13]')} AS balance_total,
+    c.banner
+  FROM chosen c JOIN rows r ON r.path = c.path AND r.row_no > 6
+  LEFT JOIN municipalities m ON m.city = c.city)
+"""
+
+INGEST_BUDGET_EXPENSE = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}
+SELECT city, fiscal_year, month, row_no, path, serial, code, name, budget_current, budget_capital, budget_total,
+       spent_current, spent_capital, spent_total, spent_pct, balance_current, balance_capital, balance_total,
+       coalesce(serial = 'जम्मा', false) AS is_total, banner
+FROM clean
+"""
+
+BUDGET_EXPENSE_REPORT = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE},
+g AS (SELECT source, arg_max(target, ordinal) AS target FROM glossary
+      WHERE domain = 'budget_subheading' GROUP BY source)
+SELECT city, fiscal_year, month, list_position({_MONTHS}, month) AS month_no, row_no, serial,
+       coalesce(code, '') AS code, coalesce(g.target, coalesce(name, '')) AS name,
+       budget_current, budget_capital, budget_total, spent_current,
+       coalesce(spent_capital, 0) AS spent_capital, spent_total, spent_pct,
+       balance_current, balance_capital, balance_total, coalesce(serial = 'जम्मा', false) AS is_total
+FROM clean LEFT JOIN g ON g.source = coalesce(clean.name, '')
+WHERE coalesce(serial = 'जम्मा', false)
+"""
+
+ROUTE_USAGE_BY_CITY = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM api_requests),
+p AS (SELECT *, string_split(coalesce(query, ''), '&') AS kv FROM e
+      WHERE starts_with(route, '/api/') AND method = 'GET'),
+q AS (SELECT *,
+        list_filter(kv, lambda x: split_part(x, '=', 1) = 'city')[1] AS c1,
+        list_filter(kv, lambda x: split_part(x, '=', 1) = 'lang')[1] AS l1
+      FROM p)
+SELECT CAST(ts AS DATE) AS day, route,
+       CASE WHEN contains(c1, '=') THEN substr(c1, 6) END AS city,
+       CASE WHEN contains(l1, '=') THEN substr(l1, 6) END AS lang,
+       count(*) AS n_requests, count(DISTINCT client_ip) AS n_clients
+FROM q GROUP BY ALL
+"""
+
+ORACLES: dict[str, str] = {
+    "file_catalog": FILE_CATALOG,
+    "content_digests": CONTENT_DIGESTS,
+    "validate_upload_keys": VALIDATE_UPLOAD_KEYS,
+    "report_banners": REPORT_BANNERS,
+    "duplicate_file_contents": DUPLICATE_FILE_CONTENTS,
+    "pending_partitions": PENDING_PARTITIONS,
+    "ingest_budget_expense": INGEST_BUDGET_EXPENSE,
+    "budget_expense_report": BUDGET_EXPENSE_REPORT,
+    "route_usage_by_city": ROUTE_USAGE_BY_CITY,
+}
