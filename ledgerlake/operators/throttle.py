@@ -18,8 +18,8 @@ client's history into independent segments:
    one gap earlier (an aggregate over (client, bucket), skew-proof);
 2. a fill-forward over the (far fewer) bucket rows labels every bucket with
    its segment;
-3. each segment is replayed by ``applyInPandas`` in integer micro-tokens,
-   so the arithmetic is exact.
+3. segments are hashed over partitions, sorted within them, and replayed
+   by ``mapInPandas`` in integer micro-tokens, so the arithmetic is exact.
 
 A hot client therefore spreads over as many tasks as it has quiet gaps.
 """
@@ -36,6 +36,9 @@ from ledgerlake.sources.tables import as_instant
 
 MICROS = 1_000_000
 
+# Buckets of segment starts that share one pandas call (about a day at default settings).
+SEGMENTS_PER_GROUP = 2048
+
 DECISION_SCHEMA = (
     "event_id long, client_ip string, ts timestamp, admitted boolean, tokens_after double, sets_block boolean"
 )
@@ -46,47 +49,75 @@ def reset_gap_micros(capacity: float, rate: float, block: float) -> int:
     return int(max(Fraction(str(capacity)) / Fraction(str(rate)), Fraction(str(block))) * MICROS) + 1
 
 
+def _exact(x: float) -> Fraction | int:
+    f = Fraction(str(x))
+    return int(f) if f.denominator == 1 else f
+
+
+class Bucket:
+    """Token-bucket state of one client segment, in exact micro-tokens."""
+
+    __slots__ = ("cap", "per_micro", "block_us", "tokens", "last_refill", "blocked_until")
+
+    def __init__(self, capacity: float, rate: float, block: float):
+        self.cap = _exact(capacity) * MICROS
+        self.per_micro = _exact(rate)
+        self.block_us = int(Fraction(str(block)) * MICROS)
+        self.tokens = self.cap
+        self.last_refill = None
+        self.blocked_until = None
+
+    def decide(self, t: int) -> tuple[bool, bool]:
+        """``(admitted, sets_block)`` for an event at ``t`` microseconds."""
+        if self.last_refill is None:
+            self.last_refill = t
+        if self.blocked_until is not None and t < self.blocked_until:
+            return False, False
+        if self.tokens < self.cap:
+            self.tokens = min(self.cap, self.tokens + (t - self.last_refill) * self.per_micro)
+            self.last_refill = t
+        if self.tokens >= MICROS:
+            self.tokens -= MICROS
+            return True, False
+        self.blocked_until = t + self.block_us
+        return False, True
+
+
 def replay(events: pd.DataFrame, capacity: float, rate: float, block: float) -> pd.DataFrame:
-    """Decisions for one client's events, starting from a full bucket.
+    """Decisions for events of one client, each segment starting from a full bucket.
 
-    ``events`` has ``event_id, client_ip, ts, ts_us``.  Tokens are kept in
-    micro-tokens as exact rationals, so no rounding ever decides an event.
+    ``events`` has ``event_id, client_ip, ts, ts_us`` and optionally
+    ``segment``.  Tokens are kept in micro-tokens, as integers when the
+    settings allow and as exact rationals otherwise, so no rounding ever
+    decides an event.
     """
-    events = events.sort_values(["ts_us", "event_id"], kind="stable")
-    cap = Fraction(str(capacity)) * MICROS
-    per_micro = Fraction(str(rate))
-    block_us = int(Fraction(str(block)) * MICROS)
-    tokens = cap
-    last_refill = None
-    blocked_until = None
-    admitted, after, sets_block = [], [], []
-    for t in events["ts_us"].tolist():
-        if last_refill is None:
-            last_refill = t
-        if blocked_until is not None and t < blocked_until:
-            admitted.append(False)
-            sets_block.append(False)
-        else:
-            if tokens < cap:
-                tokens = min(cap, tokens + (t - last_refill) * per_micro)
-                last_refill = t
-            if tokens >= MICROS:
-                tokens -= MICROS
-                admitted.append(True)
-                sets_block.append(False)
-            else:
-                blocked_until = t + block_us
-                admitted.append(False)
-                sets_block.append(True)
-        after.append(float(tokens / MICROS))
-    return pd.DataFrame({
-        "event_id": events["event_id"].to_numpy(),
-        "client_ip": events["client_ip"].to_numpy(),
-        "ts": events["ts"].to_numpy(),
-        "admitted": admitted,
-        "tokens_after": after,
-        "sets_block": sets_block,
-    })
+    if "segment" not in events.columns:
+        events = events.assign(segment=0)
+    events = events.sort_values(["client_ip", "segment", "ts_us", "event_id"], kind="stable")
+    return next(_replay_sorted(iter([events]), capacity, rate, block))
+
+
+def _replay_sorted(batches, capacity: float, rate: float, block: float):
+    """Replay batches of events sorted by (client, segment, ts, event_id); state carries across batches."""
+    key = None
+    bucket = None
+    for pdf in batches:
+        admitted, after, sets_block = [], [], []
+        for c, seg, t in zip(pdf["client_ip"].tolist(), pdf["segment"].tolist(), pdf["ts_us"].tolist()):
+            if (c, seg) != key:
+                key, bucket = (c, seg), Bucket(capacity, rate, block)
+            a, b = bucket.decide(t)
+            admitted.append(a)
+            sets_block.append(b)
+            after.append(float(bucket.tokens / MICROS))
+        yield pd.DataFrame({
+            "event_id": pdf["event_id"].to_numpy(),
+            "client_ip": pdf["client_ip"].to_numpy(),
+            "ts": pdf["ts"].to_numpy(),
+            "admitted": admitted,
+            "tokens_after": after,
+            "sets_block": sets_block,
+        })
 
 
 def distinct_events(requests: DataFrame) -> DataFrame:
@@ -120,12 +151,20 @@ def throttle_requests(requests: DataFrame, capacity: float = 35, rate: float = 1
     gap = reset_gap_micros(capacity, rate, block)
     labelled = segments(distinct_events(requests), gap)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return replay(pdf, capacity, rate, block)
-
-    return labelled.select("client_ip", "segment", "event_id", "ts", "ts_us").groupBy(
-        "client_ip", "segment"
-    ).applyInPandas(run, DECISION_SCHEMA)
+    def run(batches):
+        return _replay_sorted(batches, capacity, rate, block)
+
+    # Independent segments are packed into groups of consecutive buckets and
+    # hashed over partitions, so a hot client spreads over many tasks; each
+    # partition is replayed in one pass over its sorted rows, with no
+    # per-group pandas call.
+    pack = F.floor(F.col("segment") / F.lit(SEGMENTS_PER_GROUP))
+    return (
+        labelled.select("client_ip", "segment", "event_id", "ts", "ts_us")
+        .repartition("client_ip", pack)
+        .sortWithinPartitions("client_ip", "segment", "ts_us", "event_id")
+        .mapInPandas(run, DECISION_SCHEMA)
+    )
 
 
 def blocked_clients_report(decisions: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.columns import REPORT_TOPICS, path_part
 from ledgerlake.operators import catalog, ingest
-from ledgerlake.operators.throttle import MICROS, reset_gap_micros
+from ledgerlake.operators.throttle import MICROS, Bucket, reset_gap_micros
 from ledgerlake.sources.tables import Tables, as_instant
 from ledgerlake.streaming.logs import batch_writer, latest_by_key, read_log, run_available, table_stream
 
@@ -86,11 +86,11 @@ def ingest_reports_stream(spark: SparkSession, base: str, root: str) -> DataFram
     )
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        new = _folders(batch)
+        new = _folders(batch).persist()
         earlier = read_log(spark, root, "seen", FILES_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
         touched = new.select(*FOLDER_KEYS).distinct()
         files = earlier.unionByName(new).join(touched, FOLDER_KEYS, "left_semi").dropDuplicates(["path"])
-        subset = _SubsetTables(full, files)
+        subset = _SubsetTables(full, files.persist())
         out = {"seen": new, "touched": touched}
         rejects = []
         for topic in REPORT_TOPICS:
@@ -124,30 +124,17 @@ THROTTLE_OUT = "event_id long, client_ip string, ts timestamp, admitted boolean,
 
 
 def _throttle_state_fn(capacity: float, rate: float, block: float, lateness_us: int):
-    cap = Fraction(str(capacity)) * MICROS
-    per_micro = Fraction(str(rate))
-    block_us = int(Fraction(str(block)) * MICROS)
+    cap = Bucket(capacity, rate, block).cap
     gap_us = reset_gap_micros(capacity, rate, block)
 
     def replay_from(bucket, events):
-        tokens, last_refill, blocked_until = bucket
+        b = Bucket(capacity, rate, block)
+        b.tokens, b.last_refill, b.blocked_until = bucket
         decisions = []
         for eid, t in events:
-            if last_refill is None:
-                tokens, last_refill = cap, t
-            if blocked_until is not None and t < blocked_until:
-                decisions.append((eid, t, False, tokens))
-                continue
-            if tokens < cap:
-                tokens = min(cap, tokens + (t - last_refill) * per_micro)
-                last_refill = t
-            if tokens >= MICROS:
-                tokens -= MICROS
-                decisions.append((eid, t, True, tokens))
-            else:
-                blocked_until = t + block_us
-                decisions.append((eid, t, False, tokens))
-        return (tokens, last_refill, blocked_until), decisions
+            admitted, _ = b.decide(t)
+            decisions.append((eid, t, admitted, b.tokens))
+        return (b.tokens, b.last_refill, b.blocked_until), decisions
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (client,) = key
