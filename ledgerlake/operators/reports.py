@@ -176,7 +176,7 @@ def report_filter_options(periods: DataFrame) -> DataFrame:
 
     distinct = periods.select("topic", "city", "period").distinct()
     order = Window.partitionBy("topic", "city").orderBy(
-        period_order(F.col("topic"), F.col("period")).asc_nulls_last(), F.col("period")
+        period_order(F.col("topic"), F.col("period")).asc_nulls_last()
     )
     return distinct.withColumn("position", F.dense_rank().over(order).cast("int"))
 
