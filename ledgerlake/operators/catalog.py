@@ -68,7 +68,9 @@ def validate_upload_keys(requests: DataFrame, municipalities: DataFrame) -> Data
     unknown city; unknown month; ``/`` in the year; neither period set;
     unknown topic.  Values are compared exactly.
     """
-    distinct = requests.dropDuplicates(["request_id"])
+    # Repeated rows of a request are exact copies, so a plain distinct (a hash
+    # aggregate, no sort) collapses them.
+    distinct = requests.distinct()
     known = municipalities.select(F.col("city").alias("_known")).distinct()
     r = distinct.join(known, F.col("city") == F.col("_known"), "left")
     reason = (
@@ -215,9 +217,10 @@ def duplicate_file_contents(listing: DataFrame) -> DataFrame:
 
 def report_banners(sheet_rows: DataFrame) -> DataFrame:
     """Banner line of every workbook with the fiscal year and BS period it states."""
-    banners = sheet_rows.groupBy("path").agg(
-        F.max(F.when(F.col("row_no") == 4, F.try_element_at("cells", F.lit(1)))).alias("banner")
-    )
+    paths = sheet_rows.select("path").distinct()
+    row4 = sheet_rows.where(F.col("row_no") == 4).groupBy("path").agg(
+        F.max(F.try_element_at("cells", F.lit(1))).alias("banner"))
+    banners = paths.join(row4, "path", "left")
     start, end = banner_period("banner")
     return banners.select("path", "banner", banner_fiscal_year("banner").alias("fiscal_year"),
                           start.alias("period_start"), end.alias("period_end"))
@@ -226,17 +229,19 @@ def report_banners(sheet_rows: DataFrame) -> DataFrame:
 def check_sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
     """Each report workbook against its layout: header row, width and header names."""
     topic = path_part("path", 3)
-    rows = sheet_rows.where(topic.isin(*REPORT_TOPICS)).dropDuplicates(["path", "row_no"])
+    rows = sheet_rows.where(topic.isin(*REPORT_TOPICS))
     rows = rows.withColumn("topic", topic)
     header_row = F.when(F.col("topic") == "local_activities", F.lit(5)).otherwise(F.lit(6))
     expected = F.when(F.col("topic") == "local_activities", F.lit(6)).otherwise(F.lit(13))
     rows = rows.withColumn("header_row", header_row).withColumn("expected_width", expected)
     body = F.col("row_no") > F.col("header_row")
-    agg = rows.groupBy("path", "topic", "header_row", "expected_width").agg(
-        F.max(F.when(F.col("row_no") == F.col("header_row"), F.col("cells"))).alias("_header"),
+    counts = rows.groupBy("path", "topic", "header_row", "expected_width").agg(
         F.count_if(body).alias("n_body_rows"),
         F.count_if(body & (F.size("cells") != F.col("expected_width"))).alias("n_bad_width"),
     )
+    headers = rows.where(F.col("row_no") == F.col("header_row")).groupBy("path").agg(
+        F.max("cells").alias("_header"))
+    agg = counts.join(headers, "path", "left")
     expected_header = F.when(
         F.col("topic") == "budget_expense", F.array(*[F.lit(h) for h in LAYOUTS["budget_expense"].nepali])
     ).when(
@@ -273,8 +278,7 @@ def amount_parse_rejects(sheet_rows: DataFrame) -> DataFrame:
     cells = cells.where(in_range & ~is_blank("text"))
     reduced = F.when(F.col("topic") == "quadrimester_expense", amount_text("text", drop_brackets=True)) \
         .otherwise(amount_text("text"))
-    return cells.where(~reduced.rlike(PLAIN_DECIMAL)).select("path", "row_no", "column", "text") \
-        .dropDuplicates(["path", "row_no", "column"])
+    return cells.where(~reduced.rlike(PLAIN_DECIMAL)).select("path", "row_no", "column", "text")
 
 
 def report_partitions(paths: DataFrame) -> DataFrame:
@@ -305,19 +309,23 @@ def pending_partitions(sheet_rows: DataFrame, envelopes: DataFrame, listing: Dat
 
 def pick_source_files(sheet_rows: DataFrame, listing_times: DataFrame) -> DataFrame:
     """The workbook chosen for each report partition, and how many candidates it had."""
-    banners = sheet_rows.where(path_part("path", 3).isin(*REPORT_TOPICS) & F.col("path").endswith(".xlsx")) \
-        .groupBy("path").agg(
-            F.max(F.when(F.col("row_no") == 4, F.try_element_at("cells", F.lit(1)))).alias("banner"))
+    rows = sheet_rows.where(path_part("path", 3).isin(*REPORT_TOPICS) & F.col("path").endswith(".xlsx"))
+    row4 = rows.where(F.col("row_no") == 4).groupBy("path").agg(
+        F.max(F.try_element_at("cells", F.lit(1))).alias("banner"))
+    banners = rows.select("path").distinct().join(row4, "path", "left")
     parts = report_partitions(banners.select("path", "banner")).join(banners, "path")
     fiscal_year = F.when(F.col("topic") == "budget_expense", devanagari_fiscal_year("banner")) \
         .otherwise(F.col("period"))
     cands = parts.withColumn("fiscal_year", fiscal_year).join(listing_times, "path", "left")
-    newest_first = F.coalesce(-F.unix_micros("modification_time"), F.lit(2**63 - 1))
     keys = ["city", "topic", "period", "fiscal_year"]
-    return cands.groupBy(*keys).agg(
-        F.min(F.struct(newest_first.alias("k"), F.col("path").alias("p"))).alias("_best"),
-        F.count("*").alias("n_candidates"),
-    ).select(*keys, F.col("_best.p").alias("chosen_path"), "n_candidates")
+    per_partition = Window.partitionBy(*keys)
+    newest_first = per_partition.orderBy(F.col("modification_time").desc_nulls_last(), F.col("path"))
+    return (
+        cands.withColumn("_rank", F.row_number().over(newest_first))
+        .withColumn("n_candidates", F.count("*").over(per_partition))
+        .where(F.col("_rank") == 1)
+        .select(*keys, F.col("path").alias("chosen_path"), "n_candidates")
+    )
 
 
 def identical_reports_across_cities(sheet_rows: DataFrame) -> DataFrame:
@@ -328,7 +336,7 @@ def identical_reports_across_cities(sheet_rows: DataFrame) -> DataFrame:
     become candidates, and each candidate pair is then confirmed row by row,
     so the result is exact.
     """
-    rows = sheet_rows.dropDuplicates(["path", "row_no"])
+    rows = sheet_rows
     h1 = F.xxhash64("row_no", "cells").cast("decimal(38,0)")
     h2 = F.xxhash64("cells", "row_no").cast("decimal(38,0)")
     prints = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))

@@ -54,19 +54,30 @@ class Cleaned(NamedTuple):
     rejects: DataFrame
 
 
+def head_rows(sheet_rows: DataFrame, rows: tuple[int, ...] = (4, 5, 6)) -> DataFrame:
+    """Banner (row 4 cell 1) and the cells of rows 5 and 6 of each workbook that has any of them.
+
+    Only the few head rows are aggregated, so the string-valued aggregate
+    stays small; everything else about a workbook is keyed by its path.
+    """
+    head = sheet_rows.where(F.col("row_no").isin(*rows))
+    return head.groupBy("path").agg(
+        F.max(F.when(F.col("row_no") == 4, F.try_element_at("cells", F.lit(1)))).alias("banner"),
+        F.max(F.when(F.col("row_no") == 5, F.col("cells"))).alias("row5"),
+        F.max(F.when(F.col("row_no") == 6, F.col("cells"))).alias("row6"),
+    )
+
+
 def workbook_summary(sheet_rows: DataFrame) -> DataFrame:
     """One row per workbook path: its folder parts, banner and rows 5 and 6.
 
-    A single conditional aggregate over the rows; partial aggregation keeps
-    the shuffle to one small row per workbook and map task.
+    The path list is a hash aggregate on the path column alone; the head rows
+    come from :func:`head_rows`; both are keyed by path, so they join without
+    another shuffle of the sheet.
     """
+    paths = sheet_rows.select("path").distinct()
     return (
-        sheet_rows.groupBy("path")
-        .agg(
-            F.max(F.when(F.col("row_no") == 4, F.try_element_at("cells", F.lit(1)))).alias("banner"),
-            F.max(F.when(F.col("row_no") == 5, F.col("cells"))).alias("row5"),
-            F.max(F.when(F.col("row_no") == 6, F.col("cells"))).alias("row6"),
-        )
+        paths.join(head_rows(sheet_rows), "path", "left")
         .select(
             "path",
             path_part("path", 2).alias("city"),
@@ -107,17 +118,17 @@ def candidate_workbooks(tables: Tables, layout: Layout) -> DataFrame:
 def choose_workbooks(candidates: DataFrame, keys: list[str]) -> DataFrame:
     """One workbook per partition: latest modification time, then smallest path.
 
-    A hash aggregate over the (small) candidate list, with ``n_candidates``.
-    A missing modification time loses to any known one.
+    One window pass over the candidate list (a row per workbook), which also
+    counts the candidates; a missing modification time loses to any known one.
     """
-    newest_first = F.coalesce(-F.unix_micros("modification_time"), F.lit(2**63 - 1))
-    best = (
-        candidates.groupBy(*keys)
-        .agg(F.min(F.struct(newest_first.alias("k"), F.col("path").alias("path"))).alias("best"),
-             F.count("*").alias("n_candidates"))
-        .select(*keys, F.col("best.path").alias("path"), "n_candidates")
+    per_partition = Window.partitionBy(*keys)
+    newest_first = per_partition.orderBy(F.col("modification_time").desc_nulls_last(), F.col("path"))
+    return (
+        candidates.withColumn("_rank", F.row_number().over(newest_first))
+        .withColumn("n_candidates", F.count("*").over(per_partition))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
-    return best.join(candidates.drop(*keys), "path")
 
 
 def chosen_workbooks(tables: Tables, layout: Layout) -> DataFrame:
@@ -134,12 +145,12 @@ def chosen_workbooks(tables: Tables, layout: Layout) -> DataFrame:
 
 
 def _body(tables: Tables, layout: Layout, chosen: DataFrame) -> DataFrame:
+    """Body rows of the kept workbooks.  ``(path, row_no)`` identifies a sheet row."""
     keep = chosen.where(F.col("reject_reason").isNull())
     cols = ["path", "city", "fiscal_year", "month", "banner"] + (["name_ne"] if layout is BUDGET_EXPENSE else [])
     rows = (
         tables.sheet_rows.where((path_part("path", 3) == layout.topic) & (F.col("row_no") > layout.header_row))
         .join(keep.select(*cols), "path")
-        .dropDuplicates(["path", "row_no"])
     )
     return rows
 

@@ -16,7 +16,7 @@ def query_value(query: Column, key: str) -> Column:
 
 def route_usage_by_city(requests: DataFrame) -> DataFrame:
     """Daily GET usage of report routes by requested city and language."""
-    events = requests.dropDuplicates(["event_id"]).where(
+    events = requests.select("event_id", "client_ip", "ts", "method", "route", "query").distinct().where(
         F.col("route").startswith("/api/") & (F.col("method") == "GET")
     )
     return events.select(

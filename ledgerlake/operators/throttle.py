@@ -122,9 +122,8 @@ def _replay_sorted(batches, capacity: float, rate: float, block: float):
 
 def distinct_events(requests: DataFrame) -> DataFrame:
     """One row per event id (deliveries repeated as exact copies collapse)."""
-    return requests.dropDuplicates(["event_id"]).select(
-        "event_id", "client_ip", as_instant("ts").alias("ts")
-    ).withColumn("ts_us", F.unix_micros("ts"))
+    return requests.select("event_id", "client_ip", as_instant("ts").alias("ts")).distinct().withColumn(
+        "ts_us", F.unix_micros("ts"))
 
 
 def segments(events: DataFrame, gap_us: int) -> DataFrame:

@@ -237,7 +237,7 @@ def resolve_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
     the last request decides presence, and the first add after the last
     remove (or the stored file, when never removed) decides the content.
     """
-    ops = requests.dropDuplicates(["request_id"]).withColumn("k", F.struct("submitted_at", "request_id"))
+    ops = requests.distinct().withColumn("k", F.struct("submitted_at", "request_id"))
     last = ops.groupBy("target_path").agg(
         F.max(F.struct("k", "action")).alias("_last"),
         F.max(F.when(F.col("action") == "remove", F.col("k"))).alias("_last_remove"),
