@@ -7,6 +7,8 @@ compare the Spark jobs with these statements.
 
 from __future__ import annotations
 
+from ledgerlake.operators.layouts import LAYOUTS
+
 # Devanagari digits and their ASCII counterparts, for translate().
 _DIGITS = "translate({x}, '०१२३४५६७८९', '0123456789')"
 
@@ -166,6 +168,200 @@ SELECT CAST(ts AS DATE) AS day, route,
 FROM q GROUP BY ALL
 """
 
+
+def _amount_b(cell: str, scale: str = "DECIMAL(20,2)") -> str:
+    """Amount text with brackets removed as well (four-month reports)."""
+    inner = f"regexp_replace({_DIGITS.format(x=cell)}, '[,()]', '', 'g')"
+    text = f"regexp_replace({inner}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({text} AS {scale}) END"
+
+
+# The four-month clean table: one workbook per (city, fiscal_year).
+_INGEST_QUADRIMESTER_CTE = f"""
+qrows AS (SELECT path, row_no, cells FROM sheet_rows WHERE split_part(path, '/', 3) = 'quadrimester_expense'),
+qwb AS (
+  SELECT path, string_split(path, '/') AS p,
+         max(CASE WHEN row_no = 4 THEN cells[1] END) AS banner,
+         max(CASE WHEN row_no = 6 THEN len(cells) END) AS header_width
+  FROM qrows GROUP BY path),
+qchosen AS (
+  SELECT * FROM (
+    SELECT qwb.path, p[2] AS city, p[4] AS fiscal_year, banner, header_width,
+           row_number() OVER (PARTITION BY p[2], p[4] ORDER BY lf.modification_time DESC NULLS LAST, qwb.path) AS rk
+    FROM qwb LEFT JOIN landed_files lf ON lf.path = qwb.path
+    WHERE len(p) = 5 AND ends_with(qwb.path, '.xlsx') AND regexp_full_match(p[4], '[0-9]{{4}}-[0-9]{{2}}'))
+  WHERE rk = 1 AND header_width = 13),
+qe AS (
+  SELECT c.city, c.fiscal_year, r.row_no, r.path, r.cells[1] AS serial, r.cells[2] AS code,
+    coalesce(r.cells[3], '') AS title,
+    {_amount_b('r.cells[4]')} AS first_budget, {_amount_b('r.cells[5]')} AS first_spent,
+    {_amount_b('r.cells[6]')} AS second_budget, {_amount_b('r.cells[7]')} AS second_spent,
+    {_amount_b('r.cells[8]')} AS third_budget, {_amount_b('r.cells[9]')} AS third_spent,
+    {_amount_b('r.cells[10]')} AS budget_total, {_amount_b('r.cells[11]')} AS spent_total,
+    {_amount_b('r.cells[12]', 'DECIMAL(9,2)')} AS spent_pct, {_amount_b('r.cells[13]')} AS balance_total,
+    coalesce(r.cells[1] = 'कुल जम्मा', false) AS is_total, c.banner
+  FROM qchosen c JOIN qrows r ON r.path = c.path AND r.row_no > 6)
+"""
+
+INGEST_QUADRIMESTER_EXPENSE = f"WITH {_INGEST_QUADRIMESTER_CTE} SELECT * FROM qe"
+
+COMPARE_YEARS_BY_CODE = f"""
+WITH {_INGEST_QUADRIMESTER_CTE}
+SELECT a.city, a.code, a.row_no AS row_no_a, b.row_no AS row_no_b, a.title AS title_a,
+       a.spent_total AS value_a, b.spent_total AS value_b
+FROM qe a JOIN qe b ON a.city = b.city AND a.code = b.code
+WHERE a.fiscal_year = '2079-80' AND b.fiscal_year = '2080-81'
+"""
+
+QUADRIMESTER_TERMS = f"""
+WITH {_INGEST_QUADRIMESTER_CTE}
+SELECT city, fiscal_year, row_no, 'first' AS term, 1 AS term_no, serial, code, title, first_budget AS budget,
+       first_spent AS spent, NULL::DECIMAL(20,2) AS balance, NULL::DECIMAL(9,2) AS spent_pct FROM qe
+UNION ALL
+SELECT city, fiscal_year, row_no, 'second', 2, serial, code, title, second_budget, second_spent, NULL, NULL FROM qe
+UNION ALL
+SELECT city, fiscal_year, row_no, 'third', 3, serial, code, title, third_budget, third_spent, NULL, NULL FROM qe
+UNION ALL
+SELECT city, fiscal_year, row_no, 'total', 4, serial, code, title, budget_total, spent_total, balance_total,
+       spent_pct FROM qe
+"""
+
+UNION_YEARS_DISTINCT = f"""
+WITH {_INGEST_QUADRIMESTER_CTE}
+SELECT fiscal_year, serial, code, title, first_budget, first_spent, second_budget, second_spent, third_budget,
+       third_spent, budget_total, spent_total, spent_pct, balance_total, is_total, count(*) AS n_copies
+FROM qe WHERE city = 'bhairavnagar' GROUP BY ALL
+"""
+
+# The activity clean table: categories carried down from heading rows, blank rows dropped.
+_INGEST_ACTIVITIES_CTE = f"""
+arows AS (SELECT path, row_no, cells FROM sheet_rows WHERE split_part(path, '/', 3) = 'local_activities'),
+awb AS (
+  SELECT path, string_split(path, '/') AS p,
+         max(CASE WHEN row_no = 4 THEN cells[1] END) AS banner,
+         max(CASE WHEN row_no = 5 THEN len(cells) END) AS header_width
+  FROM arows GROUP BY path),
+achosen AS (
+  SELECT * FROM (
+    SELECT awb.path, p[2] AS city, p[4] AS fiscal_year, banner, header_width,
+           row_number() OVER (PARTITION BY p[2], p[4] ORDER BY lf.modification_time DESC NULLS LAST, awb.path) AS rk
+    FROM awb LEFT JOIN landed_files lf ON lf.path = awb.path
+    WHERE len(p) = 5 AND ends_with(awb.path, '.xlsx') AND regexp_full_match(p[4], '[0-9]{{4}}-[0-9]{{2}}'))
+  WHERE rk = 1 AND header_width = 6),
+abody AS (
+  SELECT c.city, c.fiscal_year, r.row_no, r.path, r.cells AS cells, c.banner,
+    last_value(CASE WHEN r.cells[3] IS NULL AND r.cells[4] IS NULL AND r.cells[5] IS NULL AND r.cells[6] IS NULL
+                    THEN r.cells[1] END IGNORE NULLS)
+      OVER (PARTITION BY r.path ORDER BY r.row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS category
+  FROM achosen c JOIN arows r ON r.path = c.path AND r.row_no > 5),
+la AS (
+  SELECT city, fiscal_year, row_no, path, cells[1] AS serial, coalesce(cells[2], '') AS activity,
+    {_amount('cells[3]')} AS allocation, {_amount('cells[4]')} AS spent,
+    {_amount('cells[5]', 'DECIMAL(9,2)')} AS spent_pct, {_amount('cells[6]')} AS balance,
+    category, coalesce(cells[1] = 'कुल जम्मा', false) AS is_total, banner
+  FROM abody
+  WHERE NOT (cells[2] IS NULL AND cells[3] IS NULL AND cells[4] IS NULL AND cells[5] IS NULL AND cells[6] IS NULL))
+"""
+
+INGEST_LOCAL_ACTIVITIES = f"WITH {_INGEST_ACTIVITIES_CTE} SELECT * FROM la"
+
+REPORT_TOTALS = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}, {_INGEST_QUADRIMESTER_CTE}, {_INGEST_ACTIVITIES_CTE}
+SELECT 'budget_expense' AS topic, city, fiscal_year, month, row_no, budget_total AS budget, spent_total AS spent,
+       balance_total AS balance, spent_pct FROM clean WHERE coalesce(serial = 'जम्मा', false)
+UNION ALL
+SELECT 'quadrimester_expense', city, fiscal_year, NULL, row_no, budget_total, spent_total, balance_total, spent_pct
+FROM qe WHERE is_total
+UNION ALL
+SELECT 'local_activities', city, fiscal_year, NULL, row_no, allocation, spent, balance, spent_pct FROM la
+WHERE is_total
+"""
+
+TRANSLATE_LABELS = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}, {_INGEST_QUADRIMESTER_CTE}, {_INGEST_ACTIVITIES_CTE},
+labels AS (
+  SELECT DISTINCT 'budget_subheading' AS domain, name AS source FROM clean WHERE name IS NOT NULL
+  UNION SELECT DISTINCT 'expense_title', title FROM qe WHERE title IS NOT NULL
+  UNION SELECT DISTINCT 'activity', activity FROM la WHERE activity IS NOT NULL
+  UNION SELECT DISTINCT 'category', category FROM la WHERE category IS NOT NULL),
+g AS (SELECT domain, source, arg_max(target, ordinal) AS target FROM glossary GROUP BY ALL)
+SELECT l.domain, l.source, coalesce(g.target, l.source) AS target, g.target IS NOT NULL AS matched
+FROM labels l LEFT JOIN g ON g.domain = l.domain AND g.source = l.source
+"""
+
+MONTHLY_SPENDING_TREND = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE},
+t AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY city, fiscal_year, month ORDER BY row_no DESC) AS rk
+        FROM clean WHERE coalesce(serial = 'जम्मा', false) AND fiscal_year IS NOT NULL) WHERE rk = 1),
+f AS (SELECT city, fiscal_year, month, ((list_position({_MONTHS}, month) + 8) % 12 + 1)::INTEGER AS fiscal_month,
+             budget_total AS budget, spent_total AS spent FROM t)
+SELECT city, fiscal_year, month, fiscal_month, budget, spent,
+       CAST(sum(spent) OVER (PARTITION BY city, fiscal_year ORDER BY fiscal_month
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(30,2)) AS cumulative_spent,
+       CASE WHEN budget IS NOT NULL AND budget <> 0 THEN
+         100.0 * CAST(sum(spent) OVER (PARTITION BY city, fiscal_year ORDER BY fiscal_month
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / CAST(budget AS DOUBLE) END
+         AS execution_pct
+FROM f
+"""
+
+CAPITAL_SPENDING_SHARE = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}
+SELECT city, fiscal_year, count(DISTINCT month) AS months,
+       CAST(sum(spent_capital) AS DECIMAL(30,2)) AS spent_capital, CAST(sum(spent_total) AS DECIMAL(30,2)) AS spent_total,
+       CASE WHEN sum(spent_capital) IS NOT NULL AND sum(spent_total) IS NOT NULL AND sum(spent_total) <> 0
+            THEN CAST(sum(spent_capital) AS DOUBLE) / CAST(sum(spent_total) AS DOUBLE) END AS capital_share
+FROM clean WHERE coalesce(serial = 'जम्मा', false) AND fiscal_year IS NOT NULL
+GROUP BY city, fiscal_year
+"""
+
+TOTAL_ROW_RECONCILIATION = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE},
+x AS (SELECT *, coalesce(serial = 'जम्मा', false) AS t FROM clean),
+g AS (SELECT city, fiscal_year, month, count(*) FILTER (WHERE t) AS n_total,
+        CAST(sum(budget_total) FILTER (WHERE NOT t) AS DECIMAL(30,2)) AS detail_budget,
+        max(budget_total) FILTER (WHERE t) AS stored_budget,
+        CAST(sum(spent_total) FILTER (WHERE NOT t) AS DECIMAL(30,2)) AS detail_spent,
+        max(spent_total) FILTER (WHERE t) AS stored_spent,
+        max(balance_total) FILTER (WHERE t) AS stored_balance
+      FROM x GROUP BY ALL)
+SELECT city, fiscal_year, month, detail_budget, stored_budget, coalesce(detail_budget = stored_budget, false),
+       detail_spent, stored_spent, coalesce(detail_spent = stored_spent, false),
+       coalesce(stored_balance = stored_budget - stored_spent, false)
+FROM g WHERE n_total = 1
+"""
+
+def _list_literal(values) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+list_literal_budget = _list_literal(LAYOUTS["budget_expense"].nepali)
+list_literal_quad = _list_literal(LAYOUTS["quadrimester_expense"].nepali)
+list_literal_act = _list_literal(LAYOUTS["local_activities"].nepali)
+
+CHECK_SHEET_LAYOUTS = f"""
+WITH r AS (SELECT *, split_part(path, '/', 3) AS topic,
+                  CASE WHEN split_part(path, '/', 3) = 'local_activities' THEN 5 ELSE 6 END AS header_row,
+                  CASE WHEN split_part(path, '/', 3) = 'local_activities' THEN 6 ELSE 13 END AS expected_width
+           FROM sheet_rows
+           WHERE split_part(path, '/', 3) IN ('budget_expense','quadrimester_expense','local_activities')),
+g AS (SELECT path, topic, header_row, expected_width,
+        max(CASE WHEN row_no = header_row THEN cells END) AS header,
+        count(*) FILTER (WHERE row_no > header_row) AS n_body_rows,
+        count(*) FILTER (WHERE row_no > header_row AND len(cells) <> expected_width) AS n_bad_width
+      FROM r GROUP BY ALL),
+e AS (SELECT *, CASE topic
+        WHEN 'budget_expense' THEN {list_literal_budget}
+        WHEN 'quadrimester_expense' THEN {list_literal_quad}
+        ELSE {list_literal_act} END AS expected FROM g)
+SELECT path, topic, header_row, CASE WHEN header IS NOT NULL THEN len(header) END AS header_width, expected_width,
+       coalesce(header = expected, false) AS header_matches, n_body_rows, n_bad_width,
+       CASE WHEN header IS NULL THEN 'no_header' WHEN len(header) <> expected_width THEN 'bad_width'
+            WHEN NOT coalesce(header = expected, false) THEN 'bad_header' ELSE 'ok' END AS status
+FROM e
+"""
+
 ORACLES: dict[str, str] = {
     "file_catalog": FILE_CATALOG,
     "content_digests": CONTENT_DIGESTS,
@@ -176,4 +372,15 @@ ORACLES: dict[str, str] = {
     "ingest_budget_expense": INGEST_BUDGET_EXPENSE,
     "budget_expense_report": BUDGET_EXPENSE_REPORT,
     "route_usage_by_city": ROUTE_USAGE_BY_CITY,
+    "ingest_quadrimester_expense": INGEST_QUADRIMESTER_EXPENSE,
+    "compare_years_by_code": COMPARE_YEARS_BY_CODE,
+    "quadrimester_terms": QUADRIMESTER_TERMS,
+    "union_years_distinct": UNION_YEARS_DISTINCT,
+    "ingest_local_activities": INGEST_LOCAL_ACTIVITIES,
+    "report_totals": REPORT_TOTALS,
+    "translate_labels": TRANSLATE_LABELS,
+    "monthly_spending_trend": MONTHLY_SPENDING_TREND,
+    "capital_spending_share": CAPITAL_SPENDING_SHARE,
+    "total_row_reconciliation": TOTAL_ROW_RECONCILIATION,
+    "check_sheet_layouts": CHECK_SHEET_LAYOUTS,
 }
