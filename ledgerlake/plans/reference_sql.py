@@ -362,6 +362,154 @@ SELECT path, topic, header_row, CASE WHEN header IS NOT NULL THEN len(header) EN
 FROM e
 """
 
+
+BUDGET_EXECUTION_RANKING = f"""
+WITH {_INGEST_QUADRIMESTER_CTE},
+t AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY city, fiscal_year ORDER BY row_no DESC) AS rk FROM qe
+        WHERE is_total AND budget_total IS NOT NULL AND budget_total <> 0 AND spent_total IS NOT NULL)
+      WHERE rk = 1),
+r AS (SELECT fiscal_year, city, budget_total, spent_total,
+             CAST(spent_total AS DOUBLE) / CAST(budget_total AS DOUBLE) AS rate FROM t)
+SELECT fiscal_year, rank, city, budget_total, spent_total, rate FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY fiscal_year ORDER BY rate DESC, city) AS INTEGER) AS rank FROM r)
+WHERE rank <= 10
+"""
+
+REPORT_FILTER_OPTIONS = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}, {_INGEST_QUADRIMESTER_CTE}, {_INGEST_ACTIVITIES_CTE},
+p AS (SELECT DISTINCT 'budget_expense' AS topic, city, month AS period FROM clean
+      UNION SELECT DISTINCT 'quadrimester_expense', city, fiscal_year FROM qe
+      UNION SELECT DISTINCT 'local_activities', city, fiscal_year FROM la)
+SELECT topic, city, period,
+  CAST(dense_rank() OVER (PARTITION BY topic, city ORDER BY
+    CASE WHEN topic = 'budget_expense' THEN list_position({_MONTHS}, period)
+         ELSE TRY_CAST(regexp_extract(period, '^([0-9]{{4}})', 1) AS INTEGER) END NULLS LAST) AS INTEGER) AS position
+FROM p
+"""
+
+PREVIEW_ROWS = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY city, fiscal_year NULLS FIRST, list_position({_MONTHS}, month), row_no)
+            AS INTEGER) AS position, city, fiscal_year, month, row_no, coalesce(name, '') AS name,
+       budget_total, spent_total
+FROM clean ORDER BY city, fiscal_year NULLS FIRST, list_position({_MONTHS}, month), row_no LIMIT 20
+"""
+
+LOOKUP_BALANCES = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}
+SELECT fiscal_year, row_no, name, balance_current, balance_capital, balance_total FROM clean
+WHERE city = 'bhairavnagar' AND month = 'asoj' AND (name IS NULL OR name IN ('शिक्षा शाखा', 'सडक शाखा'))
+ORDER BY fiscal_year NULLS FIRST, row_no LIMIT 50
+"""
+
+CHART_SERIES = f"""
+WITH {_INGEST_QUADRIMESTER_CTE}
+SELECT city, fiscal_year, row_no, title, first_spent, second_spent, third_spent,
+       CAST(0 AS DECIMAL(20,2)) AS fourth_spent
+FROM qe WHERE NOT is_total
+"""
+
+QUADRIMESTER_EXPENSE_REPORT = f"""
+WITH {_INGEST_QUADRIMESTER_CTE},
+g AS (SELECT source, arg_max(target, ordinal) AS target FROM glossary WHERE domain = 'expense_title' GROUP BY source)
+SELECT city, fiscal_year, row_no, serial, code, coalesce(g.target, title) AS title, first_budget, first_spent,
+       second_budget, second_spent, third_budget, third_spent, budget_total, spent_total, spent_pct, balance_total,
+       is_total
+FROM qe LEFT JOIN g ON g.source = qe.title
+"""
+
+LOCAL_ACTIVITIES_REPORT = f"""
+WITH {_INGEST_ACTIVITIES_CTE},
+ga AS (SELECT source, arg_max(target, ordinal) AS target FROM glossary WHERE domain = 'activity' GROUP BY source),
+gc AS (SELECT source, arg_max(target, ordinal) AS target FROM glossary WHERE domain = 'category' GROUP BY source),
+c AS (SELECT *, regexp_replace(regexp_replace(activity, '[\\s\\p{{Z}}]+', ' ', 'g'),
+                               '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS act FROM la)
+SELECT city, fiscal_year, row_no, serial, coalesce(ga.target, act) AS activity, allocation, spent, spent_pct,
+       balance, coalesce(gc.target, category) AS category, is_total
+FROM c LEFT JOIN ga ON ga.source = c.act LEFT JOIN gc ON gc.source = c.category
+"""
+
+COMPARE_YEARS_TITLE = f"""
+WITH {_INGEST_QUADRIMESTER_CTE}
+SELECT a.city, a.code, a.row_no AS row_no_a, b.row_no AS row_no_b, a.title AS title_a,
+       a.spent_total AS value_a, b.spent_total AS value_b
+FROM qe a JOIN qe b ON a.city = b.city AND a.code = b.code
+WHERE a.fiscal_year = '2079-80' AND b.fiscal_year = '2080-81' AND a.title = 'इन्धन'
+"""
+
+AMOUNT_PARSE_REJECTS = f"""
+WITH r AS (SELECT path, row_no, split_part(path, '/', 3) AS topic, cells FROM sheet_rows
+           WHERE split_part(path, '/', 3) IN ('budget_expense','quadrimester_expense','local_activities')),
+c AS (SELECT path, row_no, topic, u.col AS "column", cells[u.col] AS text
+      FROM r, (SELECT unnest(range(1, 14)) AS col) u
+      WHERE u.col <= len(cells)
+        AND ((topic = 'local_activities' AND row_no > 5 AND u.col BETWEEN 3 AND 6)
+          OR (topic <> 'local_activities' AND row_no > 6 AND u.col BETWEEN 4 AND 13))),
+t AS (SELECT *, regexp_replace(regexp_replace({_DIGITS.format(x='text')},
+               CASE WHEN topic = 'quadrimester_expense' THEN '[,()]' ELSE ',' END, '', 'g'),
+             '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS reduced
+      FROM c WHERE text IS NOT NULL)
+SELECT path, row_no, CAST("column" AS INTEGER) AS "column", text FROM t
+WHERE reduced <> '' AND NOT regexp_full_match(reduced, '-?[0-9]+(\\.[0-9]+)?')
+"""
+
+PICK_SOURCE_FILES = f"""
+WITH p AS (SELECT path, max(CASE WHEN row_no = 4 THEN cells[1] END) AS banner FROM sheet_rows
+           WHERE ends_with(path, '.xlsx')
+             AND split_part(path, '/', 3) IN ('budget_expense','quadrimester_expense','local_activities')
+           GROUP BY path),
+k AS (SELECT p.path, split_part(p.path,'/',2) AS city, split_part(p.path,'/',3) AS topic,
+             split_part(p.path,'/',4) AS period,
+             CASE WHEN split_part(p.path,'/',3) = 'budget_expense' THEN
+               CASE WHEN regexp_matches(banner, '[०-९]{{4}}/[०-९]{{2}}') THEN
+                 substr({_DIGITS.format(x="regexp_extract(banner, '([०-९]{4}/[०-९]{2})', 1)")}, 1, 4) || '-' ||
+                 substr({_DIGITS.format(x="regexp_extract(banner, '([०-९]{4}/[०-९]{2})', 1)")}, 6, 2) END
+             ELSE split_part(p.path,'/',4) END AS fiscal_year,
+             lf.modification_time
+      FROM p LEFT JOIN landed_files lf ON lf.path = p.path)
+SELECT city, topic, period, fiscal_year, chosen_path, n_candidates FROM (
+  SELECT city, topic, period, fiscal_year, path AS chosen_path,
+         row_number() OVER w AS rk, count(*) OVER (PARTITION BY city, topic, period, fiscal_year) AS n_candidates
+  FROM k WINDOW w AS (PARTITION BY city, topic, period, fiscal_year ORDER BY modification_time DESC NULLS LAST, path))
+WHERE rk = 1
+"""
+
+_VALID_REQUESTS_CTE = f"""
+vr AS ({VALIDATE_UPLOAD_KEYS}),
+rq AS (SELECT vr.*, u.submitted_at, u.content FROM vr
+       JOIN (SELECT DISTINCT ON (request_id) * FROM upload_requests) u USING (request_id))
+"""
+
+DETECT_FILE_CHANGES = f"""
+WITH {_VALID_REQUESTS_CTE},
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY target_path ORDER BY submitted_at DESC, request_id DESC) AS rk
+  FROM rq WHERE action = 'add' AND reject_reason IS NULL) WHERE rk = 1)
+SELECT l.target_path, l.request_id, sha256(lf.content) AS stored_sha256, sha256(l.content) AS incoming_sha256,
+       CASE WHEN lf.path IS NULL THEN 'new' WHEN sha256(lf.content) <> sha256(l.content) THEN 'modified'
+            ELSE 'unchanged' END AS status
+FROM latest l LEFT JOIN landed_files lf ON lf.path = l.target_path
+"""
+
+ADD_UPLOADED_FILES = f"""
+WITH {_VALID_REQUESTS_CTE},
+adds AS (SELECT * FROM rq WHERE action = 'add'),
+firsts AS (SELECT target_path, arg_min(request_id, (submitted_at, request_id)) AS first_id FROM adds
+           WHERE reject_reason IS NULL GROUP BY target_path)
+SELECT a.request_id, a.target_path,
+       CASE WHEN a.reject_reason IS NOT NULL THEN a.reject_reason
+            WHEN a.target_path IN (SELECT path FROM landed_files) OR a.request_id <> f.first_id THEN 'exists'
+            ELSE 'added' END AS outcome
+FROM adds a LEFT JOIN firsts f USING (target_path)
+"""
+
+REQUEST_RATE_PER_MINUTE = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM api_requests)
+SELECT route, date_trunc('minute', ts) AS window_start, count(*) AS n_requests, count(DISTINCT client_ip) AS n_clients
+FROM e GROUP BY ALL
+"""
+
 ORACLES: dict[str, str] = {
     "file_catalog": FILE_CATALOG,
     "content_digests": CONTENT_DIGESTS,
@@ -383,4 +531,17 @@ ORACLES: dict[str, str] = {
     "capital_spending_share": CAPITAL_SPENDING_SHARE,
     "total_row_reconciliation": TOTAL_ROW_RECONCILIATION,
     "check_sheet_layouts": CHECK_SHEET_LAYOUTS,
+    "budget_execution_ranking": BUDGET_EXECUTION_RANKING,
+    "report_filter_options": REPORT_FILTER_OPTIONS,
+    "preview_rows": PREVIEW_ROWS,
+    "lookup_balances": LOOKUP_BALANCES,
+    "chart_series": CHART_SERIES,
+    "quadrimester_expense_report": QUADRIMESTER_EXPENSE_REPORT,
+    "local_activities_report": LOCAL_ACTIVITIES_REPORT,
+    "compare_years_title": COMPARE_YEARS_TITLE,
+    "amount_parse_rejects": AMOUNT_PARSE_REJECTS,
+    "pick_source_files": PICK_SOURCE_FILES,
+    "detect_file_changes": DETECT_FILE_CHANGES,
+    "add_uploaded_files": ADD_UPLOADED_FILES,
+    "request_rate_per_minute": REQUEST_RATE_PER_MINUTE,
 }

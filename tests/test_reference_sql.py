@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck_views
-from ledgerlake.plans import queries
+from ledgerlake.plans import queries, streams
 from ledgerlake.plans.reference_sql import ORACLES
 
 
@@ -11,7 +11,8 @@ from ledgerlake.plans.reference_sql import ORACLES
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
-    got = queries.__dict__[name](spark, base)
+    fn = queries.__dict__.get(name) or streams.__dict__[name]
+    got = fn(spark, base)
     con = duck_views(base)
     want = con.execute(ORACLES[name]).fetchall()
     got_rows = [tuple(r) for r in got.collect()]
