@@ -59,6 +59,32 @@ def _in(column: str, values: Sequence[str] | None) -> Column:
     return F.col(column).isin(*values)
 
 
+def localize_headers(df: DataFrame, layout, lang: str = "en") -> DataFrame:
+    """Rename layout columns to their display names in ``lang`` ('en' or 'ne'); other columns stay.
+
+    Display names hold dots, tabs and a leading space, so this is the last
+    projection of a report, after every filter on the plain names.
+    """
+    from ledgerlake.operators.layouts import CATEGORY_ENGLISH, CATEGORY_NEPALI
+
+    names = layout.english_names() if lang == "en" else layout.nepali_names()
+    names = dict(names, category=CATEGORY_ENGLISH if lang == "en" else CATEGORY_NEPALI)
+    return df.withColumnsRenamed({c: names[c] for c in df.columns if c in names})
+
+
+def select_all(df: DataFrame, include_total: bool = True) -> DataFrame:
+    """Every row; without ``include_total`` the stored total rows are left out (null markers stay)."""
+    return df if include_total else df.where(~F.col("is_total"))
+
+
+def union_reports(*dfs: DataFrame) -> DataFrame:
+    """Bag union aligned by column name; columns missing on one side become null."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
 def select_rows(df: DataFrame, selector: Sequence[str], label: str) -> DataFrame:
     """Selector ``total`` keeps stored totals, ``all`` keeps every row, else labels."""
     selector = list(selector)

@@ -108,3 +108,17 @@ def test_monthly_prefix_width_and_envelope_round_trip(spark, tmp_path):
     assert back[(1, "बजेट उपशीर्षक नाम")] == ("शिक्षा शाखा", None)
     assert back[(3, "मौज्दात जम्मा")] == (None, None)
     assert back[(2, "बजेट जम्मा")] == (None, 500.0)
+
+
+def test_report_helpers(spark):
+    from ledgerlake.operators import reports
+    from ledgerlake.operators.layouts import QUADRIMESTER_EXPENSE
+
+    df = spark.createDataFrame([("1", "a", True), ("2", "b", False)], "serial string, title string, is_total boolean")
+    en = reports.localize_headers(df, QUADRIMESTER_EXPENSE, "en")
+    assert en.columns == ["Serial No.", "Title", "is_total"]
+    ne = reports.localize_headers(df, QUADRIMESTER_EXPENSE, "ne")
+    assert ne.columns[:2] == ["क्र.सं.", "शीर्षक"]
+    assert reports.select_all(df, include_total=False).count() == 1
+    more = spark.createDataFrame([("3",)], "serial string")
+    assert reports.union_reports(df, more).where(F.col("title").isNull()).count() == 1
