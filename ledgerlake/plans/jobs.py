@@ -123,3 +123,63 @@ def write_clean_tables(spark: SparkSession, base: str, out_root: str) -> DataFra
         summary.append(read_clean_table(spark, out_root, topic).groupBy().count()
                        .select(F.lit(topic).alias("topic"), F.col("count").alias("n_rows")))
     return summary[0].unionByName(summary[1]).unionByName(summary[2])
+
+
+# ------------------------------------------------------------------ landing table
+
+LANDING_KEYS = ["city", "category", "period"]
+
+
+def _with_landing_keys(df: DataFrame) -> DataFrame:
+    parts = F.split("path", "/")
+    return df.withColumns({"city": F.element_at(parts, 2), "category": F.element_at(parts, 3),
+                           "period": F.element_at(parts, 4)})
+
+
+def read_landing(spark: SparkSession, table_dir: str) -> DataFrame:
+    return (spark.read.schema("path string, modification_time timestamp_ntz, length bigint, content binary, "
+                              "city string, category string, period string")
+            .option("basePath", table_dir).parquet(table_dir))
+
+
+def _landing_exists(spark: SparkSession, table_dir: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
+
+
+def landing_listing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
+    """The landing table, created from the landed listing on first use."""
+    if not _landing_exists(spark, table_dir):
+        _write(_with_landing_keys(Tables(spark, base).landed_files), table_dir, LANDING_KEYS)
+    return read_landing(spark, table_dir)
+
+
+def upsert_landing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
+    """Write new and modified uploads into the landing table; untouched partitions keep their files.
+
+    Only partitions holding a new or modified path are rewritten (their
+    surviving files plus the incoming ones).  A rerun finds every upload
+    unchanged and writes nothing.  Returns the per-path statuses.
+    """
+    t = Tables(spark, base)
+    current = landing_listing(spark, base, table_dir)
+    validated = catalog.validate_upload_keys(t.upload_requests, t.municipalities)
+    changes = catalog.detect_file_changes(validated, current.select("path", "modification_time", "length",
+                                                                     "content"))
+    touched = changes.where(F.col("status").isin("new", "modified")).select(
+        F.col("target_path").alias("path"), F.col("submitted_at").alias("modification_time"),
+        F.octet_length("content").cast("long").alias("length"), "content",
+    )
+    # The statuses are materialised first: the table they were computed from is about to change.
+    result = changes.select("target_path", "status").checkpoint()
+    touched = _with_landing_keys(touched).checkpoint()
+    if touched.isEmpty():
+        return result
+    parts = touched.select(*LANDING_KEYS).distinct()
+    survivors = current.join(parts, LANDING_KEYS, "left_semi").join(touched.select("path"), "path", "left_anti")
+    # Materialised before writing: the table is read and partly overwritten by the same job.
+    rewrite = survivors.unionByName(touched).checkpoint()
+    _write(rewrite, table_dir, LANDING_KEYS)
+    return result

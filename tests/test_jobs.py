@@ -32,3 +32,23 @@ def test_full_write_reads_back_the_clean_rows(spark, sf001, tmp_path):
     assert bag(got.collect()) == bag(want.collect())
     assert any(d.startswith("fiscal_year=") for d in os.listdir(f"{out}/budget_expense"))
     assert jobs.read_clean_table(spark, out, "budget_expense").where(F.col("month").isNull()).count() == 0
+
+
+def test_upsert_landing_rewrites_touched_partitions_only(spark, sf001, tmp_path):
+    from ledgerlake.operators import catalog
+    from ledgerlake.sources.tables import Tables
+
+    table = str(tmp_path / "landing")
+    first = {r.target_path: r.status for r in jobs.upsert_landing(spark, sf001, table).collect()}
+    after = jobs.read_landing(spark, table)
+    t = Tables(spark, sf001)
+    changes = catalog.detect_file_changes(catalog.validate_upload_keys(t.upload_requests, t.municipalities),
+                                          t.landed_files)
+    want = catalog.replace_changed_files(changes, t.landed_files).select("path", "size", "sha256")
+    got = after.select("path", F.col("length").alias("size"), F.sha2("content", 256).alias("sha256"))
+    assert bag(got.collect()) == bag(want.collect())
+    assert any(s in ("new", "modified") for s in first.values())
+    second = {r.target_path: r.status for r in jobs.upsert_landing(spark, sf001, table).collect()}
+    assert set(second.values()) == {"unchanged"}
+    assert bag(jobs.read_landing(spark, table).select("path", "length").collect()) == \
+        bag(after.select("path", "length").collect())
