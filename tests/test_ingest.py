@@ -20,6 +20,7 @@ class MemoryTables:
         return self._times
 
 
+# Every sheet below is made up for the test.
 BANNER = " आ.व. : २०८०/८१  अवधी :  २०८०/०४/०१-२०८१/०३/३२ "
 ACT = "landing/bhairavnagar/local_activities/2080-81/"
 

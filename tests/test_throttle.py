@@ -31,7 +31,7 @@ def brute_force(rows, capacity=35, rate=1, block=15):
 
 
 def made_up_requests(seed=7):
-    """Synthetic request log: bursts, quiet gaps, identical timestamps and duplicate deliveries."""
+    """Request log made up for the test: bursts, quiet gaps, identical timestamps, duplicate deliveries."""
     rnd = random.Random(seed)
     t0 = dt.datetime(2024, 7, 1, 0, 0, 0)
     rows, eid = [], 0
