@@ -173,42 +173,55 @@ def compare_years_title(qe: DataFrame, year_a: str, year_b: str, title: str,
 HIERARCHY_SCHEMA = "city string, fiscal_year string, row_no int, level string, parent_row_no int"
 
 
-def _walk_report(rows: pd.DataFrame) -> pd.DataFrame:
-    """Programs are numbered through the sheet; sub-activities restart under each program."""
-    rows = rows.sort_values("row_no", kind="stable")
-    expected = 1
-    parent = None
-    levels, parents = [], []
-    for row_no, serial in zip(rows["row_no"].tolist(), rows["serial_no"].tolist()):
-        if serial == expected:
-            levels.append("program")
-            parents.append(None)
-            parent = row_no
-            expected += 1
-        else:
-            levels.append("sub_activity")
-            parents.append(parent)
-    return pd.DataFrame({
-        "city": rows["city"].to_numpy(),
-        "fiscal_year": rows["fiscal_year"].to_numpy(),
-        "row_no": rows["row_no"].astype("int32").to_numpy(),
-        "level": levels,
-        "parent_row_no": pd.array(parents, dtype="Int32"),
-    })
+def _walk_reports(batches):
+    """Walk reports sorted by (city, fiscal_year, row_no); the counter restarts per report.
+
+    Programs are numbered through the sheet; sub-activities restart under
+    each program, so a row is a program exactly when its serial equals the
+    count of programs so far plus one.
+    """
+    key = None
+    expected, parent = 1, None
+    for rows in batches:
+        levels, parents = [], []
+        for city, year, row_no, serial in zip(rows["city"].tolist(), rows["fiscal_year"].tolist(),
+                                              rows["row_no"].tolist(), rows["serial_no"].tolist()):
+            if (city, year) != key:
+                key, expected, parent = (city, year), 1, None
+            if serial == expected:
+                levels.append("program")
+                parents.append(None)
+                parent = row_no
+                expected += 1
+            else:
+                levels.append("sub_activity")
+                parents.append(parent)
+        yield pd.DataFrame({
+            "city": rows["city"].to_numpy(),
+            "fiscal_year": rows["fiscal_year"].to_numpy(),
+            "row_no": rows["row_no"].astype("int32").to_numpy(),
+            "level": levels,
+            "parent_row_no": pd.array(parents, dtype="Int32"),
+        })
 
 
 def activity_hierarchy(la: DataFrame) -> DataFrame:
     """Program or sub-activity for each numbered activity row, with its parent program.
 
-    The program counter is a walk in sheet order, so each report (one
-    ``(city, fiscal_year)``: a single workbook, bounded by the sheet size) is
-    walked by one pandas call; reports run in parallel.
+    The program counter is a walk in sheet order within one report (a
+    ``(city, fiscal_year)``, a single workbook bounded by the sheet size).
+    Reports are hashed over partitions and sorted within them, and each
+    partition is walked in one pass by ``mapInPandas``: no per-report call.
     """
     numbered = la.where(~F.col("is_total") & is_plain_integer("serial")).select(
         "city", "fiscal_year", "row_no",
         ascii_digits("serial").try_cast("long").alias("serial_no"),
     )
-    return numbered.groupBy("city", "fiscal_year").applyInPandas(_walk_report, HIERARCHY_SCHEMA)
+    return (
+        numbered.repartition("city", "fiscal_year")
+        .sortWithinPartitions("city", "fiscal_year", "row_no")
+        .mapInPandas(_walk_reports, HIERARCHY_SCHEMA)
+    )
 
 
 def programs(la: DataFrame) -> DataFrame:
