@@ -16,28 +16,79 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import REPORT_TOPICS
 from ledgerlake.operators import catalog, ingest
 from ledgerlake.operators.layouts import LAYOUTS
-from ledgerlake.session import run_folder, stable_key
+from ledgerlake.session import checkpoint_root, run_folder, stable_key
 from ledgerlake.sources.tables import Tables
 
 PARTITIONS = {
-    "budget_expense": ["fiscal_year", "month", "city"],
-    "quadrimester_expense": ["fiscal_year", "city"],
-    "local_activities": ["fiscal_year", "city"],
+    "budget_expense": ["fiscal_year", "month"],
+    "quadrimester_expense": ["fiscal_year"],
+    "local_activities": ["fiscal_year"],
+}
+
+# The landing folder (city and period folder) a clean row came from.
+FOLDER_OF = {
+    "budget_expense": ["city", "month"],
+    "quadrimester_expense": ["city", "fiscal_year"],
+    "local_activities": ["city", "fiscal_year"],
 }
 
 
-def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
+def _write(df: DataFrame, path: str, partitions: list[str], order: list[str] | None = None) -> None:
+    """Dynamic-overwrite write: only the partitions present in ``df`` are replaced.
+
+    Rows are clustered by partition (one file per partition folder) and
+    sorted within files, so a reader of one city prunes row groups.
+    """
+    df = df.repartition(*partitions)
+    if order:
+        df = df.sortWithinPartitions(*partitions, *order)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 
-def write_clean_table(tables, topic: str, out_root: str) -> ingest.Cleaned:
-    """Clean one layout and write its rows and rejects under ``out_root``."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _rejects_with_keys(rejects: DataFrame, topic: str) -> DataFrame:
+    parts = F.split("path", "/")
+    return rejects.withColumns({"topic": F.lit(topic), "city": F.element_at(parts, 2),
+                                "period": F.element_at(parts, 4)})
+
+
+def write_clean_table(tables, topic: str, out_root: str, replace_folders: DataFrame | None = None
+                      ) -> ingest.Cleaned:
+    """Clean one layout and write its rows and rejects under ``out_root``.
+
+    Without ``replace_folders`` every produced partition is rewritten whole.
+    With it (``city, period`` of the landing folders cleaned again), only
+    the table partitions those rows fall in are rewritten, keeping the rows
+    of every other folder in them.
+    """
+    spark = tables.municipalities.sparkSession
     cleaned = ingest.ingest(tables, topic)
-    _write(cleaned.rows, f"{out_root}/{topic}", PARTITIONS[topic])
-    rejects = cleaned.rejects.withColumn("topic", F.lit(topic)).withColumn(
-        "city", F.element_at(F.split("path", "/"), 2)).withColumn("period", F.element_at(F.split("path", "/"), 4))
-    _write(rejects, f"{out_root}/rejects", ["topic", "city", "period"])
+    rows, rejects = cleaned.rows, _rejects_with_keys(cleaned.rejects, topic)
+    table, rejects_table = f"{out_root}/{topic}", f"{out_root}/rejects"
+    if replace_folders is not None and _exists(spark, table):
+        checkpoint_root(spark)
+        city, period = FOLDER_OF[topic]
+        folders = replace_folders.select(F.col("city").alias(city), F.col("period").alias(period)).distinct()
+        rows = rows.checkpoint()
+        touched = rows.select(*PARTITIONS[topic]).distinct()
+        old = read_clean_table(spark, out_root, topic)
+        kept = old.join(touched, [old[c].eqNullSafe(touched[c]) for c in PARTITIONS[topic]], "left_semi") \
+            .join(folders, [city, period], "left_anti")
+        # Materialised before writing: the same table is read and partly overwritten.
+        rows = kept.unionByName(rows.select(*old.columns)).checkpoint()
+        if _exists(spark, rejects_table):
+            old_rejects = spark.read.parquet(rejects_table).where(F.col("topic") == topic)
+            kept_rejects = old_rejects.join(replace_folders.select("city", "period").distinct(),
+                                            ["city", "period"], "left_anti")
+            rejects = kept_rejects.unionByName(rejects.select(*old_rejects.columns)).checkpoint()
+    _write(rows, table, PARTITIONS[topic], ["city", "row_no"])
+    _write(rejects, rejects_table, ["topic"], ["city", "period", "path", "row_no"])
     return cleaned
 
 
@@ -101,7 +152,7 @@ def refresh_pending_reports(spark: SparkSession, base: str, out_root: str | None
     for topic in REPORT_TOPICS:
         layout = LAYOUTS[topic]
         chosen = ingest.chosen_workbooks(subset, layout)
-        write_clean_table(subset, topic, out)
+        write_clean_table(subset, topic, out, replace_folders=pending.where(F.col("topic") == topic))
         written = read_clean_table(spark, out, topic).join(chosen.select("path"), "path", "left_semi")
         counts = written.groupBy("path").agg(F.count("*").alias("n_rows"))
         results.append(
@@ -142,16 +193,9 @@ def read_landing(spark: SparkSession, table_dir: str) -> DataFrame:
             .option("basePath", table_dir).parquet(table_dir))
 
 
-def _landing_exists(spark: SparkSession, table_dir: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def landing_listing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
     """The landing table, created from the landed listing on first use."""
-    if not _landing_exists(spark, table_dir):
+    if not _exists(spark, table_dir):
         _write(_with_landing_keys(Tables(spark, base).landed_files), table_dir, LANDING_KEYS)
     return read_landing(spark, table_dir)
 
@@ -173,7 +217,9 @@ def upsert_landing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
         F.octet_length("content").cast("long").alias("length"), "content",
     )
     # The statuses are materialised first: the table they were computed from is about to change.
+    checkpoint_root(spark)
     result = changes.select("target_path", "status").checkpoint()
+    checkpoint_root(spark)
     touched = _with_landing_keys(touched).checkpoint()
     if touched.isEmpty():
         return result
@@ -181,5 +227,5 @@ def upsert_landing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
     survivors = current.join(parts, LANDING_KEYS, "left_semi").join(touched.select("path"), "path", "left_anti")
     # Materialised before writing: the table is read and partly overwritten by the same job.
     rewrite = survivors.unionByName(touched).checkpoint()
-    _write(rewrite, table_dir, LANDING_KEYS)
+    _write(rewrite, table_dir, LANDING_KEYS, ["path"])
     return result
