@@ -18,6 +18,7 @@ from ledgerlake.operators import catalog, ingest
 from ledgerlake.operators.layouts import LAYOUTS
 from ledgerlake.session import checkpoint_root, run_folder, stable_key
 from ledgerlake.sources.tables import Tables
+from ledgerlake.streaming.jobs import SubsetTables
 
 PARTITIONS = {
     "budget_expense": ["fiscal_year", "month"],
@@ -110,33 +111,6 @@ def _clean_schema(spark: SparkSession, topic: str):
     return ", ".join(cols)
 
 
-class _PendingTables:
-    """The tables an ingest job reads, restricted to some report folders."""
-
-    def __init__(self, full: Tables, folders: DataFrame):
-        self._full = full
-        self._folders = folders
-
-    def _in_folders(self, df: DataFrame) -> DataFrame:
-        keyed = df.withColumn("_city", F.element_at(F.split("path", "/"), 2)).withColumn(
-            "_topic", F.element_at(F.split("path", "/"), 3)).withColumn(
-            "_period", F.element_at(F.split("path", "/"), 4))
-        f = self._folders.select(F.col("city").alias("_city"), F.col("topic").alias("_topic"),
-                                 F.col("period").alias("_period"))
-        return keyed.join(f, ["_city", "_topic", "_period"], "left_semi").drop("_city", "_topic", "_period")
-
-    @property
-    def sheet_rows(self) -> DataFrame:
-        return self._in_folders(self._full.sheet_rows)
-
-    @property
-    def municipalities(self) -> DataFrame:
-        return self._full.municipalities
-
-    def file_times(self) -> DataFrame:
-        return self._full.file_times()
-
-
 def refresh_pending_reports(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Clean only the report folders that have a workbook but no cleaned output, and write them.
 
@@ -147,7 +121,13 @@ def refresh_pending_reports(spark: SparkSession, base: str, out_root: str | None
     full = Tables(spark, base)
     pending = catalog.pending_partitions(full.sheet_rows, full.report_envelopes, full.landed_files.select("path"))
     pending = pending.select("city", "topic", "period")
-    subset = _PendingTables(full, pending)
+    # The landed files of the pending folders: one small row per file, kept in memory
+    # because every step below reads it; the sheet rows are then cut by path alone.
+    parts = F.split("path", "/")
+    files = full.landed_files.select("path", "modification_time").withColumns(
+        {"city": F.element_at(parts, 2), "topic": F.element_at(parts, 3), "period": F.element_at(parts, 4)}
+    ).join(pending, ["city", "topic", "period"], "left_semi").select("path", "modification_time").cache()
+    subset = SubsetTables(full, files)
     results = []
     for topic in REPORT_TOPICS:
         layout = LAYOUTS[topic]

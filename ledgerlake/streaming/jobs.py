@@ -40,7 +40,7 @@ def catalog_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
-class _SubsetTables:
+class SubsetTables:
     """The tables an ingest job reads, restricted to a set of landed files."""
 
     def __init__(self, full: Tables, files: DataFrame):
@@ -90,7 +90,7 @@ def ingest_reports_stream(spark: SparkSession, base: str, root: str) -> DataFram
         earlier = read_log(spark, root, "seen", FILES_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
         touched = new.select(*FOLDER_KEYS).distinct()
         files = earlier.unionByName(new).join(touched, FOLDER_KEYS, "left_semi").dropDuplicates(["path"])
-        subset = _SubsetTables(full, files.persist())
+        subset = SubsetTables(full, files.persist())
         out = {"seen": new, "touched": touched}
         rejects = []
         for topic in REPORT_TOPICS:
