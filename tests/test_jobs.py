@@ -52,3 +52,18 @@ def test_upsert_landing_rewrites_touched_partitions_only(spark, sf001, tmp_path)
     assert set(second.values()) == {"unchanged"}
     assert bag(jobs.read_landing(spark, table).select("path", "length").collect()) == \
         bag(after.select("path", "length").collect())
+
+
+def test_csv_export_round_trip(spark, odd, tmp_path):
+    from ledgerlake.sources import envelopes
+
+    rows = queries.ingest_local_activities(spark, odd)
+    out = str(tmp_path / "csv")
+    envelopes.export_csv(rows, out, partition_by="fiscal_year")
+    schema = ("city string, row_no int, path string, serial string, activity string, allocation decimal(20,2), "
+              "spent decimal(20,2), spent_pct decimal(9,2), balance decimal(20,2), category string, "
+              "is_total boolean, banner string, fiscal_year string")
+    back = envelopes.read_csv(spark, out, schema).select(*rows.columns)
+    assert bag(back.collect()) == bag(rows.collect())
+    # Leading and trailing spaces survive (banners start and end with one).
+    assert back.where(F.col("banner").startswith(" ")).count() == rows.where(F.col("banner").startswith(" ")).count()
