@@ -61,11 +61,32 @@ def candidate_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], tex
     return l.join(r, [*group, "ch", "occ"]).where(cond).select(*group, "text_l", "text_r").distinct()
 
 
+def _token_sets(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:
+    """Every string's character occurrences as one array of distinct tokens, with its length."""
+    toks = _tokens(df, group, text).select(*group, text, "len", F.concat_ws("\u0001", "ch", "occ").alias("t"))
+    return toks.groupBy(*group, text, "len").agg(F.collect_list("t").alias("toks"))
+
+
 def similar_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text: str,
                   self_join: bool, threshold: float = THRESHOLD) -> DataFrame:
-    """Candidate pairs with their Jaro score, kept when strictly above ``threshold``."""
+    """Candidate pairs with their Jaro score, kept when strictly above ``threshold``.
+
+    Before any Python runs, each candidate is checked against an upper bound
+    computed in the JVM: with ``c`` common characters (counted with
+    multiplicity), Jaro is at most ``(c/|a| + c/|b| + 1) / 3``.  Only pairs
+    whose bound exceeds the threshold are scored exactly.
+    """
     pairs = candidate_pairs(left, right, group, text, self_join)
-    scored = pairs.withColumn("score", jaro_similarity("text_l", "text_r"))
+    ls = _token_sets(left, group, text).select(*group, F.col(text).alias("text_l"),
+                                               F.col("len").alias("len_l"), F.col("toks").alias("toks_l"))
+    rs = ls if self_join else _token_sets(right, group, text)
+    rs = rs.select(*group, F.col("text_l" if self_join else text).alias("text_r"),
+                   F.col("len_l" if self_join else "len").alias("len_r"),
+                   F.col("toks_l" if self_join else "toks").alias("toks_r"))
+    common = F.size(F.array_intersect("toks_l", "toks_r"))
+    bound = (common / F.col("len_l") + common / F.col("len_r") + 1) / 3
+    plausible = pairs.join(ls, [*group, "text_l"]).join(rs, [*group, "text_r"]).where(bound > threshold)
+    scored = plausible.select(*group, "text_l", "text_r").withColumn("score", jaro_similarity("text_l", "text_r"))
     return scored.where(F.col("score") > threshold)
 
 
