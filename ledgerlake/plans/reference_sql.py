@@ -510,6 +510,115 @@ SELECT route, date_trunc('minute', ts) AS window_start, count(*) AS n_requests,
 FROM e GROUP BY ALL
 """
 
+
+REMOVE_DATASETS = f"""
+WITH {_VALID_REQUESTS_CTE},
+rem AS (SELECT rq.*, 'landing/' || split_part(target_path, '/', 2) || '/' || split_part(target_path, '/', 3) || '/'
+               || split_part(target_path, '/', 4) || '/' AS folder
+        FROM rq WHERE action = 'remove'),
+lp AS (SELECT path, string_split(path, '/') AS p FROM landed_files),
+infolder AS (SELECT p[1] || '/' || p[2] || '/' || p[3] || '/' || p[4] || '/' AS folder, count(*) AS n
+             FROM lp WHERE len(p) >= 5 GROUP BY 1),
+judged AS (
+  SELECT rem.request_id, rem.target_path, rem.folder, rem.reject_reason,
+    CASE WHEN rem.reject_reason IS NOT NULL THEN rem.reject_reason
+         WHEN f.n IS NULL THEN 'folder_missing'
+         WHEN rem.target_path NOT IN (SELECT path FROM landed_files) THEN 'file_missing'
+         ELSE 'deleted' END AS outcome, coalesce(f.n, 0) AS n
+  FROM rem LEFT JOIN infolder f ON f.folder = rem.folder),
+gone AS (SELECT folder, count(DISTINCT target_path) AS d FROM judged WHERE outcome = 'deleted' GROUP BY folder)
+SELECT request_id, target_path, outcome,
+       CASE WHEN reject_reason IS NULL THEN n - coalesce(g.d, 0) = 0 END AS partition_emptied
+FROM judged LEFT JOIN gone g USING (folder)
+"""
+
+REPLACE_CHANGED_FILES = f"""
+WITH ch AS ({DETECT_FILE_CHANGES}),
+touched AS (SELECT * FROM ch WHERE status IN ('new', 'modified')),
+inc AS (SELECT t.target_path AS path, rq.submitted_at AS modification_time, octet_length(rq.content) AS size,
+               t.incoming_sha256 AS sha256, 'incoming' AS source
+        FROM touched t JOIN (SELECT DISTINCT ON (request_id) * FROM upload_requests) rq USING (request_id))
+SELECT path, modification_time, length AS size, sha256(content) AS sha256, 'stored' AS source
+FROM landed_files WHERE path NOT IN (SELECT target_path FROM touched)
+UNION ALL SELECT * FROM inc
+"""
+
+COMPARE_YEARS_WIDE = f"""
+WITH {_INGEST_QUADRIMESTER_CTE}
+SELECT a.city, a.code, a.row_no AS row_no_a, b.row_no AS row_no_b, a.serial AS serial_a, b.serial AS serial_b,
+       a.title AS title_a, b.title AS title_b, a.first_budget, b.first_budget, a.first_spent, b.first_spent,
+       a.second_budget, b.second_budget, a.second_spent, b.second_spent, a.third_budget, b.third_budget,
+       a.third_spent, b.third_spent, a.budget_total, b.budget_total, a.spent_total, b.spent_total,
+       a.spent_pct, b.spent_pct, a.balance_total, b.balance_total
+FROM qe a JOIN qe b ON a.city = b.city AND a.code = b.code
+WHERE a.fiscal_year = '2079-80' AND b.fiscal_year = '2080-81'
+"""
+
+ORDER_AS_REQUESTED = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE},
+t AS (SELECT * FROM clean WHERE coalesce(serial = 'जम्मा', false))
+SELECT CAST(row_number() OVER (ORDER BY city DESC, list_position(list_reverse({_MONTHS}), month),
+                               fiscal_year NULLS FIRST, row_no) AS INTEGER) AS position,
+       city, fiscal_year, month, row_no, spent_total
+FROM t
+"""
+
+SCAN_REPORT_PARTITIONS = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE},
+top AS (SELECT city FROM clean GROUP BY city ORDER BY count(*) DESC, city LIMIT 5)
+SELECT city, fiscal_year, month, row_no, path FROM clean WHERE city IN (SELECT city FROM top)
+"""
+
+_LABEL_ROWS_CTE = f"""
+{_INGEST_BUDGET_EXPENSE_CTE}, {_INGEST_QUADRIMESTER_CTE}, {_INGEST_ACTIVITIES_CTE},
+lrows AS (
+  SELECT 'budget_subheading' AS domain, name AS source, city FROM clean WHERE name IS NOT NULL
+  UNION ALL SELECT 'expense_title', title, city FROM qe WHERE title IS NOT NULL
+  UNION ALL SELECT 'activity', activity, city FROM la WHERE activity IS NOT NULL
+  UNION ALL SELECT 'category', category, city FROM la WHERE category IS NOT NULL)
+"""
+
+UNTRANSLATED_LABELS = f"""
+WITH {_LABEL_ROWS_CTE},
+miss AS (SELECT domain, source, count(*) AS n_rows, count(DISTINCT city) AS n_cities FROM lrows
+         WHERE NOT EXISTS (SELECT 1 FROM glossary g WHERE g.domain = lrows.domain AND g.source = lrows.source)
+         GROUP BY ALL)
+SELECT domain, source, n_rows, n_cities,
+       CAST(row_number() OVER (PARTITION BY domain ORDER BY n_rows DESC, source) AS INTEGER) AS rank
+FROM miss
+"""
+
+EXPORT_REPORT_CSV = f"""
+WITH {_INGEST_ACTIVITIES_CTE}
+SELECT fiscal_year, count(*) AS n_rows, count(DISTINCT city) AS n_cities FROM la GROUP BY fiscal_year
+"""
+
+NULL_PROFILE = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE},
+c AS (SELECT city, fiscal_year, month, row_no, path, serial, code, name, budget_current, budget_capital,
+             budget_total, spent_current, spent_capital, spent_total, spent_pct, balance_current, balance_capital,
+             balance_total, coalesce(serial = 'जम्मा', false) AS is_total, banner FROM clean)
+SELECT name AS "column", n_null, (SELECT count(*) FROM c) AS n_rows FROM (
+  UNPIVOT (SELECT count(*) FILTER (WHERE city IS NULL) AS city,
+                  count(*) FILTER (WHERE fiscal_year IS NULL) AS fiscal_year,
+                  count(*) FILTER (WHERE month IS NULL) AS month, count(*) FILTER (WHERE row_no IS NULL) AS row_no,
+                  count(*) FILTER (WHERE path IS NULL) AS path, count(*) FILTER (WHERE serial IS NULL) AS serial,
+                  count(*) FILTER (WHERE code IS NULL) AS code, count(*) FILTER (WHERE name IS NULL) AS name,
+                  count(*) FILTER (WHERE budget_current IS NULL) AS budget_current,
+                  count(*) FILTER (WHERE budget_capital IS NULL) AS budget_capital,
+                  count(*) FILTER (WHERE budget_total IS NULL) AS budget_total,
+                  count(*) FILTER (WHERE spent_current IS NULL) AS spent_current,
+                  count(*) FILTER (WHERE spent_capital IS NULL) AS spent_capital,
+                  count(*) FILTER (WHERE spent_total IS NULL) AS spent_total,
+                  count(*) FILTER (WHERE spent_pct IS NULL) AS spent_pct,
+                  count(*) FILTER (WHERE balance_current IS NULL) AS balance_current,
+                  count(*) FILTER (WHERE balance_capital IS NULL) AS balance_capital,
+                  count(*) FILTER (WHERE balance_total IS NULL) AS balance_total,
+                  count(*) FILTER (WHERE is_total IS NULL) AS is_total,
+                  count(*) FILTER (WHERE banner IS NULL) AS banner FROM c)
+  ON COLUMNS(*) INTO NAME name VALUE n_null)
+"""
+
 ORACLES: dict[str, str] = {
     "file_catalog": FILE_CATALOG,
     "content_digests": CONTENT_DIGESTS,
@@ -544,4 +653,13 @@ ORACLES: dict[str, str] = {
     "detect_file_changes": DETECT_FILE_CHANGES,
     "add_uploaded_files": ADD_UPLOADED_FILES,
     "request_rate_per_minute": REQUEST_RATE_PER_MINUTE,
+    "remove_datasets": REMOVE_DATASETS,
+    "replace_changed_files": REPLACE_CHANGED_FILES,
+    "compare_years_wide": COMPARE_YEARS_WIDE,
+    "order_as_requested": ORDER_AS_REQUESTED,
+    "scan_report_partitions": SCAN_REPORT_PARTITIONS,
+    "untranslated_labels": UNTRANSLATED_LABELS,
+    "export_report_csv": EXPORT_REPORT_CSV,
+    "null_profile": NULL_PROFILE,
+    "catalog_stream": FILE_CATALOG,
 }
