@@ -619,6 +619,49 @@ SELECT name AS "column", n_null, (SELECT count(*) FROM c) AS n_rows FROM (
   ON COLUMNS(*) INTO NAME name VALUE n_null)
 """
 
+
+# The program counter walk of the activity reports, as a recursive query.
+_HIERARCHY_CTE = f"""
+{_INGEST_ACTIVITIES_CTE},
+numbered AS (
+  SELECT city, fiscal_year, row_no, TRY_CAST({_DIGITS.format(x='serial')} AS BIGINT) AS s,
+         row_number() OVER (PARTITION BY city, fiscal_year ORDER BY row_no) AS i
+  FROM la WHERE NOT is_total AND regexp_full_match({_DIGITS.format(x='serial')}, '[0-9]+')),
+walk AS (
+  SELECT city, fiscal_year, i, row_no, s = 1 AS prog, CAST(NULL AS INTEGER) AS parent,
+         CASE WHEN s = 1 THEN 2 ELSE 1 END AS next_exp, CASE WHEN s = 1 THEN row_no END AS last_prog
+  FROM numbered WHERE i = 1
+  UNION ALL
+  SELECT n.city, n.fiscal_year, n.i, n.row_no, n.s = w.next_exp,
+         CASE WHEN n.s = w.next_exp THEN NULL ELSE w.last_prog END,
+         CASE WHEN n.s = w.next_exp THEN w.next_exp + 1 ELSE w.next_exp END,
+         CASE WHEN n.s = w.next_exp THEN n.row_no ELSE w.last_prog END
+  FROM walk w JOIN numbered n ON n.city = w.city AND n.fiscal_year = w.fiscal_year AND n.i = w.i + 1),
+hier AS (SELECT city, fiscal_year, row_no, CASE WHEN prog THEN 'program' ELSE 'sub_activity' END AS level,
+                CAST(parent AS INTEGER) AS parent_row_no FROM walk)
+"""
+
+ACTIVITY_HIERARCHY = f"WITH RECURSIVE {_HIERARCHY_CTE} SELECT * FROM hier"
+
+ACTIVITY_CATEGORY_SUMMARY = f"""
+WITH RECURSIVE {_HIERARCHY_CTE}
+SELECT la.city, la.fiscal_year, la.category, count(*) AS n_programs,
+       CAST(sum(la.allocation) AS DECIMAL(30,2)) AS allocation, CAST(sum(la.spent) AS DECIMAL(30,2)) AS spent
+FROM la JOIN hier h ON h.city = la.city AND h.fiscal_year = la.fiscal_year AND h.row_no = la.row_no
+WHERE h.level = 'program'
+GROUP BY la.city, la.fiscal_year, la.category
+"""
+
+TOP_ACTIVITIES_BY_ALLOCATION = f"""
+WITH RECURSIVE {_HIERARCHY_CTE},
+p AS (SELECT la.* FROM la JOIN hier h ON h.city = la.city AND h.fiscal_year = la.fiscal_year
+      AND h.row_no = la.row_no WHERE h.level = 'program' AND la.allocation IS NOT NULL)
+SELECT city, fiscal_year, rank, row_no, activity, category, allocation, spent FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY city, fiscal_year ORDER BY allocation DESC, row_no) AS INTEGER)
+         AS rank FROM p)
+WHERE rank <= 5
+"""
+
 ORACLES: dict[str, str] = {
     "file_catalog": FILE_CATALOG,
     "content_digests": CONTENT_DIGESTS,
@@ -662,4 +705,7 @@ ORACLES: dict[str, str] = {
     "export_report_csv": EXPORT_REPORT_CSV,
     "null_profile": NULL_PROFILE,
     "catalog_stream": FILE_CATALOG,
+    "activity_hierarchy": ACTIVITY_HIERARCHY,
+    "activity_category_summary": ACTIVITY_CATEGORY_SUMMARY,
+    "top_activities_by_allocation": TOP_ACTIVITIES_BY_ALLOCATION,
 }
