@@ -662,6 +662,45 @@ SELECT city, fiscal_year, rank, row_no, activity, category, allocation, spent FR
 WHERE rank <= 5
 """
 
+
+# The token bucket (capacity 35, one token per second, 15 s block) replayed event by event,
+# in micro-tokens and microseconds.
+_THROTTLE_CTE = """
+ev AS (SELECT DISTINCT event_id, client_ip, ts, epoch_us(ts) AS t FROM api_requests),
+n AS (SELECT *, row_number() OVER (PARTITION BY client_ip ORDER BY t, event_id) AS i FROM ev),
+walk AS (
+  SELECT client_ip, i, event_id, ts, true AS admitted, false AS sets_block,
+         CAST(34000000 AS HUGEINT) AS tokens, t AS last_refill, CAST(NULL AS BIGINT) AS blocked_until
+  FROM n WHERE i = 1
+  UNION ALL
+  SELECT client_ip, i, event_id, ts,
+    CASE WHEN blocked THEN false ELSE refilled >= 1000000 END,
+    CASE WHEN blocked THEN false ELSE refilled < 1000000 END,
+    CASE WHEN blocked THEN tokens WHEN refilled >= 1000000 THEN refilled - 1000000 ELSE refilled END,
+    CASE WHEN blocked THEN last_refill WHEN tokens < 35000000 THEN t ELSE last_refill END,
+    CASE WHEN blocked THEN blocked_until WHEN refilled >= 1000000 THEN blocked_until ELSE t + 15000000 END
+  FROM (
+    SELECT n.client_ip, n.i, n.event_id, n.ts, n.t, w.tokens, w.last_refill, w.blocked_until,
+           (w.blocked_until IS NOT NULL AND n.t < w.blocked_until) AS blocked,
+           CASE WHEN w.tokens < 35000000 THEN least(CAST(35000000 AS HUGEINT), w.tokens + (n.t - w.last_refill))
+                ELSE w.tokens END AS refilled
+    FROM walk w JOIN n ON n.client_ip = w.client_ip AND n.i = w.i + 1))
+"""
+
+THROTTLE_REQUESTS = f"""
+WITH RECURSIVE {_THROTTLE_CTE}
+SELECT event_id, client_ip, ts, admitted, CAST(tokens AS DOUBLE) / 1000000 AS tokens_after FROM walk
+"""
+
+BLOCKED_CLIENTS_REPORT = f"""
+WITH RECURSIVE {_THROTTLE_CTE}
+SELECT client_ip, count(*) AS n_events, count(*) FILTER (WHERE admitted) AS n_admitted,
+       count(*) FILTER (WHERE NOT admitted) AS n_rejected, count(*) FILTER (WHERE sets_block) AS n_blocks,
+       min(ts) FILTER (WHERE sets_block) AS first_block,
+       count(*) FILTER (WHERE NOT admitted) / count(*) AS share_rejected
+FROM walk GROUP BY client_ip HAVING count(*) FILTER (WHERE NOT admitted) > 0
+"""
+
 ORACLES: dict[str, str] = {
     "file_catalog": FILE_CATALOG,
     "content_digests": CONTENT_DIGESTS,
@@ -708,4 +747,7 @@ ORACLES: dict[str, str] = {
     "activity_hierarchy": ACTIVITY_HIERARCHY,
     "activity_category_summary": ACTIVITY_CATEGORY_SUMMARY,
     "top_activities_by_allocation": TOP_ACTIVITIES_BY_ALLOCATION,
+    "throttle_requests": THROTTLE_REQUESTS,
+    "blocked_clients_report": BLOCKED_CLIENTS_REPORT,
+    "throttle_requests_stream": THROTTLE_REQUESTS,
 }
