@@ -248,3 +248,27 @@ def top_activities_by_allocation(la: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("city", "fiscal_year", "rank", "row_no", "activity", "category", "allocation", "spent")
     )
+
+
+def monthly_vs_quadrimester(be: DataFrame, qe: DataFrame) -> DataFrame:
+    """Yearly spending two ways: summed monthly totals against the four-month report's total.
+
+    Monthly spending is per month, so it adds up over the year; the
+    four-month report states the year's spending in its total row.  One row
+    per (city, fiscal_year) present in either, with the months seen and the
+    difference (null when either side is missing).
+    """
+    monthly = _one_total_per_report(
+        be.where(F.col("is_total") & F.col("fiscal_year").isNotNull()), ["city", "fiscal_year", "month"]
+    ).groupBy("city", "fiscal_year").agg(
+        F.countDistinct("month").alias("months"),
+        F.sum("spent_total").cast(SUM_TYPE).alias("monthly_spent"),
+    )
+    yearly = _one_total_per_report(qe.where(F.col("is_total")), ["city", "fiscal_year"]).select(
+        "city", "fiscal_year", F.col("spent_total").alias("quadrimester_spent"))
+    both = monthly.join(yearly, ["city", "fiscal_year"], "full_outer")
+    return both.select(
+        "city", "fiscal_year", F.coalesce("months", F.lit(0)).cast("long").alias("months"),
+        "monthly_spent", "quadrimester_spent",
+        (F.col("monthly_spent") - F.col("quadrimester_spent")).cast(SUM_TYPE).alias("difference"),
+    )

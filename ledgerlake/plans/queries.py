@@ -324,6 +324,12 @@ def approx_spending_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.approx_spending_quantiles(_clean(spark, base, "budget_expense"))
 
 
+def monthly_vs_quadrimester(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly spending from monthly totals against the four-month report total, per city."""
+    return analytics.monthly_vs_quadrimester(_clean(spark, base, "budget_expense"),
+                                             _clean(spark, base, "quadrimester_expense"))
+
+
 def activity_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Programs and sub-activities of the activity reports, with parents."""
     return analytics.activity_hierarchy(_clean(spark, base, "local_activities"))

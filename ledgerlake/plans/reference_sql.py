@@ -701,6 +701,22 @@ SELECT client_ip, count(*) AS n_events, count(*) FILTER (WHERE admitted) AS n_ad
 FROM walk GROUP BY client_ip HAVING count(*) FILTER (WHERE NOT admitted) > 0
 """
 
+
+MONTHLY_VS_QUADRIMESTER = f"""
+WITH {_INGEST_BUDGET_EXPENSE_CTE}, {_INGEST_QUADRIMESTER_CTE},
+mt AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city, fiscal_year, month ORDER BY row_no DESC) AS rk
+                      FROM clean WHERE coalesce(serial = 'जम्मा', false) AND fiscal_year IS NOT NULL) WHERE rk = 1),
+m AS (SELECT city, fiscal_year, count(DISTINCT month) AS months,
+             CAST(sum(spent_total) AS DECIMAL(30,2)) AS monthly_spent FROM mt GROUP BY ALL),
+y AS (SELECT city, fiscal_year, spent_total AS quadrimester_spent FROM (
+        SELECT *, row_number() OVER (PARTITION BY city, fiscal_year ORDER BY row_no DESC) AS rk FROM qe
+        WHERE is_total) WHERE rk = 1)
+SELECT coalesce(m.city, y.city) AS city, coalesce(m.fiscal_year, y.fiscal_year) AS fiscal_year,
+       coalesce(m.months, 0) AS months, m.monthly_spent, y.quadrimester_spent,
+       CAST(m.monthly_spent - y.quadrimester_spent AS DECIMAL(30,2)) AS difference
+FROM m FULL OUTER JOIN y ON m.city = y.city AND m.fiscal_year = y.fiscal_year
+"""
+
 ORACLES: dict[str, str] = {
     "file_catalog": FILE_CATALOG,
     "content_digests": CONTENT_DIGESTS,
@@ -750,4 +766,5 @@ ORACLES: dict[str, str] = {
     "throttle_requests": THROTTLE_REQUESTS,
     "blocked_clients_report": BLOCKED_CLIENTS_REPORT,
     "throttle_requests_stream": THROTTLE_REQUESTS,
+    "monthly_vs_quadrimester": MONTHLY_VS_QUADRIMESTER,
 }
