@@ -90,36 +90,33 @@ def similar_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text:
     return scored.where(F.col("score") > threshold)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], node: str,
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Smallest node of each connected component, by min-label propagation with pointer jumping.
 
     ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]``.
     Each round takes the smallest label among a node and its neighbours, then
-    the label of that label, so long chains collapse in logarithmically many
-    rounds.  Labels are checkpointed every round so lineage stays short; the
-    loop stops when no label changes.  The driver only sees that count.
+    the label of that label, so long chains collapse in few rounds.  Labels are
+    checkpointed every round so lineage stays short.  Labels only ever fall, so
+    the loop ends; it runs until no label changes, however long that takes.
+    The driver only sees whether one did.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select(*group, "src", "dst").unionByName(
         edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
-    # The first round's labels: every node labelled by itself.
+    ).distinct().checkpoint()
     labels = nodes.select(*group, F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         msgs = both.join(labels.withColumnRenamed("id", "src"), [*group, "src"]).select(
-            *group, F.col("dst").alias("id"), "label"
+            *group, F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
-        hop = labels.unionByName(msgs).groupBy(*group, "id").agg(F.min("label").alias("label"))
+        hop = labels.withColumn("old", F.col("label")).unionByName(msgs).groupBy(*group, "id").agg(
+            F.min("label").alias("label"), F.max("old").alias("old"))
         # Pointer jumping: also take the label of one's label, so chains shrink geometrically.
         parent = hop.select(*group, F.col("id").alias("label"), F.col("label").alias("grand"))
         new = hop.join(parent, [*group, "label"], "left").select(
-            *group, "id", F.least("label", F.coalesce("grand", "label")).alias("label")
+            *group, "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
         ).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), [*group, "id"]).where(
-            F.col("n.label") != F.col("o.label")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+        changed = not new.where(F.col("label") != F.col("old")).isEmpty()
+        labels = new.drop("old")
     return labels.select(*group, F.col("id").alias(node), F.col("label").alias("cluster"))
