@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, mixing, near_duplicates, sharding, simhash
+from ledgerlake.llm import decontamination, mixing, near_duplicates, quality, sharding, simhash, toxicity
 from ledgerlake.llm.tables import stored
 from ledgerlake.session import ship_package
 from ledgerlake.sources.tables import read_table
@@ -47,3 +47,13 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the place and length of the overlap."""
     return decontamination.find_overlaps(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.score_quality(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, base, "documents"), _table(spark, base, "labels"))
