@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, mixing, near_duplicates, quality, sharding, simhash, toxicity
+from ledgerlake.llm import (
+    decontamination,
+    masked_lm,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from ledgerlake.llm.tables import stored
 from ledgerlake.session import ship_package
 from ledgerlake.sources.tables import read_table
@@ -56,4 +65,10 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
-    return toxicity.score_toxicity(_table(spark, base, "documents"), _table(spark, base, "labels"))
+    docs = _table(spark, base, "documents")
+    return toxicity.score_toxicity(docs, docs, _table(spark, base, "labels"))
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a network trained on all of them."""
+    return masked_lm.score_likelihood(_table(spark, base, "documents"))

@@ -15,7 +15,7 @@ from ledgerlake.llm.tables import hash_bucket, running_total
 
 
 def jump_shard(key: Column, shards: int) -> Column:
-    """Shard ``0 .. shards - 1`` of a key of any type; a null key has a shard of its own choice too."""
+    """Shard ``0 .. shards - 1`` of a key of any type; null keys share one."""
     if shards < 1:
         raise ValueError("at least one shard is needed")
 
@@ -54,3 +54,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
     placed = running_total(rows, "shard", hash_bucket("_order"), ["_order", key, "text_crc32"], F.lit(1), "slot")
     return placed.select(key, "size", "text_crc32", F.lit("key").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def with_shard(docs: DataFrame, shards: int = 16, key: str = "doc_id") -> DataFrame:
+    """``docs`` with a column ``shard``, which replaces one of that name; nothing is shuffled."""
+    return docs.withColumn("shard", jump_shard(F.col(key), shards))

@@ -254,15 +254,17 @@ def _subset(words: Words, used: np.ndarray) -> Words:
     return part
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, per_class: int = 2000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                   per_class: int = 2000) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
     The network learns from at most ``per_class`` rows of either value of
-    ``labels.toxic``, held-out rows never among them, and reads nothing but texts.
+    ``labels.toxic``, whose texts it finds in ``labelled``.  Held-out rows are never
+    among them, and it reads nothing but texts.
     Null, empty and wordless texts score 0.  A null ``doc_id`` counts as not held
     out, repeated rows score alike, and other columns are ignored.
     """
-    held = docs.sparkSession.sparkContext.broadcast(train(training_rows(docs, labels, "toxic", per_class)))
+    held = docs.sparkSession.sparkContext.broadcast(train(training_rows(labelled, labels, "toxic", per_class)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,8 +278,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, p
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def without_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more."""
-    rejected = stored(score_toxicity(docs, labels, threshold).where("predicted = 1")
+    rejected = stored(score_toxicity(docs, labelled, labels, threshold).where("predicted = 1")
                       .select(F.col("doc_id").alias("_toxic")).distinct(), "toxic-documents")
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_toxic"]), "left_anti")
