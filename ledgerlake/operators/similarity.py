@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.similarity import jaro_similarity
@@ -91,32 +91,36 @@ def similar_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], node: str) -> DataFrame:
-    """Smallest node of each connected component, by min-label propagation with pointer jumping.
-
-    ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]``.
-    Each round takes the smallest label among a node and its neighbours, then
-    the label of that label, so long chains collapse in few rounds.  Labels are
-    checkpointed every round so lineage stays short.  Labels only ever fall, so
-    the loop ends; it runs until no label changes, however long that takes.
-    The driver only sees whether one did.
+    """Smallest node of each connected component, by contracting edges until none is left.
+
+    ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]``.  In
+    each round every vertex merges into the neighbour that comes first in a hashed
+    order, if that is before itself.  The order is random, so a fixed share of the
+    vertices goes in each round and long chains take few rounds.  There is no
+    limit on rounds; each shrinks the graph, so the loop ends.  Edges inside a
+    merged vertex are dropped, and the driver only sees whether any are left.
     """
     checkpoint_root(nodes.sparkSession)
-    both = edges.select(*group, "src", "dst").unionByName(
-        edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(*group, F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
-    changed = True
-    while changed:
-        msgs = both.join(labels.withColumnRenamed("id", "src"), [*group, "src"]).select(
-            *group, F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
-        )
-        hop = labels.withColumn("old", F.col("label")).unionByName(msgs).groupBy(*group, "id").agg(
-            F.min("label").alias("label"), F.max("old").alias("old"))
-        # Pointer jumping: also take the label of one's label, so chains shrink geometrically.
-        parent = hop.select(*group, F.col("id").alias("label"), F.col("label").alias("grand"))
-        new = hop.join(parent, [*group, "label"], "left").select(
-            *group, "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = not new.where(F.col("label") != F.col("old")).isEmpty()
-        labels = new.drop("old")
-    return labels.select(*group, F.col("id").alias(node), F.col("label").alias("cluster"))
+
+    def vertex(name: str) -> Column:
+        return F.struct(*group, F.col(name).alias("id"))
+
+    links = edges.select(vertex("src").alias("src"), vertex("dst").alias("dst")).where("src != dst").distinct().checkpoint()
+    ends = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    merged = ends.withColumn("root", F.col("vertex")).checkpoint()
+    while not links.isEmpty():
+        around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        rank = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("v"))
+        first = around.groupBy("src").agg(F.min(rank("dst")).alias("near"))
+        into = first.select(F.col("src").alias("old"), F.least("near", rank("src"))["v"].alias("new")).checkpoint()
+        merged = merged.join(into, merged["root"] == into["old"], "left").select(
+            "vertex", F.coalesce("new", "root").alias("root")).checkpoint()
+        half = links.join(into, links["src"] == into["old"]).select(F.col("new").alias("src"), "dst")
+        links = half.join(into, half["dst"] == into["old"]).select("src", F.col("new").alias("dst")).where(
+            "src != dst").distinct().checkpoint()
+    smallest = merged.groupBy("root").agg(F.min("vertex").alias("least"))
+    found = merged.join(smallest, "root").select(
+        F.col("vertex").alias("_vertex"), F.col("least.id").alias("_least"))
+    return nodes.select(*group, node, vertex(node).alias("_node")).join(
+        found, F.col("_node") == F.col("_vertex"), "left").select(
+        *group, node, F.coalesce("_least", node).alias("cluster"))
