@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     decontamination,
+    licenses,
     masked_lm,
     mixing,
     near_duplicates,
@@ -72,3 +73,8 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all of them."""
     return masked_lm.score_likelihood(_table(spark, base, "documents"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """License notices found in documents."""
+    return licenses.scan_licenses(_table(spark, base, "documents"), licenses.notices(spark))
