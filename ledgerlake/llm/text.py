@@ -19,6 +19,8 @@ WORD = 1
 MARK = 2
 
 BLOCK_BYTES = 1 << 20
+#: Running sums cover this many bytes at a time.
+_STRETCH = 1 << 21
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -110,11 +112,18 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of each byte span."""
-        n = len(self.data)
-        powers, inverses = _power_tables(n + 1)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(VALUES[self.data] * powers[:n], out=total[1:])
-        return mix((total[ends] - total[starts]) * inverses[starts])
+        out = np.zeros(len(starts), np.uint64)
+        stretch = starts // _STRETCH
+        for part in range(-(-len(self.data) // _STRETCH)):
+            here = np.flatnonzero(stretch == part)
+            if len(here):
+                base, to = part * _STRETCH, int(ends[here].max())
+                powers, inverses = _power_tables(to - base + 1)
+                total = np.zeros(to - base + 1, np.uint64)
+                np.cumsum(VALUES[self.data[base:to]] * powers[:to - base], out=total[1:])
+                first = starts[here] - base
+                out[here] = (total[ends[here] - base] - total[first]) * inverses[first]
+        return mix(out)
 
 
 def blocks(batch: pa.RecordBatch, column: str = "text", max_bytes: int = BLOCK_BYTES,

@@ -54,22 +54,28 @@ class Words:
     def __init__(self, block: Block):
         starts, ends, self.first = block.spans(LETTERS)
         self.hashes, one, self.at = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        starts, ends = starts[one], ends[one]
-        lengths = ends - starts
-        # Three bytes in a row, with a mark at either side of the word: one piece per byte.
-        framed = np.concatenate([[0], block.data, [0]]).astype(np.uint64)
-        word = np.repeat(np.arange(len(one)), lengths)
-        byte = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + starts[word]
-        before = np.where(byte > starts[word], framed[byte], np.uint64(0))
-        after = np.where(byte + 1 < ends[word], framed[byte + 2], np.uint64(0))
-        triples = mix((before << np.uint64(16)) | (framed[byte + 1] << np.uint64(8)) | after)
-        # The word's beginnings.
-        long = (byte + 1 - starts[word] >= BEGINNINGS[0]) & (byte + 1 - starts[word] <= BEGINNINGS[1])
-        heads = block.hashes(starts[word[long]], byte[long] + 1)
-        owner = np.concatenate([word, word[long]])
-        order = np.argsort(owner, kind="stable")
-        self.pieces = (np.concatenate([triples, heads])[order] >> np.uint64(64 - PIECE_BITS)).astype(np.int64)
-        self.piece_first = np.searchsorted(owner[order], np.arange(len(one) + 1))
+        # In portions, as the bytes of all distinct words take many times their size here.
+        parts = [pieces(block, starts[one[i:i + 50_000]], ends[one[i:i + 50_000]]) for i in range(0, len(one), 50_000)]
+        self.pieces = np.concatenate([np.zeros(0, np.int32), *[p for p, _ in parts]])
+        self.piece_first = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *[n for _, n in parts]]))])
+
+
+def pieces(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of some words, one word after the other, and how many each has."""
+    lengths = ends - starts
+    # Three bytes in a row, with a mark at either side of the word: one piece per byte.
+    word = np.repeat(np.arange(len(starts)), lengths)
+    byte = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + starts[word]
+    data = np.append(block.data, np.uint8(0))
+    before = np.where(byte > starts[word], data[byte - 1], 0).astype(np.uint64)
+    after = np.where(byte + 1 < ends[word], data[byte + 1], 0).astype(np.uint64)
+    triples = mix((before << np.uint64(16)) | (data[byte].astype(np.uint64) << np.uint64(8)) | after)
+    # The word's beginnings.
+    long = (byte + 1 - starts[word] >= BEGINNINGS[0]) & (byte + 1 - starts[word] <= BEGINNINGS[1])
+    heads = block.hashes(starts[word[long]], byte[long] + 1)
+    owner = np.concatenate([word, word[long]])
+    found = np.concatenate([triples, heads])[np.argsort(owner, kind="stable")]
+    return (found >> np.uint64(64 - PIECE_BITS)).astype(np.int32), np.bincount(owner, minlength=len(starts))
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,8 +111,11 @@ class ToxicityModel:
 
     def inputs(self, words: Words) -> np.ndarray:
         """Both embeddings of every distinct word, side by side."""
-        mean = np.add.reduceat(self.p["piece"][words.pieces], words.piece_first[:-1], axis=0)
-        mean /= np.diff(words.piece_first)[:, None].astype(np.float32)
+        mean, first = np.zeros((len(words.hashes), WIDTH), np.float32), words.piece_first
+        for i in range(0, len(mean), 50_000):
+            own = first[i:i + 50_001]
+            mean[i:i + 50_000] = np.add.reduceat(self.p["piece"][words.pieces[own[0]:own[-1]]], own[:-1] - own[0], axis=0)
+        mean /= np.diff(first)[:, None].astype(np.float32)
         return np.concatenate([self.p["word"][self.word_rows(words.hashes)], mean], axis=1)
 
     def forward(self, x: np.ndarray, at: np.ndarray, keep: bool = False):
