@@ -11,21 +11,24 @@
    ``s - MATCHES + 1`` rarest values (a prefix filter), and only those are joined.
    Frequent values, such as those of a common passage, are thus skipped unless
    most of the text consists of them.
-4. Candidates are confirmed on their full shingle sets.  First every member of a
-   posting list is compared with one hub, which settles large groups of near
-   copies in a number of comparisons that grows with the group.  Then members of
-   one list that are still in different components are compared with each other.
-   No pair inside a component needs a comparison, so groups are never expanded
-   into all their pairs, and no link between components is lost.
+4. Inside a posting list, a sketch of one bit per hash function rules out pairs
+   that are far from similar before they leave the join.  First every member of a
+   list is compared with a few hubs, which settles most of a large group of copies
+   in a number of comparisons that grows with the group.  Then members that are still
+   in different components are compared with each other.  No pair inside a
+   component needs a comparison, so groups are never expanded into all their
+   pairs, and no link between components is lost.
+5. What remains is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
@@ -35,6 +38,12 @@ from ledgerlake.operators.similarity import connected_components
 COORDINATES = 32
 #: At a similarity of 0.8 a pair agrees on fewer with a chance of 1 in 30,000.
 MATCHES = 16
+#: Members of a posting list that all others are compared with first.
+HUBS = 8
+SKETCH_BITS = 1024
+#: Sets of similarity s agree on a share of (1 + s) / 2 of the bits.  At 0.8 that is
+#: 922 of 1,024, and fewer than this with a chance of 1 in 30,000.
+SKETCH_MATCHES = 882
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -77,24 +86,45 @@ def sketches(docs: DataFrame, k: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
-    """``doc_id, set_a, shingles``: the full set of each text."""
+    """``id, set_a, shingles, bits``: the full set of each text and a sketch of one bit for each of its minima."""
+    factors = seeds(SKETCH_BITS, salt=31) | np.uint64(1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, sets in _sets(batch, k):
+                n = len(sets)
+                every = np.concatenate(sets)
                 ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
-                every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+                full = np.flatnonzero(np.diff(ends))
+                bits = np.zeros((n, SKETCH_BITS), np.uint8)
+                if len(full):
+                    for j, factor in enumerate(factors):
+                        minima = np.minimum.reduceat(every * factor, ends[full])
+                        bits[full, j] = mix(minima).astype(np.uint8) & 1
                 names = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
+                words = SKETCH_BITS // 64
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(rows.start, len(sets)), pa.array(names.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(every.view(np.int64)))],
-                    ["doc_id", "set_a", "shingles"])
+                    [batch.column("doc_id").slice(rows.start, n), pa.array(names.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(every.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * words),
+                                              pa.array(np.packbits(bits, axis=1).reshape(-1).view(np.int64)))],
+                    ["id", "set_a", "shingles", "bits"])
+
+    return docs.select("doc_id", "text").mapInArrow(read, "id long, set_a long, shingles array<long>, bits array<long>")
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, set_a long, shingles array<long>")
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketches agree on enough bits for their sets to be similar."""
+    apart = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+    return reduce(Column.__add__, apart) <= SKETCH_BITS - SKETCH_MATCHES
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """``id, set_a, values, prefix`` of the classes that may have a partner at all."""
+    """``id, set_a, values, prefix, shared`` of the classes that may have a partner at all.
+
+    ``shared`` adds up how many classes hold each of its values: in a group of
+    near copies it is highest for the text that the others were copied from.
+    """
     posts = classes.select("id", "set_a", F.posexplode("minima").alias("at", "value")).select(
         "id", "set_a", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("value"))
     shared = posts.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
@@ -102,7 +132,8 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return (posts.join(shared, "value").groupBy("id", "set_a").agg(rarest.alias("found"))
             .where(F.size("found") >= MATCHES)
             .select("id", "set_a", F.col("found.value").alias("values"),
-                    F.slice("found.value", F.lit(1), F.size("found") - (MATCHES - 1)).alias("prefix")))
+                    F.slice("found.value", F.lit(1), F.size("found") - (MATCHES - 1)).alias("prefix"),
+                    F.aggregate("found.n", F.lit(0).cast("long"), lambda a, n: a + n).alias("shared")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,14 +170,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     full = _shingle_sets(texts.join(found.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), k)
-    sets = stored(full.withColumnRenamed("doc_id", "id").join(found.select("id", "set_a", "values"), ["id", "set_a"]),
-                  "near-duplicate-sets")
-
-    posts = found.select("id", F.explode("prefix").alias("value"))
-    hubs = posts.groupBy("value").agg(F.min("id").alias("src"))
-    stars = (posts.join(hubs, "value").where("id != src").select("src", F.col("id").alias("dst")).distinct())
+    sets = stored(full.join(found, ["id", "set_a"]), "near-duplicate-sets")
+
+    posts = sets.select("id", "shared", "bits", "prefix", F.explode("prefix").alias("value"))
+    hubs = (posts.groupBy("value", F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("part"))
+            .agg(F.max_by(F.struct("id", "bits"), F.struct("shared", "id")).alias("hub"))
+            .select(F.col("value").alias("value_a"), F.col("hub.id").alias("a"), F.col("hub.bits").alias("bits_a")))
+    stars = (hubs.join(posts, (F.col("value_a") == F.col("value")) & (F.col("a") != F.col("id"))
+                       & _alike("bits_a", "bits"))
+             .select(F.least("a", "id").alias("src"), F.greatest("a", "id").alias("dst")).distinct())
     near = stored(_confirmed(stars, sets, percent), "near-duplicate-stars")
-    labels = connected_components(found.select("id"), near, [], "id")
+    labels = connected_components(sets.select("id").distinct(), near, [], "id")
 
     # Lists whose members are not all in one component: compare those outside its largest one with the rest.
     marked = stored(posts.join(labels, "id"), "near-duplicate-lists")
@@ -154,12 +188,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
                .groupBy("value").agg(F.max_by("cluster", "n").alias("main"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
     outside = (marked.join(largest, "value").where(F.col("cluster") != F.col("main"))
-               .select("value", F.col("id").alias("a"), F.col("cluster").alias("cluster_a")))
-    apart = (outside.join(marked, (outside["value"] == marked["value"]) & (F.col("cluster_a") != F.col("cluster")))
-             .select(F.least("a", "id").alias("src"), F.greatest("a", "id").alias("dst")).distinct()
-             .join(stars, ["src", "dst"], "left_anti"))
+               .select(F.col("value").alias("value_a"), F.col("id").alias("a"), F.col("cluster").alias("cluster_a"),
+                       F.col("bits").alias("bits_a"), F.col("prefix").alias("prefix_a")))
+    # A pair may meet in several lists; the first that both name reports it.
+    first = F.get(F.array_intersect("prefix_a", "prefix"), F.lit(0)) == F.col("value")
+    apart = (outside.join(marked, (F.col("value_a") == F.col("value")) & (F.col("cluster_a") != F.col("cluster"))
+                          & _alike("bits_a", "bits") & first)
+             .select(F.least("a", "id").alias("src"), F.greatest("a", "id").alias("dst")).distinct())
     links = near.unionByName(_confirmed(apart, sets, percent))
-    final = connected_components(found.select("id"), links, [], "id")
+    final = connected_components(sets.select("id").distinct(), links, [], "id")
 
     groups = classes.join(final, "id", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("cluster", "id").alias("component_id"))
