@@ -135,8 +135,8 @@ def leading_year(c: Column | str) -> Column:
 
 
 def path_part(c: Column | str, n: int) -> Column:
-    """The n-th ``/``-separated part of a path (1-based)."""
-    return F.element_at(F.split(col_(c), "/"), n)
+    """The n-th ``/``-separated part of a path (1-based); null if it has fewer."""
+    return F.try_element_at(F.split(col_(c), "/"), F.lit(n))
 
 
 def path_depth(c: Column | str) -> Column:

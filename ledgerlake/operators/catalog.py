@@ -66,8 +66,14 @@ def validate_upload_keys(requests: DataFrame, municipalities: DataFrame) -> Data
 
     Repeated rows are one request.  Rules, in order: both year and month set;
     unknown city; unknown month; ``/`` in the year; neither period set;
-    unknown topic.  Values are compared exactly.
+    unknown topic.  Values are compared exactly.  A column ``content`` is replaced
+    by ``incoming_sha256`` and ``size``, so file bytes are never shuffled.
     """
+    if "content" in requests.columns:
+        requests = requests.withColumns({
+            "incoming_sha256": content_digest("content"),
+            "size": F.octet_length("content").cast("long"),
+        }).drop("content")
     # Repeated rows of a request are exact copies, so a plain distinct (a hash
     # aggregate, no sort) collapses them.
     distinct = requests.distinct()
@@ -96,7 +102,7 @@ def validate_upload_keys(requests: DataFrame, municipalities: DataFrame) -> Data
 
 
 def add_uploaded_files(validated: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcome of every add request, and the files it appends to the listing.
+    """Outcome of every add request, and the ``path, request_id, submitted_at`` of the files it appends.
 
     Requests run in (submitted_at, request_id) order, so for each target path
     only the first valid request can add it, and only when the listing does
@@ -117,16 +123,12 @@ def add_uploaded_files(validated: DataFrame, listing: DataFrame) -> tuple[DataFr
     judged = judged.withColumn("outcome", outcome)
     result = judged.select("request_id", "target_path", "outcome")
     added = judged.where(F.col("outcome") == "added").select(
-        F.col("target_path").alias("path"),
-        F.col("submitted_at").alias("modification_time"),
-        F.octet_length("content").cast("long").alias("length"),
-        "content",
-    )
+        F.col("target_path").alias("path"), "request_id", "submitted_at")
     return result, added
 
 
 def remove_datasets(validated: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcome of every remove request, and the listing without the deleted files.
+    """Outcome of every remove request, and the ``path`` of every deleted file.
 
     Every request sees the listing as it was before the job.  A partition is
     emptied when no file remains in its folder after all deletions.
@@ -152,8 +154,7 @@ def remove_datasets(validated: DataFrame, listing: DataFrame) -> tuple[DataFrame
     remaining = F.coalesce("_n_in_folder", F.lit(0)) - F.coalesce("_n_deleted", F.lit(0))
     emptied = F.when(F.col("folder").isNotNull(), remaining == 0)
     result = judged.select("request_id", "target_path", "outcome", emptied.alias("partition_emptied"))
-    kept = listing.join(deleted.select(F.col("target_path").alias("path")), "path", "left_anti")
-    return result, kept
+    return result, deleted.select(F.col("target_path").alias("path"))
 
 
 def detect_file_changes(validated: DataFrame, listing: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def detect_file_changes(validated: DataFrame, listing: DataFrame) -> DataFrame:
         .otherwise(F.lit("unchanged"))
     )
     return out.select("target_path", "request_id", "stored_sha256", "incoming_sha256", status.alias("status"),
-                      "submitted_at", "content")
+                      "submitted_at", "size")
 
 
 def latest_incoming(validated: DataFrame) -> DataFrame:
@@ -177,9 +178,7 @@ def latest_incoming(validated: DataFrame) -> DataFrame:
         F.max(F.struct("submitted_at", "request_id")).alias("_last")
     ).select("target_path", F.col("_last.request_id").alias("request_id"))
     return valid.join(latest, ["target_path", "request_id"]).select(
-        "target_path", "request_id", "submitted_at", "content",
-        content_digest("content").alias("incoming_sha256"),
-    )
+        "target_path", "request_id", "submitted_at", "incoming_sha256", "size")
 
 
 def replace_changed_files(changes: DataFrame, listing: DataFrame) -> DataFrame:
@@ -191,8 +190,7 @@ def replace_changed_files(changes: DataFrame, listing: DataFrame) -> DataFrame:
     )
     new = touched.select(
         F.col("target_path").alias("path"), as_instant("submitted_at").alias("modification_time"),
-        F.octet_length("content").cast("long").alias("size"), F.col("incoming_sha256").alias("sha256"),
-        F.lit("incoming").alias("source"),
+        "size", F.col("incoming_sha256").alias("sha256"), F.lit("incoming").alias("source"),
     )
     return kept.unionByName(new)
 

@@ -28,6 +28,9 @@ from ledgerlake.sources.tables import as_instant
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
              "source", "track", "wbr"}
 
+# Tags whose end may be left out before another one of their kind.
+CLOSED_BY_NEXT = {"li", "p", "tr", "td", "th", "option", "dt", "dd"}
+
 
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -38,27 +41,23 @@ class Node:
         self.children: list[Node | str] = []
         self.parent = parent
 
+    def walk(self) -> Iterator[Node | str]:
+        """Everything below this node in page order, however deep it is nested."""
+        rest = self.children[::-1]
+        while rest:
+            item = rest.pop()
+            yield item
+            if isinstance(item, Node):
+                rest.extend(reversed(item.children))
+
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        return "".join(item for item in self.walk() if isinstance(item, str))
 
-    def find_all(self, tag: str, pred=None) -> list[Node]:
-        out = []
-        for c in self.children:
-            if isinstance(c, Node):
-                if c.tag == tag and (pred is None or pred(c)):
-                    out.append(c)
-                out.extend(c.find_all(tag, pred))
-        return out
+    def find_all(self, tag: str, pred=None) -> Iterator[Node]:
+        return (n for n in self.walk() if isinstance(n, Node) and n.tag == tag and (pred is None or pred(n)))
 
     def find(self, tag: str, pred=None) -> Node | None:
-        for c in self.children:
-            if isinstance(c, Node):
-                if c.tag == tag and (pred is None or pred(c)):
-                    return c
-                hit = c.find(tag, pred)
-                if hit is not None:
-                    return hit
-        return None
+        return next(self.find_all(tag, pred), None)
 
 
 class _TreeBuilder(HTMLParser):
@@ -70,6 +69,8 @@ class _TreeBuilder(HTMLParser):
         self.cur = self.root
 
     def handle_starttag(self, tag, attrs):
+        if tag in CLOSED_BY_NEXT and self.cur.tag == tag:
+            self.cur = self.cur.parent
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID_TAGS:
@@ -101,7 +102,8 @@ def _class_has(fragment: str):
 
 
 CARD_SCHEMA = "page_id long, pos int, href string, title string, modified_text string"
-BLOCK_SCHEMA = "page_id long, pos int, spreadsheet boolean, title string, src string, api_url string"
+BLOCK_SCHEMA = ("page_id long, pos int, spreadsheet boolean, title string, src string, api_url string, "
+                "portal string, page_url string, fetched_at timestamp")
 
 
 def _cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +124,7 @@ def _cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in batches:
         out = []
-        for page_id, html in zip(pages["page_id"], pages["html"]):
+        for page_id, html, *page in zip(*[pages[c] for c in ("page_id", "html", "portal", "url", "fetched_at")]):
             root = parse_html(html)
             for pos, block in enumerate(root.find_all("div", _class_has("Resource_files")), start=1):
                 icon = block.find("svg", lambda n: n.attrs.get("fill") == "purple")
@@ -132,8 +134,9 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((int(page_id), pos, icon is not None,
                             None if h4 is None else h4.text(),
                             None if frame is None else frame.attrs.get("src"),
-                            None if api is None else api.attrs.get("href")))
-        yield pd.DataFrame(out, columns=["page_id", "pos", "spreadsheet", "title", "src", "api_url"])
+                            None if api is None else api.attrs.get("href"), *page))
+        yield pd.DataFrame(out, columns=["page_id", "pos", "spreadsheet", "title", "src", "api_url", "portal",
+                                         "page_url", "fetched_at"])
 
 
 def extract_dataset_cards(pages: DataFrame) -> DataFrame:
@@ -154,7 +157,8 @@ def extract_dataset_cards(pages: DataFrame) -> DataFrame:
 def resource_blocks(pages: DataFrame) -> DataFrame:
     """Every resource block of dataset pages, in page order."""
     dataset_pages = pages.where(F.col("url").contains("/dataset/"))
-    return dataset_pages.select("page_id", "html").mapInPandas(_blocks, BLOCK_SCHEMA)
+    return dataset_pages.select("page_id", "html", "portal", "url", as_instant("fetched_at").alias("fetched_at")
+                                ).mapInPandas(_blocks, BLOCK_SCHEMA)
 
 
 def extract_api_links(pages: DataFrame) -> DataFrame:
@@ -171,12 +175,10 @@ def extract_resource_links(pages: DataFrame) -> DataFrame:
     counted = blocks.withColumn(
         "pos", F.row_number().over(Window.partitionBy("page_id").orderBy("pos")).cast("int")
     )
-    last = counted.groupBy("page_id", "title").agg(F.max_by("src", "pos").alias("src"), F.max("pos").alias("pos"))
-    meta = pages.select("page_id", "portal", F.col("url").alias("page_url"),
-                        as_instant("fetched_at").alias("fetched_at"))
-    return last.join(meta, "page_id").select(
-        "page_id", "portal", "page_url", "title", unwrap_viewer_url("src").alias("url"), "pos", "fetched_at"
-    )
+    last = counted.groupBy("page_id", "portal", "page_url", "fetched_at", "title").agg(
+        F.max_by("src", "pos").alias("src"), F.max("pos").alias("pos"))
+    return last.select("page_id", "portal", "page_url", "title", unwrap_viewer_url("src").alias("url"), "pos",
+                       "fetched_at")
 
 
 def fiscal_year_from_titles(titles: DataFrame) -> DataFrame:

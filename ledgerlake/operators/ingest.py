@@ -196,7 +196,7 @@ def _is_total(layout: Layout) -> Column:
     return F.coalesce(F.col("serial") == F.lit(layout.total_marker), F.lit(False)).alias("is_total")
 
 
-def ingest_budget_expense(tables: Tables) -> Cleaned:
+def ingest_budget_expense(tables: Tables, chosen: DataFrame | None = None) -> Cleaned:
     """Monthly budget-expense workbooks as one typed table.
 
     Keyed by (city, fiscal_year, month, row_no); the fiscal year comes from the
@@ -205,7 +205,7 @@ def ingest_budget_expense(tables: Tables) -> Cleaned:
     filled or recomputed.
     """
     layout = BUDGET_EXPENSE
-    chosen = chosen_workbooks(tables, layout)
+    chosen = chosen_workbooks(tables, layout) if chosen is None else chosen
     body = _body(tables, layout, chosen)
     prefix = F.concat(F.col("name_ne"), F.lit(" "))
 
@@ -224,14 +224,14 @@ def ingest_budget_expense(tables: Tables) -> Cleaned:
     return Cleaned(rows, rejects)
 
 
-def ingest_quadrimester_expense(tables: Tables) -> Cleaned:
+def ingest_quadrimester_expense(tables: Tables, chosen: DataFrame | None = None) -> Cleaned:
     """Four-month expense workbooks as one typed table keyed by (city, fiscal_year, row_no).
 
     Bracketed amounts lose their brackets and are never negated.  A null
     title becomes ''; codes stay as they are, repeated or null.
     """
     layout = QUADRIMESTER_EXPENSE
-    chosen = chosen_workbooks(tables, layout)
+    chosen = chosen_workbooks(tables, layout) if chosen is None else chosen
     body = _body(tables, layout, chosen)
     rows = body.select(
         "city", "fiscal_year", "row_no", "path",
@@ -246,7 +246,7 @@ def ingest_quadrimester_expense(tables: Tables) -> Cleaned:
     return Cleaned(rows, rejects)
 
 
-def ingest_local_activities(tables: Tables) -> Cleaned:
+def ingest_local_activities(tables: Tables, chosen: DataFrame | None = None) -> Cleaned:
     """Sectioned activity workbooks as one typed table keyed by (city, fiscal_year, row_no).
 
     A row whose four amount cells are all empty is a heading: its serial
@@ -256,7 +256,7 @@ def ingest_local_activities(tables: Tables) -> Cleaned:
     rows are partitioned.
     """
     layout = LOCAL_ACTIVITIES
-    chosen = chosen_workbooks(tables, layout)
+    chosen = chosen_workbooks(tables, layout) if chosen is None else chosen
     body = _body(tables, layout, chosen)
     amount_cells = [_cell(layout.position(c)) for c in layout.amounts]
     heading = F.coalesce(*amount_cells).isNull()
@@ -296,8 +296,9 @@ INGESTERS = {
 }
 
 
-def ingest(tables: Tables, topic: str) -> Cleaned:
-    return INGESTERS[topic](tables)
+def ingest(tables: Tables, topic: str, chosen: DataFrame | None = None) -> Cleaned:
+    """Clean one layout: all of it, or only the given rows of :func:`chosen_workbooks`."""
+    return INGESTERS[topic](tables, chosen)
 
 
 def layout_of(topic: str) -> Layout:

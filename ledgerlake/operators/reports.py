@@ -294,7 +294,3 @@ def scan_report_partitions(rows: DataFrame, cities: Sequence[str], months: Seque
     return rows.where(_in("city", cities) & _in("month", months)).select(
         "city", "fiscal_year", "month", "row_no", "path"
     )
-
-
-def default_months_backwards() -> list[str]:
-    return list(reversed(BS_MONTHS))

@@ -4,10 +4,11 @@ Jaro similarity above 0.9 implies that the two strings share more than
 ``0.7 * max(len)`` characters (counted with multiplicity).  Treating each
 character occurrence ``(char, k)`` as a token, the classic prefix filter
 then applies: order tokens rarest first; a string of length ``l`` keeps its
-first ``l - floor(0.7 * l)`` tokens; any pair above the threshold shares a
-kept token.  Candidate pairs are an equi-join on kept tokens (plus a length
-filter), so the filter is exact: no pair above the threshold is lost, and
-the Jaro score itself is computed only for candidates.
+first ``l - floor(0.7 * l) + 1`` tokens; any pair above the threshold shares two
+kept tokens.  Candidates come from an equi-join on pairs of kept tokens (plus a
+length filter), which are far more selective than single characters.  The filter
+is exact: no pair above the threshold is lost, and the Jaro score itself is
+computed only for candidates.
 """
 
 from __future__ import annotations
@@ -33,10 +34,24 @@ def _tokens(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:
 
 
 def _prefixes(tokens: DataFrame, freq: DataFrame, group: Sequence[str], text: str) -> DataFrame:
+    """Each string's pairs of kept tokens, with the rank of the later one.
+
+    A string of one character pairs it with nothing.
+    """
     rarest_first = Window.partitionBy(*group, text).orderBy("freq", "ch", "occ")
     ranked = tokens.join(freq, [*group, "ch", "occ"]).withColumn("rk", F.row_number().over(rarest_first))
-    keep = F.col("len") - F.floor(F.col("len") * 7 / 10)
-    return ranked.where(F.col("rk") <= keep).select(*group, text, "ch", "occ", "len")
+    keep = F.col("len") - F.floor(F.col("len") * 7 / 10) + 1
+    token = F.struct("rk", F.concat_ws("\u0001", "ch", "occ").alias("t"))
+    kept = ranked.where(F.col("rk") <= keep).groupBy(*group, text, "len").agg(
+        F.sort_array(F.collect_list(token)).alias("kept"))
+
+    def pair(x: Column, y: Column) -> Column:
+        return F.struct(F.xxhash64(x["t"], y["t"]).alias("pair"), y["rk"].alias("rank"))
+
+    pairs = F.flatten(F.transform("kept", lambda x, i: F.transform(
+        F.slice("kept", i + 2, F.size("kept")), lambda y: pair(x, y))))
+    alone = F.transform("kept", lambda x: pair(x, x))
+    return kept.select(*group, text, "len", F.inline(F.when(F.size("kept") > 1, pairs).otherwise(alone)))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text: str,
@@ -52,13 +67,15 @@ def candidate_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], tex
     freq = everything.groupBy(*group, "ch", "occ").agg(F.count("*").alias("freq"))
     lp = _prefixes(lt, freq, group, text)
     rp = lp if self_join else _prefixes(rt, freq, group, text)
-    l = lp.select(*group, "ch", "occ", F.col(text).alias("text_l"), F.col("len").alias("len_l"))
-    r = rp.select(*group, "ch", "occ", F.col(text).alias("text_r"), F.col("len").alias("len_r"))
-    # Shorter over longer must exceed 0.7 for any pair above the threshold.
-    cond = (F.least("len_l", "len_r") * 10 > F.greatest("len_l", "len_r") * 7)
+    l = lp.select(*group, "pair", F.col(text).alias("text_l"), F.col("len").alias("len_l"), F.col("rank").alias("rank_l"))
+    r = rp.select(*group, "pair", F.col(text).alias("text_r"), F.col("len").alias("len_r"), F.col("rank").alias("rank_r"))
+    # A score above 0.9 needs more than 1.7 * l * r / (l + r) common characters.  Seen from
+    # the first two that a pair shares, the others all come later in both strings.
+    most = F.least(F.col("len_l") - F.col("rank_l"), F.col("len_r") - F.col("rank_r")) + 2
+    cond = 10 * most * (F.col("len_l") + F.col("len_r")) > 17 * F.col("len_l") * F.col("len_r")
     if self_join:
         cond = cond & (F.col("text_l") < F.col("text_r"))
-    return l.join(r, [*group, "ch", "occ"]).where(cond).select(*group, "text_l", "text_r").distinct()
+    return l.join(r, [*group, "pair"]).where(cond).select(*group, "text_l", "text_r").distinct()
 
 
 def _token_sets(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:

@@ -1,105 +1,106 @@
-"""Jobs that write the clean tables.
-
-Clean rows are written as Parquet partitioned by fiscal year (and month for
-the monthly layout) and by city, with dynamic partition overwrite: a job
-replaces exactly the partitions it produces rows for and leaves every other
-partition alone.  Running a job twice over the same input therefore writes
-the same files again and changes nothing.  Rejected workbooks and cells go
-to a ``rejects`` table next to the clean ones.
+"""Jobs that keep the clean tables and the landing table.
+
+Both are append-only.  A run writes its rows into a folder of its own and then,
+as the last step, a small index that makes them count; a run that breaks off
+leaves rows that no reader sees.  Readers take the latest entry of each key.  So
+a report whose new workbook is rejected becomes empty, a run over unchanged
+input writes nothing, and no job ever deletes a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import REPORT_TOPICS
+from ledgerlake.functions.columns import REPORT_TOPICS, path_part
 from ledgerlake.operators import catalog, ingest
 from ledgerlake.operators.layouts import LAYOUTS
-from ledgerlake.session import checkpoint_root, run_folder, stable_key
-from ledgerlake.sources.tables import Tables
-from ledgerlake.streaming.jobs import SubsetTables
+from ledgerlake.session import run_folder
+from ledgerlake.sources.tables import SubsetTables, Tables, as_instant, exists, stored
 
-PARTITIONS = {
-    "budget_expense": ["fiscal_year", "month"],
-    "quadrimester_expense": ["fiscal_year"],
-    "local_activities": ["fiscal_year"],
-}
+REPORT = ["city", "fiscal_year", "month"]
+WORKBOOKS_SCHEMA = ("city string, fiscal_year string, month string, period string, path string, "
+                    "modification_time timestamp, reject_reason string, run string")
+REJECTS_SCHEMA = "path string, row_no int, column int, text string, reason string, run string"
 
-# The landing folder (city and period folder) a clean row came from.
-FOLDER_OF = {
-    "budget_expense": ["city", "month"],
-    "quadrimester_expense": ["city", "fiscal_year"],
-    "local_activities": ["city", "fiscal_year"],
-}
 
+def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    return reduce(Column.__and__, [a[k].eqNullSafe(b[k]) for k in keys])
 
-def _write(df: DataFrame, path: str, partitions: list[str], order: list[str] | None = None) -> None:
-    """Dynamic-overwrite write: only the partitions present in ``df`` are replaced.
 
-    Rows are clustered by partition (one file per partition folder) and
-    sorted within files, so a reader of one city prunes row groups.
-    """
-    df = df.repartition(*partitions)
-    if order:
-        df = df.sortWithinPartitions(*partitions, *order)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+def _next_run(index: DataFrame) -> str:
+    """A name for a run, after all earlier ones by text order and never used before."""
+    last = index.agg(F.max("run")).first()[0]
+    return f"{int(last.split('-')[0]) + 1 if last else 0:08d}-{uuid.uuid4().hex}"
+
 
+def _append(df: DataFrame, path: str, run: str, partitions: list[str] | None = None) -> None:
+    """Write one run's rows.  Spark sizes the tasks, so one large partition gets several files."""
+    out = df.drop("run").hint("rebalance", *[F.col(c) for c in partitions or []])
+    out.write.partitionBy(*partitions or []).parquet(f"{path}/run={run}")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All runs below ``path``; empty before the first one."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
-def _rejects_with_keys(rejects: DataFrame, topic: str) -> DataFrame:
-    parts = F.split("path", "/")
-    return rejects.withColumns({"topic": F.lit(topic), "city": F.element_at(parts, 2),
-                                "period": F.element_at(parts, 4)})
 
+def read_workbook_index(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
+    """The workbook behind each cleaned report, as of its latest run; null ``path`` if it is gone."""
+    every = _read(spark, f"{out_root}/{topic}/workbooks", WORKBOOKS_SCHEMA)
+    rest = [c for c in every.columns if c not in REPORT and c != "run"]
+    last = every.groupBy(*REPORT).agg(F.max(F.struct("run", *rest)).alias("last"))
+    return last.select(*REPORT, "last.*")
 
-def write_clean_table(tables, topic: str, out_root: str, replace_folders: DataFrame | None = None
-                      ) -> ingest.Cleaned:
-    """Clean one layout and write its rows and rejects under ``out_root``.
 
-    Without ``replace_folders`` every produced partition is rewritten whole.
-    With it (``city, period`` of the landing folders cleaned again), only
-    the table partitions those rows fall in are rewritten, keeping the rows
-    of every other folder in them.
+def write_clean_table(tables, topic: str, out_root: str, complete: bool = True) -> None:
+    """Clean the workbooks of one layout that the clean table does not reflect yet.
+
+    A workbook is cleaned if its report has none so far, another one, or one of
+    another modification time.  With ``complete``, ``tables`` hold all workbooks
+    there are, and reports without one become empty.
     """
     spark = tables.municipalities.sparkSession
-    cleaned = ingest.ingest(tables, topic)
-    rows, rejects = cleaned.rows, _rejects_with_keys(cleaned.rejects, topic)
-    table, rejects_table = f"{out_root}/{topic}", f"{out_root}/rejects"
-    if replace_folders is not None and _exists(spark, table):
-        checkpoint_root(spark)
-        city, period = FOLDER_OF[topic]
-        folders = replace_folders.select(F.col("city").alias(city), F.col("period").alias(period)).distinct()
-        rows = rows.checkpoint()
-        touched = rows.select(*PARTITIONS[topic]).distinct()
-        old = read_clean_table(spark, out_root, topic)
-        kept = old.join(touched, [old[c].eqNullSafe(touched[c]) for c in PARTITIONS[topic]], "left_semi") \
-            .join(folders, [city, period], "left_anti")
-        # Materialised before writing: the same table is read and partly overwritten.
-        rows = kept.unionByName(rows.select(*old.columns)).checkpoint()
-        if _exists(spark, rejects_table):
-            old_rejects = spark.read.parquet(rejects_table).where(F.col("topic") == topic)
-            kept_rejects = old_rejects.join(replace_folders.select("city", "period").distinct(),
-                                            ["city", "period"], "left_anti")
-            rejects = kept_rejects.unionByName(rejects.select(*old_rejects.columns)).checkpoint()
-    _write(rows, table, PARTITIONS[topic], ["city", "row_no"])
-    _write(rejects, rejects_table, ["topic"], ["city", "period", "path", "row_no"])
-    return cleaned
+    table = f"{out_root}/{topic}"
+    chosen = stored(ingest.chosen_workbooks(tables, LAYOUTS[topic]), "chosen-workbooks")
+    known = read_workbook_index(spark, out_root, topic)
+    changed = chosen.join(known, _same(chosen, known, [*REPORT, "path", "modification_time"]), "left_anti")
+    index = changed.select(*REPORT, "period", "path", "modification_time", "reject_reason")
+    if complete:
+        gone = known.where("path is not null").join(chosen, _same(known, chosen, REPORT), "left_anti")
+        index = index.unionByName(gone.select(*REPORT, "period", F.lit(None).cast("string").alias("path"),
+                                              F.lit(None).cast("timestamp").alias("modification_time"),
+                                              F.lit("no_workbook").alias("reject_reason")))
+    index = stored(index, "changed-workbooks")
+    if index.isEmpty():
+        return
+    run = _next_run(known)
+    cleaned = ingest.ingest(tables, topic, stored(changed, "workbooks-to-clean"))
+    _append(cleaned.rows, f"{table}/rows", run, [c for c in ("fiscal_year", "month") if c in cleaned.rows.columns])
+    _append(cleaned.rejects, f"{table}/rejects", run)
+    _append(index, f"{table}/workbooks", run)
 
 
 def read_clean_table(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
-    """A written clean table, with partition columns read back as text."""
-    return spark.read.option("basePath", f"{out_root}/{topic}").schema(_clean_schema(spark, topic)) \
-        .parquet(f"{out_root}/{topic}")
+    """The rows of one clean table.  Filters on fiscal year and month skip the files of other periods."""
+    schema = _clean_schema(topic)
+    rows = _read(spark, f"{out_root}/{topic}/rows", f"{schema}, run string")
+    current = read_workbook_index(spark, out_root, topic).select("run", "path")
+    # Reading moves partition columns to the end.
+    return rows.join(current, ["run", "path"], "left_semi").select(*[c.split()[0] for c in schema.split(", ")])
+
 
+def read_rejects(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
+    """The rejected workbooks and cells behind the current state of one clean table."""
+    current = read_workbook_index(spark, out_root, topic).select("run", "path")
+    return _read(spark, f"{out_root}/{topic}/rejects", REJECTS_SCHEMA).join(
+        current, ["run", "path"], "left_semi").drop("run")
 
-def _clean_schema(spark: SparkSession, topic: str):
+
+def _clean_schema(topic: str) -> str:
     layout = LAYOUTS[topic]
     cols = ["city string", "fiscal_year string", "row_no int", "path string"]
     if topic == "budget_expense":
@@ -107,105 +108,140 @@ def _clean_schema(spark: SparkSession, topic: str):
     cols += [f"{c} {layout.amounts.get(c, 'string')}" for c in layout.columns]
     if topic == "local_activities":
         cols.append("category string")
-    cols += ["is_total boolean", "banner string"]
-    return ", ".join(cols)
+    return ", ".join([*cols, "is_total boolean", "banner string"])
+
+
+def clean_table(spark: SparkSession, base: str, topic: str, out_root: str | None = None) -> DataFrame:
+    """Bring one clean table up to date with the landed workbooks, and read it.
+
+    Without ``out_root`` the table is built anew below the checkpoint folder.
+    """
+    out = out_root or run_folder(spark, "clean_tables")
+    write_clean_table(Tables(spark, base), topic, out)
+    return read_clean_table(spark, out, topic)
+
+
+def ingest_budget_expense(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Monthly budget-expense workbooks as one typed table, partitioned by fiscal year and month."""
+    return clean_table(spark, base, "budget_expense", out_root)
+
+
+def ingest_quadrimester_expense(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Four-month expense workbooks as one typed table, partitioned by fiscal year."""
+    return clean_table(spark, base, "quadrimester_expense", out_root)
+
+
+def ingest_local_activities(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Activity workbooks with derived categories as one typed table, partitioned by fiscal year."""
+    return clean_table(spark, base, "local_activities", out_root)
 
 
 def refresh_pending_reports(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Clean only the report folders that have a workbook but no cleaned output, and write them.
+    """Clean only the report folders that have a workbook but no cleaned output yet.
 
-    Returns one row per refreshed partition: topic, city, period, fiscal
-    year, the number of rows written and whether its workbook was rejected.
+    Returns one row per refreshed report: topic, city, period, fiscal year, the
+    number of rows written and whether its workbook was rejected.  A second run
+    over the same input writes nothing and returns the same.
     """
-    out = out_root or run_folder(spark, "clean_tables", stable_key(base))
+    out = out_root or run_folder(spark, "clean_tables")
     full = Tables(spark, base)
-    pending = catalog.pending_partitions(full.sheet_rows, full.report_envelopes, full.landed_files.select("path"))
-    pending = pending.select("city", "topic", "period")
-    # The landed files of the pending folders: one small row per file, kept in memory
-    # because every step below reads it; the sheet rows are then cut by path alone.
-    parts = F.split("path", "/")
-    files = full.landed_files.select("path", "modification_time").withColumns(
-        {"city": F.element_at(parts, 2), "topic": F.element_at(parts, 3), "period": F.element_at(parts, 4)}
-    ).join(pending, ["city", "topic", "period"], "left_semi").select("path", "modification_time").cache()
+    pending = stored(catalog.pending_partitions(full.sheet_rows, full.report_envelopes,
+                                                full.landed_files.select("path")).select("city", "topic", "period"),
+                     "pending-reports")
+    files = full.file_times().withColumns(
+        {"city": path_part("path", 2), "topic": path_part("path", 3), "period": path_part("path", 4)}
+    ).join(pending, ["city", "topic", "period"], "left_semi")
     subset = SubsetTables(full, files)
     results = []
     for topic in REPORT_TOPICS:
-        layout = LAYOUTS[topic]
-        chosen = ingest.chosen_workbooks(subset, layout)
-        write_clean_table(subset, topic, out, replace_folders=pending.where(F.col("topic") == topic))
-        written = read_clean_table(spark, out, topic).join(chosen.select("path"), "path", "left_semi")
-        counts = written.groupBy("path").agg(F.count("*").alias("n_rows"))
-        results.append(
-            chosen.join(counts, "path", "left").select(
-                F.lit(topic).alias("topic"), "city", "period", "fiscal_year",
-                F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                F.col("reject_reason").isNotNull().alias("rejected"),
-            )
-        )
-    return results[0].unionByName(results[1]).unionByName(results[2])
+        write_clean_table(subset, topic, out, complete=False)
+        counts = read_clean_table(spark, out, topic).groupBy("path").agg(F.count("*").alias("n_rows"))
+        index = read_workbook_index(spark, out, topic).join(
+            pending.where(F.col("topic") == topic), ["city", "period"], "left_semi")
+        results.append(index.join(counts, "path", "left").select(
+            F.lit(topic).alias("topic"), "city", "period", "fiscal_year",
+            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+            F.col("reject_reason").isNotNull().alias("rejected")))
+    return reduce(DataFrame.unionByName, results)
 
 
 def write_clean_tables(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Clean all three layouts into ``out_root``; returns rows written per layout."""
-    full = Tables(spark, base)
-    summary = []
-    for topic in REPORT_TOPICS:
-        write_clean_table(full, topic, out_root)
-        summary.append(read_clean_table(spark, out_root, topic).groupBy().count()
-                       .select(F.lit(topic).alias("topic"), F.col("count").alias("n_rows")))
-    return summary[0].unionByName(summary[1]).unionByName(summary[2])
+    """Bring all three clean tables up to date; returns the rows that each one holds."""
+    return reduce(DataFrame.unionByName, [
+        clean_table(spark, base, topic, out_root).agg(F.count("*").alias("n_rows")).select(
+            F.lit(topic).alias("topic"), "n_rows")
+        for topic in REPORT_TOPICS])
 
 
 # ------------------------------------------------------------------ landing table
 
-LANDING_KEYS = ["city", "category", "period"]
+CHANGES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary, run string"
 
 
-def _with_landing_keys(df: DataFrame) -> DataFrame:
-    parts = F.split("path", "/")
-    return df.withColumns({"city": F.element_at(parts, 2), "category": F.element_at(parts, 3),
-                           "period": F.element_at(parts, 4)})
+def read_landing(spark: SparkSession, base: str, changes: str) -> DataFrame:
+    """The landed files with all recorded changes applied: ``path, modification_time, length, content, source``.
 
+    ``changes`` is the folder to which the jobs below append.  The latest change to
+    a path counts, and one without a length is a deletion.  A folder whose files
+    are all deleted has no rows left.
+    """
+    every = _read(spark, changes, CHANGES_SCHEMA)
+    # Versions are told apart without their bytes.
+    last = every.groupBy("path").agg(F.max("run").alias("run"))
+    changed = every.join(last, ["path", "run"], "left_semi").where("length is not null")
+    landed = Tables(spark, base).landed_files.join(last, "path", "left_anti")
+    return landed.select("path", as_instant("modification_time").alias("modification_time"), "length", "content",
+                         F.lit("stored").alias("source")).unionByName(
+        changed.drop("run").withColumn("source", F.lit("incoming")))
 
-def read_landing(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (spark.read.schema("path string, modification_time timestamp_ntz, length bigint, content binary, "
-                              "city string, category string, period string")
-            .option("basePath", table_dir).parquet(table_dir))
 
+def _record(spark: SparkSession, changes: str, files: DataFrame) -> None:
+    """Append changed files, unless there are none."""
+    files = stored(files, "landing-changes")
+    if not files.isEmpty():
+        _append(files, changes, _next_run(_read(spark, changes, CHANGES_SCHEMA)))
 
-def landing_listing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
-    """The landing table, created from the landed listing on first use."""
-    if not _exists(spark, table_dir):
-        _write(_with_landing_keys(Tables(spark, base).landed_files), table_dir, LANDING_KEYS)
-    return read_landing(spark, table_dir)
 
+def _validated(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return catalog.validate_upload_keys(t.upload_requests, t.municipalities)
 
-def upsert_landing(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
-    """Write new and modified uploads into the landing table; untouched partitions keep their files.
 
-    Only partitions holding a new or modified path are rewritten (their
-    surviving files plus the incoming ones).  A rerun finds every upload
-    unchanged and writes nothing.  Returns the per-path statuses.
-    """
-    t = Tables(spark, base)
-    current = landing_listing(spark, base, table_dir)
-    validated = catalog.validate_upload_keys(t.upload_requests, t.municipalities)
-    changes = catalog.detect_file_changes(validated, current.select("path", "modification_time", "length",
-                                                                     "content"))
-    touched = changes.where(F.col("status").isin("new", "modified")).select(
-        F.col("target_path").alias("path"), F.col("submitted_at").alias("modification_time"),
-        F.octet_length("content").cast("long").alias("length"), "content",
-    )
-    # The statuses are materialised first: the table they were computed from is about to change.
-    checkpoint_root(spark)
-    result = changes.select("target_path", "status").checkpoint()
-    checkpoint_root(spark)
-    touched = _with_landing_keys(touched).checkpoint()
-    if touched.isEmpty():
-        return result
-    parts = touched.select(*LANDING_KEYS).distinct()
-    survivors = current.join(parts, LANDING_KEYS, "left_semi").join(touched.select("path"), "path", "left_anti")
-    # Materialised before writing: the table is read and partly overwritten by the same job.
-    rewrite = survivors.unionByName(touched).checkpoint()
-    _write(rewrite, table_dir, LANDING_KEYS, ["path"])
+def _with_bytes(spark: SparkSession, base: str, files: DataFrame) -> DataFrame:
+    """Uploaded files with their bytes, which are read for these ``path, request_id, submitted_at`` alone."""
+    uploads = Tables(spark, base).upload_requests.select("request_id", "content").join(
+        files.select("request_id"), "request_id", "left_semi").dropDuplicates(["request_id"])
+    return files.join(uploads, "request_id").select(
+        "path", as_instant("submitted_at").alias("modification_time"),
+        F.octet_length("content").cast("long").alias("length"), "content")
+
+
+def add_uploaded_files(spark: SparkSession, base: str, changes: str | None = None) -> DataFrame:
+    """Add uploaded files to the landing table where their path is free; returns each request's outcome."""
+    changes = changes or run_folder(spark, "landing")
+    result, added = catalog.add_uploaded_files(_validated(spark, base), read_landing(spark, base, changes))
+    result, added = stored(result, "add-outcomes"), stored(added, "added-files")
+    _record(spark, changes, _with_bytes(spark, base, added))
     return result
+
+
+def remove_datasets(spark: SparkSession, base: str, changes: str | None = None) -> DataFrame:
+    """Delete requested files from the landing table; returns each request's outcome."""
+    changes = changes or run_folder(spark, "landing")
+    result, deleted = catalog.remove_datasets(_validated(spark, base), read_landing(spark, base, changes))
+    result = stored(result, "remove-outcomes")
+    _record(spark, changes, deleted.select("path", F.lit(None).cast("timestamp").alias("modification_time"),
+                                           F.lit(None).cast("long").alias("length"),
+                                           F.lit(None).cast("binary").alias("content")))
+    return result
+
+
+def replace_changed_files(spark: SparkSession, base: str, changes: str | None = None) -> DataFrame:
+    """Write new and modified uploads into the landing table; returns its files with their digests."""
+    changes = changes or run_folder(spark, "landing")
+    found = catalog.detect_file_changes(_validated(spark, base), read_landing(spark, base, changes))
+    touched = found.where(F.col("status").isin("new", "modified")).select(
+        F.col("target_path").alias("path"), "request_id", "submitted_at")
+    _record(spark, changes, _with_bytes(spark, base, stored(touched, "touched-files")))
+    return read_landing(spark, base, changes).select(
+        "path", "modification_time", F.col("length").alias("size"), F.sha2("content", 256).alias("sha256"), "source")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import BS_MONTHS
 from ledgerlake.operators import analytics, catalog, harvest, ingest, labels, reports, requests, throttle
-from ledgerlake.operators.layouts import BUDGET_EXPENSE
+from ledgerlake.plans.jobs import read_clean_table
 from ledgerlake.sources import envelopes
-from ledgerlake.sources.tables import Tables
+from ledgerlake.sources.tables import Tables, stored
 from ledgerlake.session import run_folder
 
 # ------------------------------------------------------------------ helpers
@@ -27,7 +27,10 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def _clean(spark: SparkSession, base: str, topic: str) -> DataFrame:
+def _clean(spark: SparkSession, base: str, topic: str, clean_root: str | None = None) -> DataFrame:
+    """Clean rows of one layout: from the clean tables below ``clean_root``, else from the landed workbooks."""
+    if clean_root is not None:
+        return read_clean_table(spark, clean_root, topic)
     return ingest.ingest(_t(spark, base), topic).rows
 
 
@@ -51,19 +54,8 @@ def content_digests(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_upload_keys(spark: SparkSession, base: str) -> DataFrame:
     """First broken partition-key rule of each upload or delete request."""
-    return _validated(spark, base).select("request_id", "action", "reject_reason", "target_path")
-
-
-def add_uploaded_files(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of each add request; files are added only where the path is free."""
-    result, _ = catalog.add_uploaded_files(_validated(spark, base), _t(spark, base).landed_files)
-    return result
-
-
-def remove_datasets(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of each delete request and whether it empties its partition."""
-    result, _ = catalog.remove_datasets(_validated(spark, base), _t(spark, base).landed_files)
-    return result
+    t = _t(spark, base)
+    return catalog.validate_upload_keys(t.upload_requests.drop("content"), t.municipalities).select("request_id", "action", "reject_reason", "target_path")
 
 
 def detect_file_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -72,13 +64,6 @@ def detect_file_changes(spark: SparkSession, base: str) -> DataFrame:
         "target_path", "request_id", "stored_sha256", "incoming_sha256", "status")
 
 
-def replace_changed_files(spark: SparkSession, base: str) -> DataFrame:
-    """The landing listing after upserting new and modified uploads."""
-    t = _t(spark, base)
-    changes = catalog.detect_file_changes(_validated(spark, base), t.landed_files)
-    return catalog.replace_changed_files(changes, t.landed_files)
-
-
 def pick_source_files(spark: SparkSession, base: str) -> DataFrame:
     """The workbook chosen for each report partition and its candidate count."""
     t = _t(spark, base)
@@ -119,21 +104,6 @@ def identical_reports_across_cities(spark: SparkSession, base: str) -> DataFrame
 # ------------------------------------------------------------------ ingest
 
 
-def ingest_budget_expense(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly budget-expense workbooks as one typed table."""
-    return _clean(spark, base, "budget_expense")
-
-
-def ingest_quadrimester_expense(spark: SparkSession, base: str) -> DataFrame:
-    """Four-month expense workbooks as one typed table."""
-    return _clean(spark, base, "quadrimester_expense")
-
-
-def ingest_local_activities(spark: SparkSession, base: str) -> DataFrame:
-    """Activity workbooks with derived categories as one typed table."""
-    return _clean(spark, base, "local_activities")
-
-
 def load_report_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Cached JSON envelopes, current and legacy, one row per record field."""
     rows, _ = envelopes.load_report_envelopes(_t(spark, base).report_envelopes)
@@ -150,8 +120,10 @@ def write_report_envelopes(spark: SparkSession, base: str, out_dir: str | None =
 def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the activity table as CSV per fiscal year and count what was written."""
     out = out_dir or run_folder(spark, "activities_csv")
-    envelopes.export_csv(_clean(spark, base, "local_activities"), out, partition_by="fiscal_year")
-    back = spark.read.option("header", True).option("multiLine", True).csv(out)
+    rows = _clean(spark, base, "local_activities")
+    envelopes.export_csv(rows, out, partition_by="fiscal_year")
+    back = envelopes.read_csv(spark, out, "city string, " + ", ".join(
+        f"{c} string" for c in rows.columns if c not in ("city", "fiscal_year")) + ", fiscal_year string")
     return back.groupBy("fiscal_year").agg(F.count("*").alias("n_rows"), F.countDistinct("city").alias("n_cities"))
 
 
@@ -160,28 +132,31 @@ def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None
 
 def budget_expense_report(spark: SparkSession, base: str, selector: Sequence[str] = ("total",),
                           cities: Sequence[str] | None = None, months: Sequence[str] | None = None,
-                          lang: str = "en") -> DataFrame:
+                          lang: str = "en",
+                          clean_root: str | None = None) -> DataFrame:
     """Monthly budget and spending across cities, by selector, optionally in English."""
     t = _t(spark, base)
-    return reports.budget_expense_report(_clean(spark, base, "budget_expense"), t.glossary, selector,
+    return reports.budget_expense_report(_clean(spark, base, "budget_expense", clean_root), t.glossary, selector,
                                          cities, months, lang)
 
 
 def quadrimester_expense_report(spark: SparkSession, base: str, selector: Sequence[str] = ("all",),
                                 cities: Sequence[str] | None = None, years: Sequence[str] | None = None,
-                                lang: str = "en") -> DataFrame:
+                                lang: str = "en",
+                                clean_root: str | None = None) -> DataFrame:
     """Four-month expense heads by city and year, by selector, optionally in English."""
     t = _t(spark, base)
-    return reports.quadrimester_expense_report(_clean(spark, base, "quadrimester_expense"), t.glossary,
+    return reports.quadrimester_expense_report(_clean(spark, base, "quadrimester_expense", clean_root), t.glossary,
                                                selector, cities, years, lang)
 
 
 def local_activities_report(spark: SparkSession, base: str, selector: Sequence[str] = ("all",),
                             activities: Sequence[str] | None = None, cities: Sequence[str] | None = None,
-                            years: Sequence[str] | None = None, lang: str = "en") -> DataFrame:
+                            years: Sequence[str] | None = None, lang: str = "en",
+                            clean_root: str | None = None) -> DataFrame:
     """Activities by category, city and year, optionally in English."""
     t = _t(spark, base)
-    return reports.local_activities_report(_clean(spark, base, "local_activities"), t.glossary, selector,
+    return reports.local_activities_report(_clean(spark, base, "local_activities", clean_root), t.glossary, selector,
                                            activities, cities, years, lang)
 
 
@@ -251,14 +226,16 @@ def order_as_requested(spark: SparkSession, base: str, cities: Sequence[str] | N
 
 
 def scan_report_partitions(spark: SparkSession, base: str, cities: Sequence[str] | None = None,
-                           months: Sequence[str] | None = None) -> DataFrame:
+                           months: Sequence[str] | None = None,
+                           clean_root: str | None = None) -> DataFrame:
     """Clean monthly rows of the requested cities and months."""
-    be = _clean(spark, base, "budget_expense")
+    be = _clean(spark, base, "budget_expense", clean_root)
+    months = list(BS_MONTHS) if months is None else months
     if cities is None:
         top = be.groupBy("city").count().orderBy(F.col("count").desc(), F.col("city")).limit(5)
         return reports.scan_report_partitions(be.join(top.select("city"), "city", "left_semi"), None,
-                                              months or list(BS_MONTHS))
-    return reports.scan_report_partitions(be, cities, months or list(BS_MONTHS))
+                                              months)
+    return reports.scan_report_partitions(be, cities, months)
 
 
 def report_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -416,7 +393,8 @@ def fiscal_year_from_titles(spark: SparkSession, base: str) -> DataFrame:
 
 def _routed(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    links = harvest.extract_resource_links(t.portal_pages)
+    # Stored: the links are read several times below, and each page is decoded once.
+    links = stored(harvest.extract_resource_links(t.portal_pages), "resource-links")
     classified = harvest.classify_resource_titles(links, t.title_templates)
     return harvest.route_resources(links, classified, t.title_templates, t.municipalities)
 
@@ -476,10 +454,6 @@ def approx_distinct_clients_per_day(spark: SparkSession, base: str) -> DataFrame
     return requests.approx_distinct_clients_per_day(_t(spark, base).api_requests)
 
 
-def raw_layout_columns() -> tuple[str, ...]:
-    return BUDGET_EXPENSE.columns
-
-
 def read_workbooks(spark: SparkSession, base: str) -> DataFrame:
     """First-sheet rows of every landed ``.xlsx`` file; undecodable files are reported."""
     from ledgerlake.session import ship_package

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import run_folder
+
 TABLE_NAMES = (
     "municipalities",
     "sheet_rows",
@@ -29,6 +31,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat the work nor depend on one executor's disk,
+    and Spark knows the table's true size when it plans joins.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def as_instant(c: Column | str) -> Column:
     """Read a zone-less timestamp as a UTC instant.
 
@@ -57,3 +76,19 @@ class Tables:
         return read_table(self.spark, self.base, "landed_files").select(
             "path", as_instant("modification_time").alias("modification_time")
         )
+
+
+class SubsetTables:
+    """The tables an ingest job reads, restricted to some landed files.
+
+    The sheet rows of these files are cut out of the big table once and stored;
+    ``files`` has ``path`` and ``modification_time``, an instant.
+    """
+
+    def __init__(self, full: Tables, files: DataFrame):
+        self.municipalities = full.municipalities
+        self._files = stored(files.select("path", "modification_time"), "files")
+        self.sheet_rows = stored(full.sheet_rows.join(self._files.select("path"), "path", "left_semi"), "sheet-rows")
+
+    def file_times(self) -> DataFrame:
+        return self._files

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.columns import REPORT_TOPICS, path_part
-from ledgerlake.operators import catalog, ingest
+from ledgerlake.operators import catalog
 from ledgerlake.operators.throttle import MICROS, Bucket, reset_gap_micros
-from ledgerlake.sources.tables import Tables, as_instant
-from ledgerlake.streaming.logs import batch_writer, latest_by_key, read_log, run_available, table_stream
+from ledgerlake.plans.jobs import read_clean_table, write_clean_table
+from ledgerlake.sources.tables import SubsetTables, Tables, as_instant
+from ledgerlake.streaming.logs import batch_writer, latest_by_key, read_log, run_available, table_stream, write_batch
 
 # ------------------------------------------------------------------ catalog
 
@@ -40,81 +42,44 @@ def catalog_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
-class SubsetTables:
-    """The tables an ingest job reads, restricted to a set of landed files."""
-
-    def __init__(self, full: Tables, files: DataFrame):
-        self._full = full
-        self._files = files
-
-    @property
-    def sheet_rows(self) -> DataFrame:
-        return self._full.sheet_rows.join(self._files.select("path"), "path", "left_semi")
-
-    @property
-    def municipalities(self) -> DataFrame:
-        return self._full.municipalities
-
-    def file_times(self) -> DataFrame:
-        return self._files.select("path", as_instant("modification_time").alias("modification_time"))
-
-
-FILES_SCHEMA = "path string, modification_time timestamp_ntz, city string, topic string, period string"
+FILES_SCHEMA = "path string, modification_time timestamp, city string, topic string, period string"
 FOLDER_KEYS = ["city", "topic", "period"]
 STACK_COLUMNS = ("topic", "city", "fiscal_year", "month", "row_no", "path", "serial", "is_total")
 
 
-def _folders(files: DataFrame) -> DataFrame:
-    return files.select(
-        "path", "modification_time", path_part("path", 2).alias("city"), path_part("path", 3).alias("topic"),
-        path_part("path", 4).alias("period"),
-    )
-
-
 def ingest_reports_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Clean each newly landed workbook once, re-choosing only the folders it lands in.
+    """Clean newly landed workbooks into the clean tables below ``root/clean``, as files arrive.
 
-    Each micro-batch appends its files to a ``seen`` log, re-runs the three
-    ingest jobs for the report folders the batch touched (over every file seen
-    in them, so a later winner replaces an earlier one), and logs the rows,
-    the rejects and the touched folders.  The final table keeps, per folder,
-    the rows of the latest batch that touched it.
+    Each micro-batch adds its files to a ``seen`` log and brings the reports of the
+    folders it touches up to date, judging all files seen in them at their latest
+    modification time.  A replayed batch finds its workbooks cleaned and writes
+    nothing.  Returns the columns that the three layouts share.
     """
     full = Tables(spark, base)
     arriving = table_stream(spark, base, "landed_files").select("path", "modification_time").where(
         F.col("path").endswith(".xlsx") & path_part("path", 3).isin(*REPORT_TOPICS)
     )
 
-    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        new = _folders(batch).persist()
-        earlier = read_log(spark, root, "seen", FILES_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
-        touched = new.select(*FOLDER_KEYS).distinct()
-        files = earlier.unionByName(new).join(touched, FOLDER_KEYS, "left_semi").dropDuplicates(["path"])
-        subset = SubsetTables(full, files.persist())
-        out = {"seen": new, "touched": touched}
-        rejects = []
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("path", as_instant("modification_time").alias("modification_time"),
+                             *[path_part("path", i + 2).alias(k) for i, k in enumerate(FOLDER_KEYS)])
+        write_batch(root, "seen", files, batch_id)
+        seen = read_log(spark, root, "seen", FILES_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = seen.where(F.col("batch_id") == batch_id).select(*FOLDER_KEYS).distinct()
+        latest = seen.join(touched, FOLDER_KEYS, "left_semi").groupBy("path").agg(
+            F.max("modification_time").alias("modification_time"))
+        subset = SubsetTables(full, latest)
         for topic in REPORT_TOPICS:
-            cleaned = ingest.ingest(subset, topic)
-            rows = cleaned.rows
-            if "month" not in rows.columns:
-                rows = rows.withColumn("month", F.lit(None).cast("string"))
-            out[f"rows_{topic}"] = rows.withColumn("topic", F.lit(topic)).withColumn(
-                "period", path_part("path", 4)).select(*STACK_COLUMNS, "period")
-            rejects.append(cleaned.rejects)
-        out["rejects"] = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
-        return out
+            write_clean_table(subset, topic, f"{root}/clean", complete=False)
 
-    run_available(arriving.writeStream.foreachBatch(batch_writer(root, build)), f"{root}/_checkpoint")
-    touched = read_log(spark, root, "touched", "city string, topic string, period string")
-    latest = touched.groupBy(*FOLDER_KEYS).agg(F.max("batch_id").alias("batch_id"))
-    stacked = None
+    run_available(arriving.writeStream.foreachBatch(clean), f"{root}/_checkpoint")
+    stacked = []
     for topic in REPORT_TOPICS:
-        rows = read_log(spark, root, f"rows_{topic}",
-                        "topic string, city string, fiscal_year string, month string, row_no int, path string, "
-                        "serial string, is_total boolean, period string")
-        part = rows.join(latest, [*FOLDER_KEYS, "batch_id"], "left_semi").select(*STACK_COLUMNS)
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked
+        rows = read_clean_table(spark, f"{root}/clean", topic).withColumn("topic", F.lit(topic))
+        if "month" not in rows.columns:
+            rows = rows.withColumn("month", F.lit(None).cast("string"))
+        stacked.append(rows.select(*STACK_COLUMNS))
+    return reduce(DataFrame.unionByName, stacked)
 
 
 # ------------------------------------------------------------------ throttle
@@ -215,19 +180,19 @@ def request_rate_per_minute(spark: SparkSession, base: str, root: str, lateness:
         .withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    per_minute = events.groupBy(F.window("ts", "1 minute").alias("w"), "route").agg(
-        F.count("*").alias("n_requests"), F.size(F.collect_set("client_ip")).cast("long").alias("n_clients")
-    ).select("route", F.col("w.start").alias("window_start"), "n_requests", "n_clients")
+    # One row per client, so no state holds a set of clients.
+    per_client = events.groupBy(F.window("ts", "1 minute").alias("w"), "route", "client_ip").agg(
+        F.count("*").alias("n")).select("route", F.col("w.start").alias("window_start"), "client_ip", "n")
     sink = batch_writer(root, lambda b, _: {"minutes": b})
-    run_available(per_minute.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
-    log = read_log(spark, root, "minutes", "route string, window_start timestamp, n_requests bigint, n_clients bigint")
-    return latest_by_key(log, ["route", "window_start"]).drop("batch_id")
+    run_available(per_client.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    log = read_log(spark, root, "minutes", "route string, window_start timestamp, client_ip string, n bigint")
+    return latest_by_key(log, ["route", "window_start", "client_ip"]).groupBy("route", "window_start").agg(
+        F.sum("n").alias("n_requests"), F.count("*").alias("n_clients"))
 
 
 # ------------------------------------------------------------------ dataset requests
 
-REQUESTS_SCHEMA = ("request_id bigint, action string, target_path string, submitted_at timestamp_ntz, "
-                   "length bigint, content binary")
+REQUESTS_SCHEMA = "request_id bigint, action string, target_path string, submitted_at timestamp_ntz, length bigint"
 
 
 def resolve_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
@@ -283,7 +248,7 @@ def apply_dataset_requests_stream(spark: SparkSession, base: str, root: str) ->
     def build(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         checked = catalog.validate_upload_keys(batch, full.municipalities).where(F.col("reject_reason").isNull())
         return {"requests": checked.select("request_id", "action", "target_path", "submitted_at",
-                                           F.octet_length("content").cast("long").alias("length"), "content")}
+                                           F.col("size").alias("length"))}
 
     run_available(arriving.writeStream.foreachBatch(batch_writer(root, build)), f"{root}/_checkpoint")
     log = read_log(spark, root, "requests", REQUESTS_SCHEMA).drop("batch_id")

@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import exists
+
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landed table read as a file stream (new files in its folder arrive as micro-batches)."""
@@ -26,22 +28,25 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     return reader.parquet(f"{base.rstrip('/')}/{name}[.]parquet")
 
 
+def write_batch(root: str, name: str, df: DataFrame, batch_id: int) -> None:
+    """Write one output of one micro-batch; a replay replaces it."""
+    df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+
+
 def batch_writer(root: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
     """``foreachBatch`` function writing each named output of ``build`` under ``root/{name}``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         for name, df in build(batch, batch_id).items():
-            df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-                f"{root}/{name}/batch_id={batch_id}"
-            )
+            write_batch(root, name, df, batch_id)
     return write
 
 
 def read_log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """All batches of one output of a log (empty when nothing was written yet)."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id long").parquet(f"{root}/{name}")
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch_id long")
+    """All batches of one output of a log; empty only if none was written yet."""
+    full = f"{schema}, batch_id long"
+    if not exists(spark, f"{root}/{name}"):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(f"{root}/{name}")
 
 
 def latest_by_key(log: DataFrame, keys: Sequence[str], order: Sequence[str] = ("batch_id",)) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streams give the batch answer, and a rerun from the checkpoint changes nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag
-from ledgerlake.operators import catalog
-from ledgerlake.plans import queries, streams
+from ledgerlake.operators import catalog, ingest
+from ledgerlake.plans import jobs, queries, streams
 from ledgerlake.sources.tables import Tables
 
 
@@ -18,7 +19,7 @@ def test_ingest_stream_equals_batch(spark, sf001):
     cols = ["topic", "city", "fiscal_year", "month", "row_no", "path", "serial", "is_total"]
     parts = []
     for topic in ("budget_expense", "quadrimester_expense", "local_activities"):
-        df = queries.__dict__[f"ingest_{topic}"](spark, sf001).withColumn("topic", F.lit(topic))
+        df = jobs.clean_table(spark, sf001, topic).withColumn("topic", F.lit(topic))
         if "month" not in df.columns:
             df = df.withColumn("month", F.lit(None).cast("string"))
         parts.append(df.select(*cols))
@@ -27,6 +28,41 @@ def test_ingest_stream_equals_batch(spark, sf001):
     assert bag(got) == bag(want)
 
 
+def in_files(spark, base, name, parts, target):
+    """Copy a table into a folder of several files, whose times give the order in which a stream reads them."""
+    import os
+
+    for table in os.listdir(base):
+        if table != f"{name}.parquet" and not os.path.exists(f"{target}/{table}"):
+            os.symlink(f"{base}/{table}", f"{target}/{table}")
+    spark.read.parquet(f"{base}/{name}.parquet").repartition(parts).write.parquet(f"{target}/{name}.parquet")
+
+
+def test_ingest_stream_over_late_files_and_a_restart(spark, sf001, tmp_path, monkeypatch):
+    from ledgerlake.streaming import jobs as stream_jobs
+
+    base, root = tmp_path / "base", str(tmp_path / "run")
+    base.mkdir()
+    in_files(spark, sf001, "landed_files", 3, base)
+    whole = stream_jobs.table_stream
+    monkeypatch.setattr(stream_jobs, "table_stream", lambda *a: whole(*a, max_files=1))
+    clean, calls = stream_jobs.write_clean_table, []
+
+    def breaks_once(*args, **options):
+        calls.append(1)
+        if len(calls) == 5:
+            raise RuntimeError("stopped in the middle of the second batch")
+        clean(*args, **options)
+
+    monkeypatch.setattr(stream_jobs, "write_clean_table", breaks_once)
+    with pytest.raises(Exception, match="second batch"):
+        stream_jobs.ingest_reports_stream(spark, str(base), root)
+    got = stream_jobs.ingest_reports_stream(spark, str(base), root)
+    for topic in ("budget_expense", "quadrimester_expense", "local_activities"):
+        want = ingest.ingest(Tables(spark, sf001), topic).rows.select("path", "row_no").collect()
+        assert bag(got.where(F.col("topic") == topic).select("path", "row_no").collect()) == bag(want)
+
+
 def sequential_listing(spark, base):
     """Apply valid requests one at a time in submission order (the rule, spelled out)."""
     t = Tables(spark, base)
@@ -36,7 +72,7 @@ def sequential_listing(spark, base):
         F.col("reject_reason").isNull()).collect()
     for r in sorted(valid, key=lambda r: (r.submitted_at, r.request_id)):
         if r.action == "add" and r.target_path not in listing:
-            listing[r.target_path] = ("uploaded", len(r.content), r.submitted_at)
+            listing[r.target_path] = ("uploaded", r.size, r.submitted_at)
         elif r.action == "remove":
             listing.pop(r.target_path, None)
     return [(p, s, n, m) for p, (s, n, m) in listing.items()]
