@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import ascii_digits, fiscal_month, is_plain_integer
+from ledgerlake.functions.columns import BS_MONTHS, ascii_digits, fiscal_month, is_plain_integer
 from ledgerlake.operators.layouts import QUADRIMESTER_EXPENSE
 
 SUM_TYPE = "decimal(30,2)"
@@ -272,3 +272,40 @@ def monthly_vs_quadrimester(be: DataFrame, qe: DataFrame) -> DataFrame:
         "monthly_spent", "quadrimester_spent",
         (F.col("monthly_spent") - F.col("quadrimester_spent")).cast(SUM_TYPE).alias("difference"),
     )
+
+
+def expense_peer_comparison(qe: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Each city's share of yearly spending per expense head, beside the median of cities of its kind.
+
+    Repeated codes of a city add up.  A city without a head is no peer for it.  The
+    median is exact; its groups hold one row per city at most.
+    """
+    detail = qe.where(~F.col("is_total") & F.col("code").isNotNull() & F.col("spent_total").isNotNull())
+    spent = detail.join(municipalities.select("city", "kind"), "city").groupBy(
+        "city", "fiscal_year", "code", "kind").agg(F.sum("spent_total").cast("decimal(30,2)").alias("spent"))
+    whole = spent.groupBy("city", "fiscal_year").agg(F.sum("spent").alias("whole"))
+    share = F.when(F.col("whole") != 0, F.col("spent").cast("double") / F.col("whole").cast("double"))
+    shares = spent.join(whole, ["city", "fiscal_year"]).withColumn("share", share)
+    peers = shares.groupBy("kind", "fiscal_year", "code").agg(
+        F.count("share").alias("n_peers"), F.median("share").alias("peer_median"))
+    return shares.join(peers, ["kind", "fiscal_year", "code"]).select(
+        "city", "fiscal_year", "code", "kind", "spent", "share", "n_peers", "peer_median")
+
+
+def missing_reports(workbooks: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Reports that cities owe for the fiscal years in which they published anything.
+
+    ``workbooks`` and ``cleaned`` hold ``topic, city, fiscal_year, month``: the
+    reports with a landed workbook, and those with clean rows.  A year's reports are
+    twelve monthly ones and one of each yearly layout.
+    """
+    months = [("budget_expense", m) for m in BS_MONTHS]
+    yearly = [("quadrimester_expense", None), ("local_activities", None)]
+    due = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(m).cast("string").alias("month")) for t, m in months + yearly])
+    years = workbooks.where("fiscal_year is not null").select("city", "fiscal_year").distinct()
+    owed = years.select("city", "fiscal_year", F.inline(due)).withColumn("_month", F.coalesce("month", F.lit("")))
+    keys = ["topic", "city", "fiscal_year", "_month"]
+    keyed = lambda df: df.withColumn("_month", F.coalesce("month", F.lit(""))).select(*keys).distinct()
+    return owed.join(keyed(cleaned), keys, "left_anti").join(
+        keyed(workbooks).withColumn("_landed", F.lit(True)), keys, "left").select(
+        "topic", "city", "fiscal_year", "month", F.coalesce("_landed", F.lit(False)).alias("has_workbook"))

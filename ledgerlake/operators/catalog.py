@@ -311,7 +311,8 @@ def pick_source_files(sheet_rows: DataFrame, listing_times: DataFrame) -> DataFr
     row4 = rows.where(F.col("row_no") == 4).groupBy("path").agg(
         F.max(F.try_element_at("cells", F.lit(1))).alias("banner"))
     banners = rows.select("path").distinct().join(row4, "path", "left")
-    parts = report_partitions(banners.select("path", "banner")).join(banners, "path")
+    parts = banners.select("path", "banner", path_part("path", 2).alias("city"), path_part("path", 3).alias("topic"),
+                           path_part("path", 4).alias("period"))
     fiscal_year = F.when(F.col("topic") == "budget_expense", devanagari_fiscal_year("banner")) \
         .otherwise(F.col("period"))
     cands = parts.withColumn("fiscal_year", fiscal_year).join(listing_times, "path", "left")
@@ -329,27 +330,13 @@ def pick_source_files(sheet_rows: DataFrame, listing_times: DataFrame) -> DataFr
 def identical_reports_across_cities(sheet_rows: DataFrame) -> DataFrame:
     """Pairs of workbooks under different cities whose row sets are equal.
 
-    Each workbook gets a fingerprint (row count and two independent sums of
-    64-bit row hashes) in one aggregate; only workbooks sharing a fingerprint
-    become candidates, and each candidate pair is then confirmed row by row,
-    so the result is exact.
+    Each workbook gets a fingerprint of 256 bits, the sum of its rows' SHA-256
+    digests in four parts, from one aggregate.  Rows are never compared pair by pair.
     """
-    rows = sheet_rows
-    h1 = F.xxhash64("row_no", "cells").cast("decimal(38,0)")
-    h2 = F.xxhash64("cells", "row_no").cast("decimal(38,0)")
-    prints = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
-    a = prints.select(F.col("path").alias("path_a"), "n_rows", "s1", "s2")
-    b = prints.select(F.col("path").alias("path_b"), "n_rows", "s1", "s2")
-    pairs = a.join(b, ["n_rows", "s1", "s2"]).where(
-        (F.col("path_a") < F.col("path_b")) & (path_part("path_a", 2) != path_part("path_b", 2))
-    ).select("path_a", "path_b", "n_rows")
-    ra = rows.select(F.col("path").alias("path_a"), "row_no", F.col("cells").alias("cells_a"))
-    rb = rows.select(F.col("path").alias("path_b"), "row_no", F.col("cells").alias("cells_b"))
-    confirmed = (
-        pairs.join(ra, "path_a").join(rb, ["path_b", "row_no"])
-        .where(F.col("cells_a").eqNullSafe(F.col("cells_b")))
-        .groupBy("path_a", "path_b", "n_rows").agg(F.count("*").alias("_same"))
-        .where(F.col("_same") == F.col("n_rows"))
-    )
-    return confirmed.select("path_a", "path_b", path_part("path_a", 2).alias("city_a"),
-                            path_part("path_b", 2).alias("city_b"), "n_rows")
+    digest = F.sha2(F.to_json(F.struct("row_no", "cells"), {"ignoreNullFields": "false"}), 256)
+    parts = [F.sum(F.conv(F.substring("digest", 16 * i + 1, 16), 16, 10).cast("decimal(38,0)")).alias(f"s{i}")
+             for i in range(4)]
+    prints = sheet_rows.select("path", digest.alias("digest")).groupBy("path").agg(F.count("*").alias("n_rows"), *parts)
+    a, b = (prints.withColumnRenamed("path", f"path_{x}").withColumn(f"city_{x}", path_part(f"path_{x}", 2)) for x in "ab")
+    return a.join(b, ["n_rows", "s0", "s1", "s2", "s3"]).where("path_a < path_b and city_a != city_b").select(
+        "path_a", "path_b", "city_a", "city_b", "n_rows")

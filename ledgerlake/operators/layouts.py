@@ -64,10 +64,10 @@ BUDGET_EXPENSE = Layout(
     ),
     # English display names of the same columns.
     english=(
-        "Serial No.", "Budget Subheading Code", "Budget Subheading Name",
-        "Current Budget", "Capital Budget", "Total Budget",
-        "Current Expenditure", "Capital Expenditure", "Total Expenditure", "Expenditure (%)",
-        "Current Balances", "Capital Balances", "Total Balances",
+        "Row", "Subheading code", "Subheading",
+        "Budget, current", "Budget, capital", "Budget",
+        "Spent, current", "Spent, capital", "Spent", "Spent of budget (%)",
+        "Unspent, current", "Unspent, capital", "Unspent",
     ),
     amounts={
         "budget_current": MONEY, "budget_capital": MONEY, "budget_total": MONEY,
@@ -98,11 +98,11 @@ QUADRIMESTER_EXPENSE = Layout(
         "बजेट जम्मा", "खर्च जम्मा", "जम्मा खर्च(%)", "मौज्दात जम्मा",
     ),
     english=(
-        "Serial No.", "Expense Code", "Title",
-        "First Quarter Budget", "First Quarter Expenditure",
-        "Second Quarter Budget", "Second Quarter Expenditure",
-        "Third Quarter Budget", "Third Quarter Expenditure",
-        "Total Budget", "Total Expenditure", "Total Expenditure (%)", "Remaining Total",
+        "Row", "Expense head code", "Expense head",
+        "Budget, months 1-4", "Spent, months 1-4",
+        "Budget, months 5-8", "Spent, months 5-8",
+        "Budget, months 9-12", "Spent, months 9-12",
+        "Budget, whole year", "Spent, whole year", "Spent of budget (%)", "Unspent",
     ),
     amounts={
         "first_budget": MONEY, "first_spent": MONEY, "second_budget": MONEY,
@@ -123,10 +123,7 @@ LOCAL_ACTIVITIES = Layout(
     columns=("serial", "activity", "allocation", "spent", "spent_pct", "balance"),
     # Sheet header cells of the activity report; the second has a leading space.
     nepali=("क्र.सं.", " मुख्य कार्यक्रम/मुख्य क्रियाकलाप", "विनियोजन", "खर्च", "खर्च (%)", "मौज्दात"),
-    english=(
-        "Serial No.", "Main Program/Main Activity", "Allocation", "Expenditure",
-        "Expenditure (%)", "Remaining Balance",
-    ),
+    english=("Row", "Activity", "Allocated", "Spent", "Spent of allocation (%)", "Unspent"),
     amounts={"allocation": MONEY, "spent": MONEY, "spent_pct": PERCENT, "balance": MONEY},
     total_marker="कुल जम्मा",
     label_column="activity",

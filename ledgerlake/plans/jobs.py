@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import REPORT_TOPICS, path_part
 from ledgerlake.operators import catalog, ingest
+from ledgerlake.operators.deliveries import Deliveries
 from ledgerlake.operators.layouts import LAYOUTS
-from ledgerlake.session import run_folder
+from ledgerlake.session import run_folder, ship_package
 from ledgerlake.sources.tables import SubsetTables, Tables, as_instant, exists, stored
 
 REPORT = ["city", "fiscal_year", "month"]
@@ -136,6 +137,34 @@ def ingest_local_activities(spark: SparkSession, base: str, out_root: str | None
     return clean_table(spark, base, "local_activities", out_root)
 
 
+def ingest_delivered_workbooks(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Clean delivered ``.xlsx`` files, and clean a report again when its workbook's bytes change.
+
+    Deliveries that can't be decoded are recorded once in the table ``quarantine``.
+    Returns the rows of all three clean tables with their label, budget and spending.
+    """
+    ship_package(spark)
+    out = out_root or run_folder(spark, "delivered")
+    t = Tables(spark, base)
+    found = Deliveries(t.delivered_files, t.municipalities)
+    known = _read(spark, f"{out}/quarantine", "delivery_id long, path string, reason string, run string")
+    fresh = stored(found.quarantine.join(known, "delivery_id", "left_anti"), "quarantined")
+    if not fresh.isEmpty():
+        _append(fresh, f"{out}/quarantine", _next_run(known))
+    stacked = []
+    for topic in REPORT_TOPICS:
+        write_clean_table(found, topic, out)
+        rows, layout = read_clean_table(spark, out, topic), LAYOUTS[topic]
+        month = F.col("month") if "month" in rows.columns else F.lit(None).cast("string")
+        total = "" if topic == "local_activities" else "_total"
+        stacked.append(rows.select(
+            F.lit(topic).alias("topic"), "city", "fiscal_year", month.alias("month"), "row_no", "path", "serial",
+            F.col(layout.label_column).alias("label"),
+            F.col("budget_total" if total else "allocation").alias("budget"), F.col(f"spent{total}").alias("spent"),
+            "is_total"))
+    return reduce(DataFrame.unionByName, stacked)
+
+
 def refresh_pending_reports(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Clean only the report folders that have a workbook but no cleaned output yet.
 

@@ -9,11 +9,12 @@ parameter can be overridden by keyword.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import BS_MONTHS
+from ledgerlake.functions.columns import BS_MONTHS, REPORT_TOPICS
 from ledgerlake.operators import analytics, catalog, harvest, ingest, labels, reports, requests, throttle
 from ledgerlake.plans.jobs import read_clean_table
 from ledgerlake.sources import envelopes
@@ -322,6 +323,23 @@ def top_activities_by_allocation(spark: SparkSession, base: str, k: int = 5) ->
     return analytics.top_activities_by_allocation(_clean(spark, base, "local_activities"), k)
 
 
+def expense_peer_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """How each city divides its yearly spending among expense heads, beside cities of its kind."""
+    return analytics.expense_peer_comparison(_clean(spark, base, "quadrimester_expense"), _t(spark, base).municipalities)
+
+
+def missing_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Reports that cities still owe for the fiscal years in which they published anything."""
+    cleaned = []
+    for topic in REPORT_TOPICS:
+        rows = _clean(spark, base, topic)
+        month = F.col("month") if "month" in rows.columns else F.lit(None).cast("string")
+        cleaned.append(rows.select(F.lit(topic).alias("topic"), "city", "fiscal_year", month.alias("month")).distinct())
+    month = F.when(F.col("topic") == "budget_expense", F.col("period"))
+    landed = pick_source_files(spark, base).withColumn("month", month)
+    return analytics.missing_reports(landed, reduce(DataFrame.unionByName, cleaned))
+
+
 # ------------------------------------------------------------------ labels
 
 
@@ -335,6 +353,11 @@ def translate_labels(spark: SparkSession, base: str) -> DataFrame:
     return labels.translate_labels(_label_rows(spark, base), _t(spark, base).glossary)
 
 
+def glossary_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Glossary entries proposed for untranslated labels from their closest translated variant."""
+    return labels.glossary_suggestions(translate_labels(spark, base), _t(spark, base).glossary)
+
+
 def untranslated_labels(spark: SparkSession, base: str) -> DataFrame:
     """Labels missing from the glossary, ranked by how many rows carry them."""
     return labels.untranslated_labels(_label_rows(spark, base), _t(spark, base).glossary)

@@ -17,6 +17,7 @@ TABLE_NAMES = (
     "municipalities",
     "sheet_rows",
     "landed_files",
+    "delivered_files",
     "report_envelopes",
     "upload_requests",
     "portal_pages",

@@ -37,8 +37,8 @@ def test_dates_and_years(spark):
     assert one(spark, C.portal_date, "Last Modified: Oct 30 2024") == dt.date(2024, 10, 30)
     assert one(spark, C.portal_date, "Last Modified: Feb 30 2024") is None
     assert one(spark, C.portal_date, "no date") is None
-    assert one(spark, C.danda_fiscal_year, "गत आ.व. ०८०।०८१ को") == "2080-81"
-    assert one(spark, C.brackets_fiscal_year, "स्वास्थ्य कर्मचारी विवरण (२०८०-०८१).xlsx") == "2080-81"
+    assert one(spark, C.danda_fiscal_year, "बाली सूची ०८०।०८१ वडा") == "2080-81"
+    assert one(spark, C.brackets_fiscal_year, "पुस्तकालय सूची (२०८०-०८१).xlsx") == "2080-81"
     assert one(spark, C.devanagari_fiscal_year, " आ.व. : २०७८/७९  अवधी :  २०७८/०६/०१-२०७८/०६/३२ ") == "2078-79"
     start, end = C.banner_period(F.col("v"))
     row = spark.createDataFrame([(" आ.व. : २०७८/७९  अवधी :  २०७८/०६/०१ - २०७८/०६/३२ ",)], "v string") \

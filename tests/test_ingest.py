@@ -117,7 +117,7 @@ def test_report_helpers(spark):
 
     df = spark.createDataFrame([("1", "a", True), ("2", "b", False)], "serial string, title string, is_total boolean")
     en = reports.localize_headers(df, QUADRIMESTER_EXPENSE, "en")
-    assert en.columns == ["Serial No.", "Title", "is_total"]
+    assert en.columns == ["Row", "Expense head", "is_total"]
     ne = reports.localize_headers(df, QUADRIMESTER_EXPENSE, "ne")
     assert ne.columns[:2] == ["क्र.सं.", "शीर्षक"]
     assert reports.select_all(df, include_total=False).count() == 1
