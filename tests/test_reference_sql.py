@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck_views
-from ledgerlake.plans import queries, streams
+from ledgerlake.plans import jobs, queries, streams
 from ledgerlake.plans.reference_sql import ORACLES
 
 
@@ -11,7 +11,7 @@ from ledgerlake.plans.reference_sql import ORACLES
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
-    fn = queries.__dict__.get(name) or streams.__dict__[name]
+    fn = next(m.__dict__[name] for m in (queries, streams, jobs) if name in m.__dict__)
     got = fn(spark, base)
     con = duck_views(base)
     want = con.execute(ORACLES[name]).fetchall()
