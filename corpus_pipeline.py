@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from ledgerlake.llm.tables import stored
 from ledgerlake.session import ship_package
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

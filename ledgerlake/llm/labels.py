@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,8 +17,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pd.DataFrame:
-    """``text, label`` of at most ``per_class`` labelled documents of either class, on the driver.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``doc_id, text, label`` of at most ``per_class`` labelled documents of either class.
 
     The documents are those whose hashed ids come first, so the sample does not
     depend on partitioning.  Held-out rows, rows without a label and documents
@@ -28,5 +31,18 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int
         known.where(F.col("label") == value).orderBy(*order).limit(per_class) for value in (0, 1)])
     # At most twice `per_class` rows of two numbers.
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
-    rows = found.where("text is not null").select("doc_id", "text", "label").toPandas()
-    return rows.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)[["text", "label"]]
+    return found.where("text is not null").select("doc_id", "text", "label")
+
+
+def fitted(rows: DataFrame, train: Callable[[pd.DataFrame], Any]) -> Any:
+    """``train`` applied to all of a bounded sample in one task, which spares the driver its memory."""
+
+    def ordered(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        whole = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *parts])
+        return whole.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"model": [pickle.dumps(train(ordered(list(batches))))]})
+
+    found = rows.repartition(1).mapInPandas(fit, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else train(ordered([]))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.labels import held_out, training_rows
+from ledgerlake.llm.labels import fitted, held_out, training_rows
 from ledgerlake.llm.text import CLASSES, Block, blocks, seeds, shingles
 
 BITS = 18
@@ -100,7 +100,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, pe
     columns are ignored.
     """
     spark = docs.sparkSession
-    held = spark.sparkContext.broadcast(QualityModel.train(training_rows(docs, labels, "quality", per_class)))
+    held = spark.sparkContext.broadcast(
+        fitted(training_rows(docs, labels, "quality", per_class), QualityModel.train))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

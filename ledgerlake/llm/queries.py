@@ -16,9 +16,8 @@ from ledgerlake.llm import (
     simhash,
     toxicity,
 )
-from ledgerlake.llm.tables import stored
 from ledgerlake.session import ship_package
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, stored
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:

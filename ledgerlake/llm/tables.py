@@ -1,4 +1,4 @@
-"""Intermediate tables and ordered totals shared by the corpus operators."""
+"""Ordered totals shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import run_folder
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat the work nor depend on one executor's disk,
-    and Spark knows the table's true size when it plans joins.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def running_total(df: DataFrame, group: str, bucket: Column, order: Sequence[str | Column],
                   amount: Column, name: str) -> DataFrame:

@@ -133,21 +133,19 @@ def blocks(batch: pa.RecordBatch, column: str = "text", max_bytes: int = BLOCK_B
     Token hashes ignore the case of A-Z; ``lower`` makes them ignore that of all letters.
     """
     texts = batch.column(column)
-    if texts.null_count:
-        texts = texts.fill_null("")
-    texts = texts.cast(pa.large_string())
-    if lower:
-        texts = pc.utf8_lower(texts)
-    n = len(texts)
-    if n == 0:
-        return
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + n + 1]
-    raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    at = 0
-    while at < n:
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + max_bytes, "right")) - 1)
-        yield slice(at, to), Block(raw[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at])
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends, at = np.cumsum(sizes, dtype=np.int64), 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        # Only this run is copied and converted, so memory doesn't follow the batch's size.
+        part = texts.slice(at, to - at).fill_null("").cast(pa.large_string())
+        if lower:
+            part = pc.utf8_lower(part)
+        _, offsets, data = part.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[part.offset:part.offset + len(part) + 1]
+        raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        yield slice(at, to), Block(raw[bounds[0]:bounds[-1]], bounds - bounds[0])
         at = to
 
 

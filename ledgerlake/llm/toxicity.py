@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.labels import held_out, training_rows
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.labels import fitted, held_out, training_rows
 from ledgerlake.llm.text import LETTERS, Block, blocks, mix
+from ledgerlake.sources.tables import stored
 
 WINDOW = 32
 OVERLAP = 8
@@ -215,9 +215,11 @@ def train(rows: pd.DataFrame, rounds: int = 3, steps: int = 150, batch: int = 25
     words = Words(block)
     text, start, end = windows(words.first)
     labels = rows["label"].to_numpy(np.float32) if len(rows) else np.zeros(0, np.float32)
-    holders = np.unique(np.stack([words.at, np.repeat(np.arange(len(rows)), np.diff(words.first))], axis=1), axis=0)
-    counts = np.bincount(holders[:, 0].astype(np.int64), minlength=len(words.hashes)) if len(holders) else []
-    model = ToxicityModel(words.hashes[np.asarray(counts) >= frequent] if len(holders) else words.hashes)
+    # In how many texts each word occurs.
+    pairs = np.unique(words.at * len(rows) + np.repeat(np.arange(len(rows)), np.diff(words.first)))
+    counts = np.bincount(pairs // max(1, len(rows)), minlength=len(words.hashes))
+    del pairs
+    model = ToxicityModel(words.hashes[counts >= frequent])
     toxic, clean = np.flatnonzero(labels[text] == 1), np.flatnonzero(labels[text] == 0)
     if not len(toxic) or not len(clean):
         return model
@@ -225,7 +227,8 @@ def train(rows: pd.DataFrame, rounds: int = 3, steps: int = 150, batch: int = 25
     step = 0
     for turn in range(rounds):
         if turn:
-            scores = model.window_scores(block)[1]
+            scores = np.concatenate([
+                model.window_scores(Block.of(rows["text"][i:i + 200], lower=True))[1] for i in range(0, len(rows), 200)])
             order = np.lexsort((scores, text))
             top = order[np.flatnonzero(np.diff(text[order], append=-1))]
             toxic = top[labels[text[top]] == 1]
@@ -273,7 +276,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, thre
     Null, empty and wordless texts score 0.  A null ``doc_id`` counts as not held
     out, repeated rows score alike, and other columns are ignored.
     """
-    held = docs.sparkSession.sparkContext.broadcast(train(training_rows(labelled, labels, "toxic", per_class)))
+    held = docs.sparkSession.sparkContext.broadcast(
+        fitted(training_rows(labelled, labels, "toxic", per_class), train))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
