@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import BS_MONTHS, leading_year, month_no, squash_whitespace
+from ledgerlake.functions.columns import leading_year, month_no, squash_whitespace
 from ledgerlake.operators.layouts import QUADRIMESTER_EXPENSE
 
 # Glossary domains of the translated label columns.
