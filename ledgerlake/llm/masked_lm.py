@@ -4,7 +4,12 @@ A small network sees the two words on either side of a masked word and predicts
 it.  A document's score is the sum, over all its words, of the logarithm of the
 probability given to the word that stands there.
 
-The vocabulary and its frequencies are counted over the whole corpus.  Training
+The vocabulary and its frequencies are counted over the whole corpus.  The network
+tells the most frequent words apart and predicts a shared class for the others; a
+word of such a class has the class's probability times its share of the class's
+words.  Counts of common words travel to the tasks, those of all others are joined.
+
+Training
 is spread over the corpus too: in each round every task starts from the shared
 parameters, masks one word in eight of all its documents, and learns from them;
 the parameters that come back are averaged, weighted by words learned from.
@@ -20,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import LETTERS, Block, blocks, mix
+from ledgerlake.llm.text import LETTERS, blocks, mix
 from ledgerlake.sources.tables import stored
 
 #: The output is a choice of one of GROUPS groups, then of one of MEMBERS words in it.
@@ -28,6 +33,8 @@ GROUPS, MEMBERS = 32, 64
 CLASSES = GROUPS * MEMBERS
 #: Words that are too rare for a class of their own share these by hash.
 SHARED = 512
+#: Words that make up more than one in COMMON of the corpus, so fewer than COMMON, have their counts sent to every task.
+COMMON = 1 << 18
 WIDTH = 16
 AROUND = (-2, -1, 1, 2)
 MASKED = 8
@@ -48,21 +55,41 @@ def _error(x: np.ndarray, at: np.ndarray) -> np.ndarray:
     return x
 
 
+def _find(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(found, at)``: which words are among the sorted ``keys``, and where."""
+    if not len(keys):
+        return np.zeros(len(words), bool), np.zeros(len(words), np.int64)
+    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    return keys[at] == words, at
+
+
 class Vocabulary:
     """Class of every word: the most frequent ones have their own, the others share some."""
 
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray):
+    def __init__(self, frequent: np.ndarray, counts: np.ndarray, common: np.ndarray, common_counts: np.ndarray):
         order = np.argsort(frequent)
         self.hashes, self.classes, self.counts = frequent[order], order, counts
+        order = np.argsort(common)
+        self.common, self.common_counts = common[order], common_counts[order]
 
-    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """``(classes, first)``: the class of each word of a block, and each text's first word."""
-        words, first = block.tokens(LETTERS)
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The class of each word."""
+        found, at = _find(self.hashes, words)
         shared = CLASSES - SHARED + (words % np.uint64(SHARED)).astype(np.int64)
-        if not len(self.hashes):
-            return shared, first
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.classes[at], shared), first
+        return np.where(found, self.classes[at], shared) if len(self.hashes) else shared
+
+    def log_shares(self, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(shares, rare)``: logarithm of each word's share of its class.
+
+        ``rare`` holds the places of words whose counts are not at hand; their
+        shares lack the logarithm of the count.
+        """
+        out = np.zeros(len(words))
+        shared = np.flatnonzero(classes >= CLASSES - SHARED)
+        found, at = _find(self.common, words[shared])
+        out[shared] = -np.log(self.counts[classes[shared]])
+        out[shared[found]] += np.log(self.common_counts[at[found]])
+        return out, shared[~found]
 
 
 def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -134,8 +161,12 @@ class MaskedModel:
             self.p["near"][j][rows] -= rate * slope / np.sqrt(squares["near"][j][rows] + 1e-8)
 
 
-def count_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count the words of all texts.  Only the ``CLASSES - SHARED`` most frequent words reach the driver."""
+def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """Count the words of all texts.
+
+    Returns the vocabulary, and ``word, n`` for every word.  Only frequent and
+    common words reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +181,15 @@ def count_vocabulary(docs: DataFrame) -> Vocabulary:
     frequent = np.array([r["word"] for r in top], np.int64)
     totals = np.zeros(CLASSES)
     totals[:len(top)] = [r["n"] for r in top]
-    vocabulary = Vocabulary(frequent.view(np.uint64), totals)
     # The hash's lowest bits name the shared class, for signed numbers as for unsigned ones.
     for r in counts.groupBy(F.col("word").bitwiseAND(F.lit(SHARED - 1)).alias("part")).agg(F.sum("n").alias("n")).collect():
         totals[CLASSES - SHARED + r["part"]] = r["n"]
     own = frequent & (SHARED - 1)
+    size = int(totals[CLASSES - SHARED:].sum())
     np.subtract.at(totals, CLASSES - SHARED + own, totals[:len(top)])
-    return vocabulary
+    common = counts.where(F.col("n") > size // COMMON).toArrow()
+    return Vocabulary(frequent.view(np.uint64), totals, common["word"].to_numpy().view(np.uint64),
+                      common["n"].to_numpy()), counts
 
 
 def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn: int, rate: float) -> MaskedModel:
@@ -180,7 +213,8 @@ def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn:
 
         for batch in batches:
             for _, block in blocks(batch, lower=True):
-                classes, first = words.of(block)
+                hashes, first = block.tokens(LETTERS)
+                classes = words.of(hashes)
                 place = np.arange(len(classes)) - np.repeat(first[:-1], np.diff(first))
                 masked = np.flatnonzero(mix(place.astype(np.uint64) + np.uint64(turn << 40)) % np.uint64(MASKED) == 0)
                 waiting.append((contexts(classes, first)[masked], classes[masked]))
@@ -215,7 +249,7 @@ def score_likelihood(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Dat
     texts have a sum of 0 and no mean.  Repeated rows count each time in training
     and score alike; columns beside ``doc_id`` and ``text`` are not read.
     """
-    vocabulary = count_vocabulary(docs)
+    vocabulary, counts = count_vocabulary(docs)
     model = MaskedModel.start(vocabulary.counts)
     for turn in range(rounds):
         model = _average(docs, vocabulary, model, turn, rate)
@@ -225,14 +259,27 @@ def score_likelihood(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Dat
         words, network = held.value
         for batch in batches:
             for rows, block in blocks(batch, lower=True):
-                classes, first = words.of(block)
-                total = np.concatenate([[0.0], np.cumsum(network.log_probabilities(contexts(classes, first), classes))])
+                hashes, first = block.tokens(LETTERS)
+                classes = words.of(hashes)
+                shares, rare = words.log_shares(hashes, classes)
+                total = np.concatenate([[0.0], np.cumsum(
+                    network.log_probabilities(contexts(classes, first), classes) + shares)])
                 n = len(first) - 1
+                uncounted = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first).astype(np.int32)),
+                                                     pa.array(hashes[rare].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(rows.start, n), pa.array(np.diff(first).astype(np.int64)),
-                     pa.array(total[first[1:]] - total[first[:-1]])], ["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood",
-                             F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+                     pa.array(total[first[1:]] - total[first[:-1]]), uncounted],
+                    ["doc_id", "n_words", "log_likelihood", "rare"])
+
+    # Stored, so that the numbers given to the rows stay the same for both uses.
+    scored = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        score, "doc_id long, n_words long, log_likelihood double, rare array<long>").withColumn(
+        "_row", F.monotonically_increasing_id()), "likelihoods")
+    # A word that occurs once adds log 1, which is nothing.
+    added = scored.select("_row", F.explode("rare").alias("word")).join(counts.where("n > 1"), "word").select(
+        "_row", F.log("n").alias("log_likelihood"))
+    summed = scored.drop("rare").unionByName(added, allowMissingColumns=True).groupBy("_row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("log_likelihood").alias("log_likelihood"))
+    return summed.drop("_row").withColumn("mean_log_likelihood",
+                                          F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -1,8 +1,11 @@
 import random
 
 import numpy as np
+import pytest
 
+from ledgerlake.llm import masked_lm
 from ledgerlake.llm.masked_lm import contexts, score_likelihood
+from ledgerlake.llm.text import LETTERS, Block
 
 
 def test_contexts_stop_at_the_ends_of_a_text():
@@ -29,5 +32,17 @@ def test_sentences_in_order_are_likelier_than_shuffled_ones(documents):
                for r in found if r.doc_id in (9000, 9001, 9002))
 
 
+@pytest.mark.parametrize("common", [masked_lm.COMMON, 1])
+def test_rare_words_of_one_class_score_by_their_own_counts(documents, monkeypatch, common):
+    monkeypatch.setattr(masked_lm, "COMMON", common)
+    names = [f"rare{i}" for i in range(2000)]
+    part = Block.of([" ".join(names)]).tokens(LETTERS)[0] % np.uint64(masked_lm.SHARED)
+    often, once = (names[i] for i in np.flatnonzero(part == part[0])[:2])
+    frequent = " ".join(f"word{i}" for i in range(masked_lm.CLASSES - masked_lm.SHARED))
+    found = {r.doc_id: r.log_likelihood for r in score_likelihood(
+        documents([(0, frequent)] * 10 + [(1, often)] * 8 + [(2, once)])).collect()}
+    assert found[1] - found[2] == pytest.approx(np.log(8), abs=1e-4)
+
+
 def test_empty_table(documents):
     assert score_likelihood(documents(["a"]).limit(0)).count() == 0
