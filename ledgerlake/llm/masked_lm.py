@@ -100,6 +100,19 @@ def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(inside, classes[np.clip(place, 0, max(0, len(classes) - 1))], CLASSES)
 
 
+def masked_places(words: np.ndarray, first: np.ndarray, turn: int) -> np.ndarray:
+    """The places of a block that round ``turn`` learns to predict, one in ``MASKED``.
+
+    They depend on the text's words too, so an opening that many texts share is
+    masked at other places in each.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words, dtype=np.uint64)])
+    text = mix(sums[first[1:]] - sums[first[:-1]])
+    place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
+    draw = mix((place.astype(np.uint64) + np.uint64(turn << 40)) ^ np.repeat(text, np.diff(first)))
+    return np.flatnonzero(draw % np.uint64(MASKED) == 0)
+
+
 class MaskedModel:
     """The network's parameters; it starts from the words' frequencies."""
 
@@ -215,8 +228,7 @@ def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn:
             for _, block in blocks(batch, lower=True):
                 hashes, first = block.tokens(LETTERS)
                 classes = words.of(hashes)
-                place = np.arange(len(classes)) - np.repeat(first[:-1], np.diff(first))
-                masked = np.flatnonzero(mix(place.astype(np.uint64) + np.uint64(turn << 40)) % np.uint64(MASKED) == 0)
+                masked = masked_places(hashes, first, turn)
                 waiting.append((contexts(classes, first)[masked], classes[masked]))
                 learn(CHUNK)
         if waiting:
@@ -244,7 +256,9 @@ def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn:
 def score_likelihood(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for every row of ``docs``.
 
-    The network is trained on ``docs`` itself, all of it, in ``rounds`` passes.
+    The network is trained on ``docs`` itself, in ``rounds`` passes over all texts.
+    Each pass learns to predict one word in eight, so two passes learn from 23% of
+    the words; the others serve as context.
     Words are runs of letters and digits, case aside.  Null, empty and wordless
     texts have a sum of 0 and no mean.  Repeated rows count each time in training
     and score alike; columns beside ``doc_id`` and ``text`` are not read.

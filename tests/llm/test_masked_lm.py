@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.llm import masked_lm
-from ledgerlake.llm.masked_lm import contexts, score_likelihood
+from ledgerlake.llm.masked_lm import contexts, masked_places, score_likelihood
 from ledgerlake.llm.text import LETTERS, Block
 
 
@@ -13,6 +13,14 @@ def test_contexts_stop_at_the_ends_of_a_text():
     assert found.tolist() == [[2048, 2048, 6, 7], [2048, 5, 7, 2048], [5, 6, 2048, 2048], [2048] * 4]
 
 
+def test_every_place_of_a_shared_opening_is_learned_from(prose):
+    opening = prose(0, 40)
+    words, first = Block.of([f"{opening} {prose(i, 5)}" for i in range(1, 201)]).tokens(LETTERS)
+    places = [masked_places(words, first, turn) % 45 for turn in range(2)]
+    assert set(np.concatenate(places)) == set(range(45))
+    assert all(0.1 < len(p) / len(words) < 0.15 for p in places)
+
+
 def test_sentences_in_order_are_likelier_than_shuffled_ones(documents):
     draw, rows = random.Random(0), []
     cycle = ["red", "fox", "runs", "over", "green", "hill", "after", "rain"]
