@@ -28,13 +28,15 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """SimHash of every document and of its edited copy, with how alike they are.
 
-    ``near_count`` is filled for every twentieth ``doc_id``: how many other
-    fingerprints of the table lie within three bits of the document's.
+    ``near_count`` and ``near_docs`` are filled for every twentieth ``doc_id``: how
+    many other documents have a fingerprint within ``simhash.NEAR`` bits of the
+    document's, and the smallest ``doc_id`` of each such fingerprint, its own included.
     """
     found = stored(simhash.compare_edited(_table(spark, base, "documents")), "fingerprints")
     asked = found.where(F.col("doc_id") % 20 == 0)
-    near = (simhash.near_fingerprints(asked, found).groupBy(F.col("query").alias("_fp"))
-            .agg((F.count("*") - 1).alias("near_count")))
+    holders = found.groupBy(F.col("fingerprint").alias("match")).agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+    near = (simhash.near_fingerprints(asked, found).join(holders, "match").groupBy(F.col("query").alias("_fp"))
+            .agg((F.sum("n") - 1).alias("near_count"), F.sort_array(F.collect_list("doc")).alias("near_docs")))
     return found.join(near, (F.col("fingerprint") == F.col("_fp")) & (F.col("doc_id") % 20 == 0), "left").drop("_fp")
 
 

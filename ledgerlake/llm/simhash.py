@@ -5,16 +5,15 @@ counting as words.  Every distinct term votes on each bit with its hash, by the
 square root of its count.  Similar texts share most votes, so their fingerprints
 differ in few bits.
 
-To find all fingerprints within radius ``r``, the bits are cut into ``r + 2``
-blocks.  Two fingerprints that differ in at most ``r`` bits agree on two whole
-blocks at least, so one table per pair of blocks, keyed on their bits, holds
-every match.
+To find all fingerprints within radius ``r``, the bits are cut into more than
+``r / 2`` blocks.  Two fingerprints that differ in at most ``r`` bits differ in at
+most one bit of some block, so looking up every block of a query, as it is and
+with each of its bits flipped, finds every match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,8 @@ from pyspark.sql.types import StringType
 from ledgerlake.llm.text import Block, mix, seeds, shingles
 
 BITS = 128
+#: One changed word in a text of 200 flips 5 or 6 bits on average, three flip about 10.
+NEAR = 12
 
 
 def fingerprint_block(block: Block) -> np.ndarray:
@@ -81,36 +82,37 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / F.lit(float(BITS))
 
 
-def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = NEAR) -> DataFrame:
     """All pairs ``query, match, distance`` of distinct fingerprints at most ``radius`` bits apart.
 
     Both inputs need a column ``fingerprint``; nulls and other columns are
     ignored, and copies collapse into one fingerprint before any join.  A
-    fingerprint matches itself at distance 0.  A pair may agree in several
-    tables; only the first of them reports it.
+    fingerprint matches itself at distance 0.  A pair may meet in several
+    blocks; only the first of them reports it.
     """
-    cuts = np.linspace(0, BITS // 4, radius + 3).astype(int)
-    if radius + 2 > BITS // 4:
-        raise ValueError("the radius must leave blocks of four bits or more")
+    # At least three blocks, so that the bits of one fit a long.
+    n = max(3, radius // 2 + 1)
+    if n > BITS // 8:
+        raise ValueError("the radius must leave blocks of eight bits or more")
+    cuts = np.linspace(0, BITS // 4, n + 1).astype(int).tolist()
+    flips = F.array(*[F.lit(x).cast("long") for x in [0, *(1 << i for i in range(4 * max(np.diff(cuts))))]])
 
-    def block(fp: Column, i: int) -> Column:
-        return F.substring(fp, int(cuts[i]) + 1, int(cuts[i + 1] - cuts[i]))
+    def bits(fp: Column, i: int) -> Column:
+        return F.conv(F.substring(fp, cuts[i] + 1, cuts[i + 1] - cuts[i]), 16, 10).cast("long")
 
-    pairs = list(combinations(range(radius + 2), 2))
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
+    def by_block(df: DataFrame, name: str) -> DataFrame:
         fp = F.col("fingerprint")
-        keys = F.array(*[F.xxhash64(F.lit(t), block(fp, i), block(fp, j)) for t, (i, j) in enumerate(pairs)])
         return (df.select(fp).where(fp.isNotNull()).distinct()
-                .select(fp.alias(name), F.posexplode(keys).alias(f"{name}_table", "key")))
+                .select(fp.alias(name), F.posexplode(F.array(*[bits(fp, i) for i in range(n)])).alias("block", "bits")))
 
     a, b = F.col("query"), F.col("match")
     first = F.lit(None).cast("int")
-    for t, (i, j) in reversed(list(enumerate(pairs))):
-        first = F.when((block(a, i) == block(b, i)) & (block(a, j) == block(b, j)), F.lit(t)).otherwise(first)
-    return (tables(queries, "query").join(tables(fingerprints, "match"), "key")
-            .where((F.col("query_table") == F.col("match_table")) & (distance(a, b) <= radius)
-                   & (F.col("query_table") == first))
+    for i in reversed(range(n)):
+        first = F.when(F.bit_count(bits(a, i).bitwiseXOR(bits(b, i))) <= 1, F.lit(i)).otherwise(first)
+    asked = by_block(queries, "query").withColumn("flip", F.explode(flips)).select(
+        "query", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits"))
+    return (asked.join(by_block(fingerprints, "match"), ["block", "bits"])
+            .where((distance(a, b) <= radius) & (F.col("block") == first))
             .select("query", "match", distance(a, b).alias("distance")))
 
 
