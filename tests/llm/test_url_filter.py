@@ -30,3 +30,16 @@ def test_the_longest_pattern_in_force_decides(spark):
         assert (r.action, r.blocked) == (want, want == "block"), r
     assert filter_captures(captures.limit(0), entries).count() == 0
     assert not any(r.blocked for r in filter_captures(captures, entries.limit(0)).collect())
+
+
+def test_a_path_covers_hosts_below_its_domain_and_keeps_its_case(spark):
+    since = day(0)
+    entries = spark.createDataFrame([
+        ("site.example", "block", since), ("Site.example/en/", "allow", since), ("site.example/Docs/", "allow", since),
+        ("ads.site.example", "block", since)], "pattern string, action string, since timestamp")
+    cases = {"http://www.site.example/en/a": "site.example/en/", "http://m.site.example/Docs/a": "site.example/Docs/",
+             "http://m.site.example/docs/a": "site.example", "http://site.example/en/": "site.example/en/",
+             "http://www.site.example/a/en/": "site.example", "http://ads.site.example/en/a": "ads.site.example"}
+    captures = spark.createDataFrame([(i, url, day(1)) for i, url in enumerate(cases)],
+                                     "page_id long, url string, fetched_at timestamp")
+    assert {r.url: r.pattern for r in filter_captures(captures, entries).collect()} == cases
