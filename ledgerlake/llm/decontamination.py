@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.text import LETTERS, Block, blocks, mix, seeds
 from ledgerlake.sources.tables import stored
 
-#: 1 marks the words that a seed reads.
-MASKS = ("110110010111", "111001101011", "1011110101011", "11111111")
+#: 1 marks the words that a seed reads.  The last four find every item of up to 18 words
+#: that has 13 equal words and three in four equal, wherever the others stand.
+MASKS = ("110110010111", "111001101011", "1011110101011", "11111111",
+         "1101000111", "1110000001011", "1100011011", "101100111")
 #: Items with fewer words than this are matched whole, and those under SHORTEST not at all.
 OVERLAP = 13
 SHORTEST = 5
@@ -78,15 +80,25 @@ def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
     """``(first, length, equal)`` of the stretch of the alignment that agrees best.
 
     Equal words count 1 and substituted ones -3, so at least three in four words
-    of the stretch are equal.
+    of the stretch are equal.  If it has too few equal words for an overlap, the
+    stretch with the most equal words counts, of all those with three in four equal.
     """
     a, b = max(0, shift), min(len(document), shift + len(item))
     same = document[a:b] == item[a - shift:b - shift]
+    least = min(OVERLAP, len(item))
+    if np.count_nonzero(same) < least:
+        return a, 0, 0
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -3))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
+    lowest = np.minimum.accumulate(total)
+    end = int((total - lowest).argmax())
     start = int(total[:end + 1].argmin())
-    return a + start, end - start, int(same[start:end].sum())
+    if np.count_nonzero(same[start:end]) < least:
+        equal = np.concatenate([[0], np.cumsum(same)])
+        starts = np.searchsorted(-lowest, -total)
+        end = int((equal - equal[starts]).argmax())
+        within = np.flatnonzero(same[starts[end]:end]) + starts[end]
+        start, end = int(within[0]), int(within[-1]) + 1
+    return a + start, end - start, int(np.count_nonzero(same[start:end]))
 
 
 def _index_blocks(benchmark: DataFrame, words: int) -> Iterator[SeedIndex]:

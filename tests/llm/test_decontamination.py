@@ -1,3 +1,5 @@
+from itertools import combinations
+
 from ledgerlake.llm.decontamination import find_overlaps, without_benchmark
 
 
@@ -26,6 +28,21 @@ def test_passages_are_found_despite_case_marks_and_substitutions(spark, document
     assert sorted(r.doc_id for r in without_benchmark(docs, bench).collect()) == [4, 5, 6, 7]
 
 
+def test_short_items_are_found_wherever_words_were_changed(spark, documents, prose):
+    rows, bench, want = [], [], set()
+    for n, changes in ((15, 1), (15, 2), (16, 1), (17, 4), (18, 2), (15, 3)):
+        item = prose(100 * n + changes, n).split()
+        bench.append((10 * n + changes, " ".join(item)))
+        for places in list(combinations(range(n), changes))[::1 + 4 * (changes > 2)]:
+            text = " ".join("changed" if i in places else w for i, w in enumerate(item))
+            rows.append((len(rows), f"{prose(1, 20)} {text} {prose(2, 20)}"))
+            if n - changes >= 13:
+                want.add((rows[-1][0], bench[-1][0]))
+    found = overlaps(documents(rows), items(spark, bench))
+    assert set(found) == want
+    assert all(r.n_equal >= 13 and 4 * r.n_equal >= 3 * r.n_words for r in found.values())
+
+
 def test_accented_capitals_and_short_items(spark, documents):
     docs = documents([(1, "DÉJÀ VU ÉTÉ LÀ ÎLE et encore"), (2, "déjà vu été là")])
     assert set(overlaps(docs, items(spark, [(1, "déjà vu été là île")]))) == {(1, 1)}
