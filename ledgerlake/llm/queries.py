@@ -9,6 +9,7 @@ from ledgerlake.llm import (
     decontamination,
     licenses,
     masked_lm,
+    merkle,
     mixing,
     near_duplicates,
     quality,
@@ -79,3 +80,17 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """License notices found in documents."""
     return licenses.scan_licenses(_table(spark, base, "documents"), licenses.notices(spark))
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle root, leaf and proof digest of every document, and a check that finds altered texts.
+
+    The texts of a third of the documents are checked in lower case, as if a copy of
+    the dataset had been altered; ``verified`` is false where that changed anything.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found = merkle.manifest(_table(spark, base, "documents"),
+                            F.when(altered, merkle.lower_ascii(F.col("text"))).otherwise(F.col("text")))
+    siblings = F.replace(F.replace("proof", F.lit("*"), F.lit("")), F.lit("/"), F.lit(""))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

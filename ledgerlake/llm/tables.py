@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import stored
+
 
 def running_total(df: DataFrame, group: str, bucket: Column, order: Sequence[str | Column],
                   amount: Column, name: str) -> DataFrame:
@@ -32,3 +34,26 @@ def running_total(df: DataFrame, group: str, bucket: Column, order: Sequence[str
 def hash_bucket(order_hash: str, bits: int = 10) -> Column:
     """The top ``bits`` of an evenly spread 64-bit hash: buckets that rise with the hash."""
     return F.shiftright(order_hash, 64 - bits)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column], group: str | None = None) -> DataFrame:
+    """Add each row's place, from 0, in a total ``order``, within its ``group`` if there is one.
+
+    ``place`` is that number, ``group_rows`` the size of the group and ``group_at`` a
+    number that rises with the group's value.  Rows are sorted in ranges over all
+    tasks and stored; what is then added up has one row per range and group.
+    """
+    keyed = rows.withColumn("_group", F.col(group) if group else F.lit(0))
+    placed = stored(keyed.sort("_group", *order).withColumn("_at", F.monotonically_increasing_id()), "in-order")
+    # The upper bits of the number say which task sorted the row.
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    whole = Window.partitionBy("_g")
+    spans = placed.groupBy(F.col("_group").alias("_g"), F.col("_range").alias("_r")).agg(
+        F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    spans = spans.select(
+        "_g", "_r", "_first", F.sum("_n").over(whole).alias("group_rows"), F.min("_first").over(whole).alias("group_at"),
+        F.coalesce(F.sum("_n").over(whole.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    return (placed.join(spans, (F.col("_range") == F.col("_r")) & F.col("_group").eqNullSafe(F.col("_g")))
+            .withColumn("place", F.col("_before") + F.col("_at") - F.col("_first"))
+            .drop("_group", "_at", "_range", "_g", "_r", "_first", "_before"))
