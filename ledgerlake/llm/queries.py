@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     decontamination,
+    html_text,
     licenses,
     masked_lm,
     merkle,
@@ -94,3 +95,8 @@ def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
     siblings = F.replace(F.replace("proof", F.lit("*"), F.lit("")), F.lit("/"), F.lit(""))
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
