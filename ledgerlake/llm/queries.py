@@ -14,6 +14,7 @@ from ledgerlake.llm import (
     mixing,
     near_duplicates,
     quality,
+    resampling,
     sharding,
     simhash,
     toxicity,
@@ -100,3 +101,8 @@ def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A draw of one in twenty documents that resemble the benchmark's texts, with everyone's weight and score."""
+    return resampling.resample(_table(spark, base, "documents"), _table(spark, base, "benchmark"), percent=5).drop("n_words")
