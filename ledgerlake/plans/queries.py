@@ -482,5 +482,4 @@ def read_workbooks(spark: SparkSession, base: str) -> DataFrame:
     from ledgerlake.session import ship_package
     from ledgerlake.sources.workbooks import read_workbooks as decode
 
-    ship_package(spark)
     return decode(_t(spark, base).landed_files)

@@ -61,17 +61,18 @@ def stable_key(*parts: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
-_SHIPPED_CONF = "spark.ledgerlake.shipped"
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Ship this package to the executors once per session.
+    """Ship this package to the executors once per application.
 
     Python tasks (pandas UDFs, ``mapInPandas``) import ledgerlake on the
     executors; a zip added with ``addPyFile`` makes that work however the
-    cluster's Python path is set up.
+    cluster's Python path is set up and from wherever the job was started.
     """
-    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
         return
     import zipfile
 
@@ -84,4 +85,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_CONF, "true")
+    _shipped.add(application)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.session import run_folder
+from ledgerlake.session import run_folder, ship_package
 
 TABLE_NAMES = (
     "municipalities",
@@ -61,9 +61,13 @@ def as_instant(c: Column | str) -> Column:
 
 
 class Tables:
-    """Named access to the landed tables of one base folder."""
+    """Named access to the landed tables of one base folder.
+
+    Every job starts here, so this is where the package goes to the executors.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
+        ship_package(spark)
         self.spark = spark
         self.base = base
 
