@@ -479,7 +479,6 @@ def approx_distinct_clients_per_day(spark: SparkSession, base: str) -> DataFrame
 
 def read_workbooks(spark: SparkSession, base: str) -> DataFrame:
     """First-sheet rows of every landed ``.xlsx`` file; undecodable files are reported."""
-    from ledgerlake.session import ship_package
     from ledgerlake.sources.workbooks import read_workbooks as decode
 
     return decode(_t(spark, base).landed_files)
