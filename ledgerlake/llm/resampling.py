@@ -33,6 +33,10 @@ P1, P2, P3, P4, P5 = (np.uint64(p) for p in (
     0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 #: Spans below this many bytes are hashed and compared as whole arrays.
 SHORT = 32
+#: Checksums of zero bytes, and what one byte followed by ``k`` others adds to a checksum.
+ZEROS = np.array([crc32(bytes(n)) for n in range(SHORT)], np.uint32)
+ADDED = np.array([[crc32(bytes([b]) + bytes(k)) for b in range(256)] for k in range(SHORT - 1)],
+                 np.uint32) ^ ZEROS[1:, None]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -84,6 +88,22 @@ class Spans:
         out[rare] = np.array([xxh64_intdigest(b) for b in self.bytes_of(rare)], np.uint64)
         return out
 
+    def checksums(self, which: np.ndarray) -> np.ndarray:
+        """CRC-32 of some spans."""
+        which = which[np.argsort(-self.size[which], kind="stable")]
+        rare = int(np.count_nonzero(self.long[which]))
+        short = which[rare:]
+        size, start, out = self.size[short], self.starts[short], ZEROS[self.size[short]]
+        data = np.frombuffer(self.raw, np.uint8)
+        for i in range(int(size[0]) if len(size) else 0):
+            # Longer spans come first, so those with a byte here are at the front.
+            n = int(np.searchsorted(-size, -i))
+            out[:n] ^= ADDED[size[:n] - 1 - i, data[start[:n] + i]]
+        every = np.zeros(len(self.size), np.uint32)
+        every[short] = out
+        every[which[:rare]] = [crc32(b) for b in self.bytes_of(which[:rare])]
+        return every
+
     def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether spans ``a`` and ``b`` hold the same bytes, pair by pair."""
         equal = self.size[a] == self.size[b]
@@ -141,7 +161,7 @@ class Features:
         self.text = np.concatenate(self.text)
         spans = Spans(data, np.concatenate(a), np.concatenate(b))
         self.slot, owner = intern(spans)
-        self.bucket = np.array([crc32(x) % buckets for x in spans.bytes_of(owner)], np.int64)
+        self.bucket = spans.checksums(owner)[owner].astype(np.int64) % buckets
         self.count = np.bincount(self.slot, minlength=len(owner))
 
     def totals(self, buckets: int) -> np.ndarray:

@@ -65,6 +65,7 @@ def test_table_keys_and_slots():
     spans = Spans(data, starts, ends)
     texts = [data[a:b].tobytes() for a, b in zip(starts, ends)]
     assert spans.keys.tolist() == [xxh64_intdigest(t) for t in texts]
+    assert spans.checksums(np.arange(len(texts))).tolist() == [crc32(t) for t in texts]
     spans.keys &= np.uint64(0xFF)  # many different spans now share a key
     slot, owner = intern(spans)
     assert len(owner) == len(set(texts))
