@@ -162,6 +162,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int = 500_
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with the benchmark."""
+    """``docs`` without the documents that share a passage with the benchmark.
+
+    Null and empty texts, and rows without a ``doc_id``, stay.  Rows that share a
+    ``doc_id`` are one document, which goes as a whole.
+    """
     leaks = stored(find_overlaps(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct(), "benchmark-leaks")
     return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "left_anti")

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.workers import frugal
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label may only be used for testing: one in five, by its id's checksum."""
@@ -41,6 +43,7 @@ def fitted(rows: DataFrame, train: Callable[[pd.DataFrame], Any]) -> Any:
         whole = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *parts])
         return whole.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
 
+    @frugal
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"model": [pickle.dumps(train(ordered(list(batches))))]})
 

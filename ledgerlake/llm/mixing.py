@@ -149,11 +149,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, whole, with the columns of ``docs``.
 
     A document appears once for each pass of its source in which the mix takes
-    at least half of it; those that the mix leaves out do not appear.
+    at least half of it; those that the mix leaves out do not appear, nor do null
+    and empty texts.  Rows that share a ``doc_id`` are repeated equally often.
     """
     mix = mix_sources(docs, **options)
-    copies = (taken_words(mix).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-              .where("_copies > 0").groupBy("doc_id").agg(F.max("_copies").alias("_copies"))
-              .withColumnRenamed("doc_id", "_id"))
-    return (docs.join(stored(copies, "mix-copies"), docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    copies = (taken_words(mix).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("n"))
+              .where("n > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("n").alias("n")))
+    # Columns of any name stay apart from those added here.
+    rows = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("document"))
+    return (rows.join(stored(copies, "mix-copies"), F.col("key").eqNullSafe(F.col("taken_id")))
+            .select("document", F.explode(F.sequence(F.lit(1), "n"))).select("document.*"))

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.text import blocks, mix, seeds, shingles
+from ledgerlake.llm.workers import frugal
 from ledgerlake.operators.similarity import connected_components
 from ledgerlake.sources.tables import stored
 
@@ -58,6 +59,7 @@ def sketches(docs: DataFrame, k: int) -> DataFrame:
     factors = seeds(COORDINATES, salt=17) | np.uint64(1)
     salt = seeds(1, salt=19)[0]
 
+    @frugal
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, sets in _sets(batch, k):
@@ -89,6 +91,7 @@ def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
     """``id, set_a, shingles, bits``: the full set of each text and a sketch of one bit for each of its minima."""
     factors = seeds(SKETCH_BITS, salt=31) | np.uint64(1)
 
+    @frugal
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, sets in _sets(batch, k):
@@ -207,7 +210,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
 
 def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group: that of the smallest ``doc_id``."""
+    """``docs`` with one document left of each near-duplicate group: that of the smallest ``doc_id``.
+
+    Null, empty and blank texts, and rows without a ``doc_id``, have no duplicates and
+    stay.  Rows that share a ``doc_id`` are one document: if any of them is a duplicate
+    of a smaller ``doc_id``, all go, and otherwise all stay.
+    """
     gone = stored(near_duplicates(docs, k, percent).where("not kept")
                   .select(F.col("doc_id").alias("_gone")).distinct(), "near-duplicates-dropped")
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

@@ -57,5 +57,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
 
 
 def with_shard(docs: DataFrame, shards: int = 16, key: str = "doc_id") -> DataFrame:
-    """``docs`` with a column ``shard``, which replaces one of that name; nothing is shuffled."""
+    """``docs`` with a column ``shard``, which replaces one of that name; nothing is shuffled.
+
+    The shard depends on the key and the number of shards alone, so repeated keys
+    share a shard, and so do null keys.  Texts are not looked at.
+    """
     return docs.withColumn("shard", jump_shard(F.col(key), shards))

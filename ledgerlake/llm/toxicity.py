@@ -17,12 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.labels import fitted, held_out, training_rows
 from ledgerlake.llm.text import LETTERS, Block, blocks, mix
-from ledgerlake.sources.tables import stored
+from ledgerlake.llm.workers import frugal
 
 WINDOW = 32
 OVERLAP = 8
@@ -266,6 +267,11 @@ def _subset(words: Words, used: np.ndarray) -> Words:
     return part
 
 
+def _model(labelled: DataFrame, labels: DataFrame, per_class: int) -> Broadcast[ToxicityModel]:
+    return labelled.sparkSession.sparkContext.broadcast(
+        fitted(training_rows(labelled, labels, "toxic", per_class), train))
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.5,
                    per_class: int = 2000) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
@@ -276,9 +282,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, thre
     Null, empty and wordless texts score 0.  A null ``doc_id`` counts as not held
     out, repeated rows score alike, and other columns are ignored.
     """
-    held = docs.sparkSession.sparkContext.broadcast(
-        fitted(training_rows(labelled, labels, "toxic", per_class), train))
+    held = _model(labelled, labels, per_class)
 
+    @frugal
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [held.value.score(block) for _, block in blocks(batch, lower=True)]
@@ -291,8 +297,21 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, thre
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
-    rejected = stored(score_toxicity(docs, labelled, labels, threshold).where("predicted = 1")
-                      .select(F.col("doc_id").alias("_toxic")).distinct(), "toxic-documents")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_toxic"]), "left_anti")
+def without_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                  per_class: int = 2000) -> DataFrame:
+    """The rows of ``docs`` whose texts score below ``threshold``, with all their columns.
+
+    Every row is judged by its own text, so rows that share a ``doc_id`` can fare
+    differently, and equal texts fare alike.  Null, empty and wordless texts stay.
+    Rows are dropped where they are scored; nothing is shuffled.
+    """
+    held = _model(labelled, labels, per_class)
+
+    @frugal
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in blocks(batch, lower=True):
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(
+                    pa.array(held.value.score(block) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
