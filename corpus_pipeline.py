@@ -10,31 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from ledgerlake.llm.workers import bound_batches
 from ledgerlake.session import ship_package
 from ledgerlake.sources.tables import read_table, stored
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make the package known to executors, and keep what they send to Python at a time small."""
+    ship_package(spark)
+    bound_batches(spark)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that the toxicity network rejects."""
-    ship_package(spark)
+    _prepare(spark)
     return toxicity.without_toxic(docs, read_table(spark, base, "documents"), read_table(spark, base, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    ship_package(spark)
+    _prepare(spark)
     return near_duplicates.without_near_duplicates(docs, k=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    ship_package(spark)
+    _prepare(spark)
     return decontamination.without_benchmark(docs, read_table(spark, base, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat and leave out documents until sources hold the weights 5, 2, 1."""
-    ship_package(spark)
+    _prepare(spark)
     return mixing.mixed_documents(docs, weights=(5, 2, 1), limit=3)
 
 
