@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
 from typing import Any
@@ -42,3 +43,14 @@ def bound_batches(spark: SparkSession, size: str = "8m") -> None:
     wanted = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size))
     if not 0 < held <= wanted:
         spark.conf.set(BATCH_BYTES, size)
+
+
+def release_driver_memory(spark: SparkSession) -> None:
+    """Let go of what earlier jobs left on the driver.
+
+    Spark removes old broadcasts, checkpoints and shuffles once the driver's garbage has
+    been collected, which a driver with memory to spare may not do for hours.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    release_memory()

@@ -1,4 +1,5 @@
-from itertools import combinations
+import random
+from itertools import combinations, product
 
 from ledgerlake.llm.decontamination import find_overlaps, without_benchmark
 
@@ -19,7 +20,7 @@ def test_passages_are_found_despite_case_marks_and_substitutions(spark, document
         (1, f"{prose(3, 200)} {passage} {prose(4, 50)}"), (2, passage.upper().replace(" ", ", ")),
         (3, f"{prose(5, 20)} {' '.join(changed)} {prose(6, 20)}"), (4, prose(7, 400)), (5, None), (6, ""),
         (7, " ".join(passage.split()[:10])), (8, f"{other}. {passage}"), (8, f"{other}. {passage}")], item_id=0)
-    bench = items(spark, [(10, passage), (11, other), (12, None), (13, ""), (14, "the"), (15, passage)])
+    bench = items(spark, [(10, passage), (11, other), (12, None), (13, ""), (14, "..."), (15, passage)])
     found = overlaps(docs, bench)
     assert set(found) == {(i, j) for i in (1, 2, 3, 8) for j in (10, 15)} | {(8, 11)}
     assert found[1, 10][2:] == (200, 30, 30)
@@ -44,8 +45,33 @@ def test_short_items_are_found_wherever_words_were_changed(spark, documents, pro
 
 
 def test_accented_capitals_and_short_items(spark, documents):
-    docs = documents([(1, "DÉJÀ VU ÉTÉ LÀ ÎLE et encore"), (2, "déjà vu été là")])
-    assert set(overlaps(docs, items(spark, [(1, "déjà vu été là île")]))) == {(1, 1)}
+    docs = documents([(1, "DÉJÀ VU ÉTÉ LÀ ÎLE et encore"), (2, "déjà vu été là"), (3, "déjà vu été")])
+    assert set(overlaps(docs, items(spark, [(1, "déjà vu été là île")]))) == {(1, 1), (2, 1)}
+
+
+def test_items_under_13_words_equal_brute_force(spark, documents):
+    """Few different words, so that many items occur by chance, changed or cut off."""
+    draw = random.Random(8)
+    text = lambda n: [draw.choice("abcdef") for _ in range(n)]
+    docs, bench = [text(60) for _ in range(100)], [text(n) for n in range(1, 13) for _ in range(6)]
+    want = set()
+    for (i, doc), (j, item) in product(enumerate(docs), enumerate(bench)):
+        n = len(item)
+        for shift in range(1 - n, len(doc)):
+            same = [0 <= shift + k < len(doc) and doc[shift + k] == w for k, w in enumerate(item)]
+            stretches = [sum(same[a:b]) for a in range(n) for b in range(a + 1, n + 1) if 4 * sum(same[a:b]) >= 3 * (b - a)]
+            if max(stretches, default=0) >= n - n // 4:
+                want.add((i, j))
+    found = overlaps(documents([" ".join(d) for d in docs]), items(spark, [(j, " ".join(b)) for j, b in enumerate(bench)]))
+    assert len({j for _, j in want}) > 40
+    assert set(found) == want
+    assert all(4 * r.n_equal >= 3 * r.n_words for r in found.values())
+
+
+def test_overlaps_by_chance_drop_nothing(spark, documents):
+    docs = documents(["of the people and some more", "by a word or two of the people"])
+    assert without_benchmark(docs, items(spark, [(1, "of the people")])).count() == 2
+    assert without_benchmark(docs, items(spark, [(1, "or two of the people")])).count() == 1
 
 
 def test_empty_tables(spark, documents):
