@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from ledgerlake.llm.workers import bound_batches
+from ledgerlake.llm.workers import bound_batches, release_driver_memory
 from ledgerlake.session import ship_package
 from ledgerlake.sources.tables import read_table, stored
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Make the package known to executors, and keep what they send to Python at a time small."""
+    """Make the package known to executors, and keep memory small there and on the driver."""
     ship_package(spark)
     bound_batches(spark)
+    release_driver_memory(spark)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
