@@ -28,6 +28,7 @@ ALL_TOPICS = REPORT_TOPICS + ("health_employee_details",)
 WHITESPACE_RUN = r"[\s\p{Z}]+"
 OUTER_WHITESPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_WHOLE = r"^-?[0-9]+$"
 
 
 def col_(c: Column | str) -> Column:
@@ -67,13 +68,13 @@ def is_blank(c: Column | str) -> Column:
 
 def parse_amount(c: Column | str, scale: str = "decimal(20,2)", drop_brackets: bool = False,
                  negative: bool = False) -> Column:
-    """Cell text as a decimal; null for blank or unparsable text.
+    """Cell text as a decimal, or as a whole number for ``bigint``; null for blank or unparsable text.
 
     Bracketed amounts lose their brackets and stay positive unless
     ``negative`` asks for the accounting sign.
     """
     text = amount_text(c, drop_brackets)
-    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(scale))
+    value = F.when(text.rlike(PLAIN_WHOLE if scale == "bigint" else PLAIN_DECIMAL), text.try_cast(scale))
     if drop_brackets and negative:
         bracketed = strip_outer_whitespace(ascii_digits(c)).rlike(r"^\(.*\)$")
         value = F.when(bracketed, -value).otherwise(value)
@@ -86,7 +87,7 @@ def amount_reject_reason(c: Column | str, scale: str = "decimal(20,2)",
     text = amount_text(c, drop_brackets)
     return (
         F.when(is_blank(c), F.lit(None).cast("string"))
-        .when(~text.rlike(PLAIN_DECIMAL), F.lit("not_a_number"))
+        .when(~text.rlike(PLAIN_WHOLE if scale == "bigint" else PLAIN_DECIMAL), F.lit("not_a_number"))
         .when(text.try_cast(scale).isNull(), F.lit("out_of_range"))
     )
 

@@ -35,6 +35,7 @@ from ledgerlake.functions.columns import (
 )
 from ledgerlake.operators.layouts import (
     BUDGET_EXPENSE,
+    HEALTH_EMPLOYEES,
     LAYOUTS,
     LOCAL_ACTIVITIES,
     QUADRIMESTER_EXPENSE,
@@ -282,6 +283,22 @@ def ingest_local_activities(tables: Tables, chosen: DataFrame | None = None) ->
     return Cleaned(rows, rejects)
 
 
+def ingest_health_employees(tables: Tables, chosen: DataFrame | None = None) -> Cleaned:
+    """Health staff lists as one typed table of posts keyed by (city, fiscal_year, row_no).
+
+    Texts stay as written, levels and numbers of posts become whole numbers, and
+    repeated posts stay apart.
+    """
+    layout = HEALTH_EMPLOYEES
+    chosen = chosen_workbooks(tables, layout) if chosen is None else chosen
+    body = _body(tables, layout, chosen)
+    rows = body.select(
+        "city", "fiscal_year", "row_no", "path", "banner", *_typed_amounts(layout),
+        *[_cell(layout.position(c)).alias(c) for c in layout.text_columns],
+    ).select("city", "fiscal_year", "row_no", "path", *layout.columns, _is_total(layout), "banner")
+    return Cleaned(rows, _workbook_rejects(chosen, layout).unionByName(_cell_rejects(body, layout)))
+
+
 def raw_monthly_names(tables: Tables) -> DataFrame:
     """Subheading names of the chosen monthly workbooks as written, before prefix removal."""
     layout = BUDGET_EXPENSE
@@ -293,6 +310,7 @@ INGESTERS = {
     BUDGET_EXPENSE.topic: ingest_budget_expense,
     QUADRIMESTER_EXPENSE.topic: ingest_quadrimester_expense,
     LOCAL_ACTIVITIES.topic: ingest_local_activities,
+    HEALTH_EMPLOYEES.topic: ingest_health_employees,
 }
 
 

@@ -1,4 +1,4 @@
-"""Declarative specs of the three report layouts.
+"""Declarative specs of the report layouts.
 
 A layout names the sheet row holding the header, the columns by position,
 which columns are amounts, the marker of the stored total row and the display
@@ -131,8 +131,21 @@ LOCAL_ACTIVITIES = Layout(
     text_defaults={"activity": ""},
 )
 
+HEALTH_EMPLOYEES = Layout(
+    topic="health_employee_details",
+    header_row=5,
+    columns=("serial", "post", "level", "institution", "sanctioned", "filled"),
+    # What the staff list's header cells mean; only their number is checked.
+    nepali=("क्र.सं.", "पद", "तह", "संस्था", "स्वीकृत दरबन्दी", "पदपूर्ति"),
+    english=("Row", "Post", "Level", "Institution", "Posts approved", "Posts filled"),
+    amounts={"level": "bigint", "sanctioned": "bigint", "filled": "bigint"},
+    total_marker="जम्मा",
+    label_column="post",
+    yearly=True,
+)
+
 # Derived activity column and its display names.
 CATEGORY_NEPALI = "वर्ग"
 CATEGORY_ENGLISH = "Category"
 
-LAYOUTS = {l.topic: l for l in (BUDGET_EXPENSE, QUADRIMESTER_EXPENSE, LOCAL_ACTIVITIES)}
+LAYOUTS = {l.topic: l for l in (BUDGET_EXPENSE, QUADRIMESTER_EXPENSE, LOCAL_ACTIVITIES, HEALTH_EMPLOYEES)}

@@ -1,110 +1,120 @@
 """Similarity joins and transitive clusters without cross joins.
 
-Jaro similarity above 0.9 implies that the two strings share more than
-``0.7 * max(len)`` characters (counted with multiplicity).  Treating each
-character occurrence ``(char, k)`` as a token, the classic prefix filter
-then applies: order tokens rarest first; a string of length ``l`` keeps its
-first ``l - floor(0.7 * l) + 1`` tokens; any pair above the threshold shares two
-kept tokens.  Candidates come from an equi-join on pairs of kept tokens (plus a
-length filter), which are far more selective than single characters.  The filter
-is exact: no pair above the threshold is lost, and the Jaro score itself is
-computed only for candidates.
+Treat each character occurrence ``(char, k)`` of a string as a token, and put the tokens
+in one global order, rarest first, between a start and an end mark.  Strings of
+lengths ``a`` and ``b`` with ``c`` tokens in common have at least
+``3c + 1 - a - b`` pairs of neighbouring tokens in common, as each token that only one
+of them has parts two neighbours at most.  A Jaro similarity above 0.9 needs
+``c/a + c/b > 1.7``, which makes that more than ``0.4 * length + 1`` for either string.
+
+So neighbouring tokens are what the join is keyed by, with the classic prefix filter: of its
+``length + 1`` pairs of neighbours a string posts the rarest ``length - floor(0.4 * length)``,
+and two similar strings post at least one in common.  The filter is exact, the index
+grows with the length of the text, and it holds ids, not the text itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.similarity import jaro_similarity
 from ledgerlake.session import checkpoint_root
+from ledgerlake.sources.tables import stored
 
 THRESHOLD = 0.9
+#: Characters are counted in four classes for each of these 64-bit words.
+WORDS = 8
 
 
-def _tokens(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    """Each character occurrence of ``text`` as a token ``(ch, occ)``, with the length."""
-    chars = df.select(*group, text, F.posexplode(F.split(F.col(text), "")).alias("pos", "ch")).where(
-        F.col("ch") != ""
-    )
-    per_string = Window.partitionBy(*group, text, "ch").orderBy("pos")
-    return chars.withColumn("occ", F.row_number().over(per_string)).withColumn("len", F.length(text))
+def _numbered(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:
+    """Distinct strings with an id, their length, and how many of their characters fall into each of some classes."""
+    kinds = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.pmod(F.xxhash64(c), F.lit(4 * WORDS)))
+    # A count of n, up to 16, is written as n ones, so that words differ in as many bits as counts differ by.
+    ones = F.transform(F.sequence(F.lit(0), F.lit(4 * WORDS - 1)), lambda i: F.pow(
+        F.lit(2), F.least(F.size(F.filter(kinds, lambda k: k == i)), F.lit(16))).cast("long") - 1)
+    words = {f"w{j}": reduce(Column.bitwiseOR, [F.shiftleft(F.get("ones", F.lit(4 * j + k)), 16 * k) for k in range(4)])
+             for j in range(WORDS)}
+    return stored(df.select(*group, F.col(text).alias("text"), F.length(text).alias("len"), ones.alias("ones"))
+                  .where("text is not null").withColumns(words).drop("ones")
+                  .withColumn("id", F.monotonically_increasing_id()), "similarity-texts")
 
 
-def _prefixes(tokens: DataFrame, freq: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    """Each string's pairs of kept tokens, with the rank of the later one.
+def _tokens(texts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each character occurrence of each string: ``id, len, ch, occ``."""
+    chars = texts.select(*group, "id", "len", F.posexplode(F.split("text", "")).alias("pos", "ch")).where("ch != ''")
+    return chars.withColumn("occ", F.row_number().over(Window.partitionBy("id", "ch").orderBy("pos"))).drop("pos")
 
-    A string of one character pairs it with nothing.
-    """
-    rarest_first = Window.partitionBy(*group, text).orderBy("freq", "ch", "occ")
-    ranked = tokens.join(freq, [*group, "ch", "occ"]).withColumn("rk", F.row_number().over(rarest_first))
-    keep = F.col("len") - F.floor(F.col("len") * 7 / 10) + 1
-    token = F.struct("rk", F.concat_ws("\u0001", "ch", "occ").alias("t"))
-    kept = ranked.where(F.col("rk") <= keep).groupBy(*group, text, "len").agg(
-        F.sort_array(F.collect_list(token)).alias("kept"))
-
-    def pair(x: Column, y: Column) -> Column:
-        return F.struct(F.xxhash64(x["t"], y["t"]).alias("pair"), y["rk"].alias("rank"))
-
-    pairs = F.flatten(F.transform("kept", lambda x, i: F.transform(
-        F.slice("kept", i + 2, F.size("kept")), lambda y: pair(x, y))))
-    alone = F.transform("kept", lambda x: pair(x, x))
-    return kept.select(*group, text, "len", F.inline(F.when(F.size("kept") > 1, pairs).otherwise(alone)))
 
+def _ordered(tokens: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per string: its tokens, as numbers, in the global order."""
+    return tokens.join(counts, [*group, "ch", "occ"]).groupBy(*group, "id", "len").agg(
+        F.sort_array(F.collect_list(F.struct("n", "ch", "occ"))).alias("tokens")).select(
+        *group, "id", "len", F.transform("tokens", lambda t: F.xxhash64(t["ch"], t["occ"])).alias("tokens"))
 
-def candidate_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text: str,
-                    self_join: bool) -> DataFrame:
-    """Pairs ``(text_l, text_r)`` within ``group`` that may score above the threshold.
 
-    ``left`` and ``right`` hold distinct ``group + [text]`` rows.  For a self
-    join only pairs with ``text_l < text_r`` are returned.
-    """
-    lt = _tokens(left, group, text)
-    rt = lt if self_join else _tokens(right, group, text)
-    everything = lt if self_join else lt.unionByName(rt)
-    freq = everything.groupBy(*group, "ch", "occ").agg(F.count("*").alias("freq"))
-    lp = _prefixes(lt, freq, group, text)
-    rp = lp if self_join else _prefixes(rt, freq, group, text)
-    l = lp.select(*group, "pair", F.col(text).alias("text_l"), F.col("len").alias("len_l"), F.col("rank").alias("rank_l"))
-    r = rp.select(*group, "pair", F.col(text).alias("text_r"), F.col("len").alias("len_r"), F.col("rank").alias("rank_r"))
-    # A score above 0.9 needs more than 1.7 * l * r / (l + r) common characters.  Seen from
-    # the first two that a pair shares, the others all come later in both strings.
-    most = F.least(F.col("len_l") - F.col("rank_l"), F.col("len_r") - F.col("rank_r")) + 2
-    cond = 10 * most * (F.col("len_l") + F.col("len_r")) > 17 * F.col("len_l") * F.col("len_r")
-    if self_join:
-        cond = cond & (F.col("text_l") < F.col("text_r"))
-    return l.join(r, [*group, "pair"]).where(cond).select(*group, "text_l", "text_r").distinct()
+def _neighbours(ordered: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Every two neighbouring tokens of each string, as a hash, with the marks at both ends."""
+    before, after = (F.concat(F.array(F.lit(0)), "tokens"), F.concat("tokens", F.array(F.lit(0))))
+    return ordered.select(*group, "id", "len", F.explode(F.arrays_zip(before.alias("a"), after.alias("b"))).alias("p")).select(
+        *group, "id", "len", F.xxhash64("p.a", "p.b").alias("pair")).distinct()
 
 
-def _token_sets(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    """Every string's character occurrences as one array of distinct tokens, with its length."""
-    toks = _tokens(df, group, text).select(*group, text, "len", F.concat_ws("\u0001", "ch", "occ").alias("t"))
-    return toks.groupBy(*group, text, "len").agg(F.collect_list("t").alias("toks"))
+def _posted(pairs: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rarest neighbours of each string: as many as the prefix filter needs."""
+    rarest_first = Window.partitionBy("id").orderBy("n", "pair")
+    return (pairs.join(counts, [*group, "pair"]).withColumn("rank", F.row_number().over(rarest_first))
+            .where(F.col("rank") <= F.col("len") - F.floor(F.col("len") * 4 / 10)).drop("rank", "n"))
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, group: Sequence[str], text: str,
                   self_join: bool, threshold: float = THRESHOLD) -> DataFrame:
-    """Candidate pairs with their Jaro score, kept when strictly above ``threshold``.
+    """``text_l, text_r, score`` of all pairs within ``group`` whose Jaro similarity is above ``threshold``.
 
-    Before any Python runs, each candidate is checked against an upper bound
-    computed in the JVM: with ``c`` common characters (counted with
-    multiplicity), Jaro is at most ``(c/|a| + c/|b| + 1) / 3``.  Only pairs
-    whose bound exceeds the threshold are scored exactly.
+    ``left`` and ``right`` hold distinct ``group + [text]`` rows, and ``threshold`` is 0.9
+    at least.  A self join returns pairs with ``text_l < text_r`` only.  Before any Python
+    runs, each candidate is checked against an upper bound computed in the JVM: with ``c``
+    common tokens, Jaro is at most ``(c/|a| + c/|b| + 1) / 3``.
     """
-    pairs = candidate_pairs(left, right, group, text, self_join)
-    ls = _token_sets(left, group, text).select(*group, F.col(text).alias("text_l"),
-                                               F.col("len").alias("len_l"), F.col("toks").alias("toks_l"))
-    rs = ls if self_join else _token_sets(right, group, text)
-    rs = rs.select(*group, F.col("text_l" if self_join else text).alias("text_r"),
-                   F.col("len_l" if self_join else "len").alias("len_r"),
-                   F.col("toks_l" if self_join else "toks").alias("toks_r"))
-    common = F.size(F.array_intersect("toks_l", "toks_r"))
+    words = [f"w{j}" for j in range(WORDS)]
+    sides = [_numbered(left, group, text)] + ([] if self_join else [_numbered(right, group, text)])
+
+    def counted(parts: list[DataFrame], *key: str) -> DataFrame:
+        every = parts[0] if self_join else parts[0].unionByName(parts[1])
+        return every.groupBy(*group, *key).agg(F.count("*").alias("n"))
+
+    tokens = [_tokens(side, group) for side in sides]
+    order = counted(tokens, "ch", "occ")
+    ordered = [stored(_ordered(side, order, group), "similarity-tokens") for side in tokens]
+    pairs = [_neighbours(side, group) for side in ordered]
+    rarity = counted(pairs, "pair")
+    posts = [_posted(side, rarity, group).join(texts.select("id", *words), "id") for side, texts in zip(pairs, sides)]
+
+    l = posts[0].select(*group, "pair", *[F.col(c).alias(f"{c}_l") for c in ("id", "len", *words)])
+    r = posts[-1].select(*group, "pair", *[F.col(c).alias(f"{c}_r") for c in ("id", "len", *words)])
+    # What the counts differ by can't be common, and a score above 0.9 needs more than
+    # 1.7 * l * r / (l + r) common characters.
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"w{j}_l").bitwiseXOR(F.col(f"w{j}_r"))) for j in range(WORDS)])
+    both = F.col("len_l") + F.col("len_r")
+    close = 10 * both * (both - apart) > 34 * F.col("len_l") * F.col("len_r")
+    if self_join:
+        close = close & (F.col("id_l") < F.col("id_r"))
+    candidates = l.join(r, [*group, "pair"]).where(close).select("id_l", "id_r").distinct()
+
+    def side(i: int, mark: str) -> DataFrame:
+        return sides[i].join(ordered[i].select("id", "tokens"), "id").select(
+            *(group if mark == "l" else []), *[F.col(c).alias(f"{c}_{mark}") for c in ("id", "text", "len", "tokens")])
+
+    common = F.size(F.array_intersect("tokens_l", "tokens_r"))
     bound = (common / F.col("len_l") + common / F.col("len_r") + 1) / 3
-    plausible = pairs.join(ls, [*group, "text_l"]).join(rs, [*group, "text_r"]).where(bound > threshold)
-    scored = plausible.select(*group, "text_l", "text_r").withColumn("score", jaro_similarity("text_l", "text_r"))
-    return scored.where(F.col("score") > threshold)
+    plausible = candidates.join(side(0, "l"), "id_l").join(side(-1, "r"), "id_r").where(bound > threshold)
+    if self_join:
+        plausible = plausible.select(*group, F.least("text_l", "text_r").alias("text_l"),
+                                     F.greatest("text_l", "text_r").alias("text_r"))
+    return plausible.select(*group, "text_l", "text_r").withColumn("score", jaro_similarity("text_l", "text_r")).where(F.col("score") > threshold)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], node: str) -> DataFrame:

@@ -15,13 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import REPORT_TOPICS, path_part
-from ledgerlake.operators import catalog, ingest
+from ledgerlake.functions.columns import REPORT_TOPICS, path_part, squash_whitespace
+from ledgerlake.operators import catalog, deliveries, ingest, labels
 from ledgerlake.operators.deliveries import Deliveries
 from ledgerlake.operators.layouts import LAYOUTS
+from ledgerlake.operators.reports import ACTIVITY, BUDGET_SUBHEADING, CATEGORY, EXPENSE_TITLE, localize_headers
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import SubsetTables, Tables, as_instant, exists, stored
 
+LABEL_DOMAINS = {"budget_expense": BUDGET_SUBHEADING, "quadrimester_expense": EXPENSE_TITLE, "local_activities": ACTIVITY}
 REPORT = ["city", "fiscal_year", "month"]
 WORKBOOKS_SCHEMA = ("city string, fiscal_year string, month string, period string, path string, "
                     "modification_time timestamp, reject_reason string, run string")
@@ -164,6 +166,56 @@ def ingest_delivered_workbooks(spark: SparkSession, base: str, out_root: str | N
     return reduce(DataFrame.unionByName, stacked)
 
 
+def ingest_health_employees(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Health staff lists as one typed table of posts, partitioned by fiscal year."""
+    return clean_table(spark, base, "health_employee_details", out_root)
+
+
+def amount_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every amount that a municipality changed by delivering a report's workbook again."""
+    t = Tables(spark, base)
+    return deliveries.amount_revisions(Deliveries(t.delivered_files, t.municipalities))
+
+
+def publish_english_reports(spark: SparkSession, base: str, clean_root: str | None = None,
+                            out_root: str | None = None) -> DataFrame:
+    """Write one table per topic with English headings and labels, and return all rows in common columns.
+
+    Rows come from the clean tables below ``clean_root``; without it these are brought up to
+    date first.  ``out_root`` is a new folder for this publication.  Labels match
+    the glossary whatever their city prefix and spacing, and stay as they are on a miss.
+    """
+    t = Tables(spark, base)
+    if clean_root is None:
+        clean_root = run_folder(spark, "clean_tables")
+        for topic in REPORT_TOPICS:
+            write_clean_table(t, topic, clean_root)
+    out = out_root or run_folder(spark, "english_reports")
+    published = []
+    for topic in REPORT_TOPICS:
+        layout, yearly = LAYOUTS[topic], topic != "budget_expense"
+        label, activities = layout.label_column, topic == "local_activities"
+        rows = read_clean_table(spark, clean_root, topic).withColumn(label, F.coalesce(label, F.lit("")))
+        rows, translated = labels.translate_rows(rows, label, LABEL_DOMAINS[topic], t.glossary, t.municipalities)
+        rows = rows.withColumn("translated", translated)
+        missed = squash_whitespace(label) if activities else F.col(label)
+        if activities:
+            rows, _ = labels.translate_rows(rows, "category", CATEGORY, t.glossary, t.municipalities)
+            rows = rows.withColumn("category", F.coalesce("_category", "category")).drop("_category")
+        rows = rows.withColumn(label, F.coalesce(F.col(f"_{label}"), missed)).drop(f"_{label}")
+        localize_headers(rows, layout, "en").write.parquet(f"{out}/{topic}")
+        stored_rows = spark.read.schema(localize_headers(rows, layout, "en").schema).parquet(f"{out}/{topic}").toDF(*rows.columns)
+        total = "" if activities else "_total"
+        published.append(stored_rows.select(
+            F.lit(topic).alias("topic"), "city", "fiscal_year",
+            (F.lit(None).cast("string") if yearly else F.col("month")).alias("month"), "row_no",
+            F.col(label).alias("label"), "translated",
+            (F.col("category") if activities else F.lit(None).cast("string")).alias("category"),
+            F.col("budget_total" if total else "allocation").alias("budget"), F.col(f"spent{total}").alias("spent"),
+            F.col(f"balance{total}").alias("balance"), "is_total"))
+    return reduce(DataFrame.unionByName, published)
+
+
 def refresh_pending_reports(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Clean only the report folders that have a workbook but no cleaned output yet.
 
