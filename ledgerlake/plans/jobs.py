@@ -63,8 +63,9 @@ def write_clean_table(tables, topic: str, out_root: str, complete: bool = True)
     """Clean the workbooks of one layout that the clean table does not reflect yet.
 
     A workbook is cleaned if its report has none so far, another one, or one of
-    another modification time.  With ``complete``, ``tables`` hold all workbooks
-    there are, and reports without one become empty.
+    another modification time.  ``tables`` hold all workbooks there are or, without
+    ``complete``, all of some folders.  Reports that have none left there become empty,
+    such as the one that a workbook belonged to before its fiscal year was corrected.
     """
     spark = tables.municipalities.sparkSession
     table = f"{out_root}/{topic}"
@@ -72,11 +73,15 @@ def write_clean_table(tables, topic: str, out_root: str, complete: bool = True)
     known = read_workbook_index(spark, out_root, topic)
     changed = chosen.join(known, _same(chosen, known, [*REPORT, "path", "modification_time"]), "left_anti")
     index = changed.select(*REPORT, "period", "path", "modification_time", "reject_reason")
-    if complete:
-        gone = known.where("path is not null").join(chosen, _same(known, chosen, REPORT), "left_anti")
-        index = index.unionByName(gone.select(*REPORT, "period", F.lit(None).cast("string").alias("path"),
-                                              F.lit(None).cast("timestamp").alias("modification_time"),
-                                              F.lit("no_workbook").alias("reject_reason")))
+    held = known.where("path is not null")
+    if not complete:
+        folders = tables.file_times().where(path_part("path", 3) == topic).select(
+            path_part("path", 2).alias("city"), path_part("path", 4).alias("period")).distinct()
+        held = held.join(folders, ["city", "period"], "left_semi").select(*known.columns)
+    gone = held.join(chosen, _same(held, chosen, REPORT), "left_anti")
+    index = index.unionByName(gone.select(*REPORT, "period", F.lit(None).cast("string").alias("path"),
+                                          F.lit(None).cast("timestamp").alias("modification_time"),
+                                          F.lit("no_workbook").alias("reject_reason")))
     index = stored(index, "changed-workbooks")
     if index.isEmpty():
         return
