@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import REPORT_TOPICS, path_part, squash_whitespace
 from ledgerlake.operators import catalog, deliveries, ingest, labels
@@ -46,11 +47,19 @@ def _append(df: DataFrame, path: str, run: str, partitions: list[str] | None = N
     out.write.partitionBy(*partitions or []).parquet(f"{path}/run={run}")
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """All runs below ``path``; empty before the first one."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def record(rows: DataFrame, path: str) -> None:
+    """Append those of ``rows`` that the table at ``path`` doesn't hold yet; a rerun over the same input adds none."""
+    known = _read(rows.sparkSession, path, T.StructType([*rows.schema.fields, T.StructField("run", T.StringType())]))
+    fresh = stored(rows.join(known, _same(rows, known, rows.columns), "left_anti"), "records")
+    if not fresh.isEmpty():
+        _append(fresh, path, _next_run(known))
+
+
 def read_workbook_index(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
     """The workbook behind each cleaned report, as of its latest run; null ``path`` if it is gone."""
     every = _read(spark, f"{out_root}/{topic}/workbooks", WORKBOOKS_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import BS_MONTHS, REPORT_TOPICS
 from ledgerlake.operators import analytics, catalog, harvest, ingest, labels, reports, requests, throttle
-from ledgerlake.plans.jobs import read_clean_table
+from ledgerlake.plans.jobs import read_clean_table, record
 from ledgerlake.sources import envelopes
 from ledgerlake.sources.tables import Tables, stored
 from ledgerlake.session import run_folder
@@ -105,9 +105,13 @@ def identical_reports_across_cities(spark: SparkSession, base: str) -> DataFrame
 # ------------------------------------------------------------------ ingest
 
 
-def load_report_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """Cached JSON envelopes, current and legacy, one row per record field."""
-    rows, _ = envelopes.load_report_envelopes(_t(spark, base).report_envelopes)
+def load_report_envelopes(spark: SparkSession, base: str, rejects: str | None = None) -> DataFrame:
+    """Cached JSON envelopes, current and legacy, one row per record field.
+
+    Documents that can't be parsed are recorded, once each, in a table at ``rejects``.
+    """
+    rows, unparsable = envelopes.load_report_envelopes(_t(spark, base).report_envelopes)
+    record(unparsable, rejects or run_folder(spark, "unparsable_envelopes"))
     return rows
 
 
@@ -428,9 +432,18 @@ def route_resources(spark: SparkSession, base: str) -> DataFrame:
                                        "target_path", "skip_reason")
 
 
-def harvest_manifest(spark: SparkSession, base: str) -> DataFrame:
-    """Files to fetch, one per landing path, newest crawl winning."""
-    return harvest.harvest_manifest(_routed(spark, base))
+def harvest_manifest(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Files to fetch, one per landing path, newest crawl winning.
+
+    They are recorded in the table ``manifest`` below ``out_root``, and titles that lead
+    to no file in ``skipped``, with the reason.  A rerun over the same pages adds nothing.
+    """
+    out = out_root or run_folder(spark, "harvest")
+    routed = stored(_routed(spark, base), "routed-resources")
+    manifest = stored(harvest.harvest_manifest(routed), "harvest-manifest")
+    record(manifest, f"{out}/manifest")
+    record(routed.where("skip_reason is not null").select("portal", "title", "skip_reason").distinct(), f"{out}/skipped")
+    return manifest
 
 
 def harvest_skip_report(spark: SparkSession, base: str) -> DataFrame:
