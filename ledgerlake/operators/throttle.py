@@ -49,7 +49,8 @@ def reset_gap_micros(capacity: float, rate: float, block: float) -> int:
     return int(max(Fraction(str(capacity)) / Fraction(str(rate)), Fraction(str(block))) * MICROS) + 1
 
 
-def _exact(x: float) -> Fraction | int:
+def exact(x: float | str) -> Fraction | int:
+    """A number as an integer if it is one, else as a fraction."""
     f = Fraction(str(x))
     return int(f) if f.denominator == 1 else f
 
@@ -60,8 +61,8 @@ class Bucket:
     __slots__ = ("cap", "per_micro", "block_us", "tokens", "last_refill", "blocked_until")
 
     def __init__(self, capacity: float, rate: float, block: float):
-        self.cap = _exact(capacity) * MICROS
-        self.per_micro = _exact(rate)
+        self.cap = exact(capacity) * MICROS
+        self.per_micro = exact(rate)
         self.block_us = int(Fraction(str(block)) * MICROS)
         self.tokens = self.cap
         self.last_refill = None

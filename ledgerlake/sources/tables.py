@@ -49,6 +49,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly below a folder, in text order; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in store.listStatus(place)) if store.exists(place) else []
+
+
 def as_instant(c: Column | str) -> Column:
     """Read a zone-less timestamp as a UTC instant.
 

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import exists
+from ledgerlake.sources.tables import exists, folder_names
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -57,6 +57,44 @@ def latest_by_key(log: DataFrame, keys: Sequence[str], order: Sequence[str] = ("
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+class CompactedLog:
+    """A table that micro-batches add to and whose reading time doesn't grow with their number.
+
+    ``fold`` drops the rows that no longer matter, such as all but the latest of a key.
+    Every ``every`` batches a new generation begins: a folder that starts from the
+    folded rows of the one before, its ``base``.  Readers open the newest generation
+    with a finished base, so at most ``every`` batches besides it.  A replayed batch
+    replaces its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame],
+                 every: int = 20):
+        self.spark, self.path, self.fold, self.every = spark, path, fold, every
+        self.schema = f"{schema}, batch_id long"
+
+    def _ready(self, generation: int) -> bool:
+        return generation == 0 or exists(self.spark, f"{self.path}/{generation:08d}/base/_SUCCESS")
+
+    def _rows(self, generation: int) -> DataFrame:
+        folder = f"{self.path}/{generation:08d}"
+        if not exists(self.spark, folder):
+            return self.spark.createDataFrame([], self.schema)
+        return self.fold(self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(folder))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one micro-batch."""
+        generation = batch_id // self.every
+        if not self._ready(generation):
+            self._rows(generation - 1).write.mode("overwrite").parquet(f"{self.path}/{generation:08d}/base")
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{self.path}/{generation:08d}/batch-{batch_id}")
+
+    def read(self) -> DataFrame:
+        """The folded rows of all batches."""
+        ready = (int(g) for g in reversed(folder_names(self.spark, self.path)) if self._ready(int(g)))
+        return self._rows(next(ready, 0))
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
