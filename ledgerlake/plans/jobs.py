@@ -31,38 +31,39 @@ WORKBOOKS_SCHEMA = ("city string, fiscal_year string, month string, period strin
 REJECTS_SCHEMA = "path string, row_no int, column int, text string, reason string, run string"
 
 
-def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+def same(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    """Join condition: all ``keys`` are equal, nulls among them."""
     return reduce(Column.__and__, [a[k].eqNullSafe(b[k]) for k in keys])
 
 
-def _next_run(index: DataFrame) -> str:
+def next_run(index: DataFrame) -> str:
     """A name for a run, after all earlier ones by text order and never used before."""
     last = index.agg(F.max("run")).first()[0]
     return f"{int(last.split('-')[0]) + 1 if last else 0:08d}-{uuid.uuid4().hex}"
 
 
-def _append(df: DataFrame, path: str, run: str, partitions: list[str] | None = None) -> None:
+def append_run(df: DataFrame, path: str, run: str, partitions: list[str] | None = None) -> None:
     """Write one run's rows.  Spark sizes the tasks, so one large partition gets several files."""
     out = df.drop("run").hint("rebalance", *[F.col(c) for c in partitions or []])
     out.write.partitionBy(*partitions or []).parquet(f"{path}/run={run}")
 
 
-def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+def read_runs(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """All runs below ``path``; empty before the first one."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def record(rows: DataFrame, path: str) -> None:
     """Append those of ``rows`` that the table at ``path`` doesn't hold yet; a rerun over the same input adds none."""
-    known = _read(rows.sparkSession, path, T.StructType([*rows.schema.fields, T.StructField("run", T.StringType())]))
-    fresh = stored(rows.join(known, _same(rows, known, rows.columns), "left_anti"), "records")
+    known = read_runs(rows.sparkSession, path, T.StructType([*rows.schema.fields, T.StructField("run", T.StringType())]))
+    fresh = stored(rows.join(known, same(rows, known, rows.columns), "left_anti"), "records")
     if not fresh.isEmpty():
-        _append(fresh, path, _next_run(known))
+        append_run(fresh, path, next_run(known))
 
 
 def read_workbook_index(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
     """The workbook behind each cleaned report, as of its latest run; null ``path`` if it is gone."""
-    every = _read(spark, f"{out_root}/{topic}/workbooks", WORKBOOKS_SCHEMA)
+    every = read_runs(spark, f"{out_root}/{topic}/workbooks", WORKBOOKS_SCHEMA)
     rest = [c for c in every.columns if c not in REPORT and c != "run"]
     last = every.groupBy(*REPORT).agg(F.max(F.struct("run", *rest)).alias("last"))
     return last.select(*REPORT, "last.*")
@@ -80,31 +81,31 @@ def write_clean_table(tables, topic: str, out_root: str, complete: bool = True)
     table = f"{out_root}/{topic}"
     chosen = stored(ingest.chosen_workbooks(tables, LAYOUTS[topic]), "chosen-workbooks")
     known = read_workbook_index(spark, out_root, topic)
-    changed = chosen.join(known, _same(chosen, known, [*REPORT, "path", "modification_time"]), "left_anti")
+    changed = chosen.join(known, same(chosen, known, [*REPORT, "path", "modification_time"]), "left_anti")
     index = changed.select(*REPORT, "period", "path", "modification_time", "reject_reason")
     held = known.where("path is not null")
     if not complete:
         folders = tables.file_times().where(path_part("path", 3) == topic).select(
             path_part("path", 2).alias("city"), path_part("path", 4).alias("period")).distinct()
         held = held.join(folders, ["city", "period"], "left_semi").select(*known.columns)
-    gone = held.join(chosen, _same(held, chosen, REPORT), "left_anti")
+    gone = held.join(chosen, same(held, chosen, REPORT), "left_anti")
     index = index.unionByName(gone.select(*REPORT, "period", F.lit(None).cast("string").alias("path"),
                                           F.lit(None).cast("timestamp").alias("modification_time"),
                                           F.lit("no_workbook").alias("reject_reason")))
     index = stored(index, "changed-workbooks")
     if index.isEmpty():
         return
-    run = _next_run(known)
+    run = next_run(known)
     cleaned = ingest.ingest(tables, topic, stored(changed, "workbooks-to-clean"))
-    _append(cleaned.rows, f"{table}/rows", run, [c for c in ("fiscal_year", "month") if c in cleaned.rows.columns])
-    _append(cleaned.rejects, f"{table}/rejects", run)
-    _append(index, f"{table}/workbooks", run)
+    append_run(cleaned.rows, f"{table}/rows", run, [c for c in ("fiscal_year", "month") if c in cleaned.rows.columns])
+    append_run(cleaned.rejects, f"{table}/rejects", run)
+    append_run(index, f"{table}/workbooks", run)
 
 
 def read_clean_table(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
     """The rows of one clean table.  Filters on fiscal year and month skip the files of other periods."""
     schema = _clean_schema(topic)
-    rows = _read(spark, f"{out_root}/{topic}/rows", f"{schema}, run string")
+    rows = read_runs(spark, f"{out_root}/{topic}/rows", f"{schema}, run string")
     current = read_workbook_index(spark, out_root, topic).select("run", "path")
     # Reading moves partition columns to the end.
     return rows.join(current, ["run", "path"], "left_semi").select(*[c.split()[0] for c in schema.split(", ")])
@@ -113,7 +114,7 @@ def read_clean_table(spark: SparkSession, out_root: str, topic: str) -> DataFram
 def read_rejects(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
     """The rejected workbooks and cells behind the current state of one clean table."""
     current = read_workbook_index(spark, out_root, topic).select("run", "path")
-    return _read(spark, f"{out_root}/{topic}/rejects", REJECTS_SCHEMA).join(
+    return read_runs(spark, f"{out_root}/{topic}/rejects", REJECTS_SCHEMA).join(
         current, ["run", "path"], "left_semi").drop("run")
 
 
@@ -162,10 +163,10 @@ def ingest_delivered_workbooks(spark: SparkSession, base: str, out_root: str | N
     out = out_root or run_folder(spark, "delivered")
     t = Tables(spark, base)
     found = Deliveries(t.delivered_files, t.municipalities)
-    known = _read(spark, f"{out}/quarantine", "delivery_id long, path string, reason string, run string")
+    known = read_runs(spark, f"{out}/quarantine", "delivery_id long, path string, reason string, run string")
     fresh = stored(found.quarantine.join(known, "delivery_id", "left_anti"), "quarantined")
     if not fresh.isEmpty():
-        _append(fresh, f"{out}/quarantine", _next_run(known))
+        append_run(fresh, f"{out}/quarantine", next_run(known))
     stacked = []
     for topic in REPORT_TOPICS:
         write_clean_table(found, topic, out)
@@ -279,7 +280,7 @@ def read_landing(spark: SparkSession, base: str, changes: str) -> DataFrame:
     a path counts, and one without a length is a deletion.  A folder whose files
     are all deleted has no rows left.
     """
-    every = _read(spark, changes, CHANGES_SCHEMA)
+    every = read_runs(spark, changes, CHANGES_SCHEMA)
     # Versions are told apart without their bytes.
     last = every.groupBy("path").agg(F.max("run").alias("run"))
     changed = every.join(last, ["path", "run"], "left_semi").where("length is not null")
@@ -293,7 +294,7 @@ def _record(spark: SparkSession, changes: str, files: DataFrame) -> None:
     """Append changed files, unless there are none."""
     files = stored(files, "landing-changes")
     if not files.isEmpty():
-        _append(files, changes, _next_run(_read(spark, changes, CHANGES_SCHEMA)))
+        append_run(files, changes, next_run(read_runs(spark, changes, CHANGES_SCHEMA)))
 
 
 def _validated(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import BS_MONTHS, REPORT_TOPICS
-from ledgerlake.operators import analytics, catalog, harvest, ingest, labels, reports, requests, throttle
+from ledgerlake.operators import (
+    analytics, catalog, checks, harvest, ingest, labels, over_time, reports, requests, throttle,
+)
 from ledgerlake.plans.jobs import read_clean_table, record
 from ledgerlake.sources import envelopes
 from ledgerlake.sources.tables import Tables, stored
@@ -115,17 +117,19 @@ def load_report_envelopes(spark: SparkSession, base: str, rejects: str | None =
     return rows
 
 
-def write_report_envelopes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def write_report_envelopes(spark: SparkSession, base: str, out_dir: str | None = None,
+                           clean_root: str | None = None) -> DataFrame:
     """Write one envelope per monthly partition and summarise what was written."""
     out = out_dir or run_folder(spark, "report_envelopes")
-    envelopes.write_report_envelopes(_clean(spark, base, "budget_expense"), out)
+    envelopes.write_report_envelopes(_clean(spark, base, "budget_expense", clean_root), out)
     return envelopes.written_envelope_summary(spark, out)
 
 
-def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None,
+                      clean_root: str | None = None) -> DataFrame:
     """Write the activity table as CSV per fiscal year and count what was written."""
     out = out_dir or run_folder(spark, "activities_csv")
-    rows = _clean(spark, base, "local_activities")
+    rows = _clean(spark, base, "local_activities", clean_root)
     envelopes.export_csv(rows, out, partition_by="fiscal_year")
     back = envelopes.read_csv(spark, out, "city string, " + ", ".join(
         f"{c} string" for c in rows.columns if c not in ("city", "fiscal_year")) + ", fiscal_year string")
@@ -166,66 +170,69 @@ def local_activities_report(spark: SparkSession, base: str, selector: Sequence[s
 
 
 def quadrimester_terms(spark: SparkSession, base: str,
-                       terms: Sequence[str] = ("first", "second", "third", "total")) -> DataFrame:
+                       terms: Sequence[str] = ("first", "second", "third", "total"),
+                       clean_root: str | None = None) -> DataFrame:
     """Four-month rows reshaped to one row per requested term."""
-    return reports.quadrimester_terms(_clean(spark, base, "quadrimester_expense"), terms)
+    return reports.quadrimester_terms(_clean(spark, base, "quadrimester_expense", clean_root), terms)
 
 
-def _periods(spark: SparkSession, base: str) -> DataFrame:
-    be = _clean(spark, base, "budget_expense").select(
+def _periods(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    be = _clean(spark, base, "budget_expense", clean_root).select(
         F.lit("budget_expense").alias("topic"), "city", F.col("month").alias("period"))
-    qe = _clean(spark, base, "quadrimester_expense").select(
+    qe = _clean(spark, base, "quadrimester_expense", clean_root).select(
         F.lit("quadrimester_expense").alias("topic"), "city", F.col("fiscal_year").alias("period"))
-    la = _clean(spark, base, "local_activities").select(
+    la = _clean(spark, base, "local_activities", clean_root).select(
         F.lit("local_activities").alias("topic"), "city", F.col("fiscal_year").alias("period"))
     return be.unionByName(qe).unionByName(la)
 
 
-def report_filter_options(spark: SparkSession, base: str) -> DataFrame:
+def report_filter_options(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Periods on offer per city and topic, in calendar order."""
-    return reports.report_filter_options(_periods(spark, base))
+    return reports.report_filter_options(_periods(spark, base, clean_root=clean_root))
 
 
 def multi_topic_reports(spark: SparkSession, base: str, topics: Sequence[str] | None = None,
-                        cities: Sequence[str] | None = None, periods: Sequence[str] | None = None) -> DataFrame:
+                        cities: Sequence[str] | None = None, periods: Sequence[str] | None = None,
+                        clean_root: str | None = None) -> DataFrame:
     """Status of every cell of a (topic, city, period) request grid."""
     from ledgerlake.operators.grid import multi_topic_reports as grid
 
     t = _t(spark, base)
     topics = list(topics) if topics is not None else [
         "budget_expense", "quadrimester_expense", "local_activities", "health_employee_details", "misc"]
-    return grid(_periods(spark, base), t.municipalities, topics, cities, periods)
+    return grid(_periods(spark, base, clean_root=clean_root), t.municipalities, topics, cities, periods)
 
 
 def lookup_balances(spark: SparkSession, base: str, city: str = "bhairavnagar", month: str = "asoj",
-                    names: Sequence[str | None] = (None, "शिक्षा शाखा", "सडक शाखा")) -> DataFrame:
+                    names: Sequence[str | None] = (None, "शिक्षा शाखा", "सडक शाखा"),
+                    clean_root: str | None = None) -> DataFrame:
     """Monthly balances by subheading name; a null name finds the total row."""
-    return reports.lookup_balances(_clean(spark, base, "budget_expense"), city, month, names)
+    return reports.lookup_balances(_clean(spark, base, "budget_expense", clean_root), city, month, names)
 
 
 def chart_series(spark: SparkSession, base: str,
                  columns: Sequence[str] = ("title", "first_spent", "second_spent", "third_spent",
-                                           "fourth_spent")) -> DataFrame:
+                                           "fourth_spent"), clean_root: str | None = None) -> DataFrame:
     """Chart columns of the four-month detail rows; absent columns read as 0."""
-    qe = _clean(spark, base, "quadrimester_expense").where(~F.col("is_total"))
+    qe = _clean(spark, base, "quadrimester_expense", clean_root).where(~F.col("is_total"))
     return reports.chart_series(qe, columns)
 
 
-def preview_rows(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+def preview_rows(spark: SparkSession, base: str, n: int = 20, clean_root: str | None = None) -> DataFrame:
     """The first rows of the monthly report in a fixed order."""
     t = _t(spark, base)
-    report = reports.budget_expense_report(_clean(spark, base, "budget_expense"), t.glossary, ["all"],
+    report = reports.budget_expense_report(_clean(spark, base, "budget_expense", clean_root), t.glossary, ["all"],
                                            lang="ne")
     return reports.preview_rows(report, n)
 
 
 def order_as_requested(spark: SparkSession, base: str, cities: Sequence[str] | None = None,
-                       months: Sequence[str] | None = None) -> DataFrame:
+                       months: Sequence[str] | None = None, clean_root: str | None = None) -> DataFrame:
     """Monthly totals numbered in the requested city and month order."""
     t = _t(spark, base)
     if months is None:
         months = list(reversed(BS_MONTHS))
-    report = reports.budget_expense_report(_clean(spark, base, "budget_expense"), t.glossary, ["total"],
+    report = reports.budget_expense_report(_clean(spark, base, "budget_expense", clean_root), t.glossary, ["total"],
                                            lang="ne")
     return reports.order_as_requested(report, cities, months)
 
@@ -243,100 +250,101 @@ def scan_report_partitions(spark: SparkSession, base: str, cities: Sequence[str]
     return reports.scan_report_partitions(be, cities, months)
 
 
-def report_totals(spark: SparkSession, base: str) -> DataFrame:
+def report_totals(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Stored total rows of all three layouts in one table."""
-    return reports.report_totals(_clean(spark, base, "budget_expense"), _clean(spark, base, "quadrimester_expense"),
-                                 _clean(spark, base, "local_activities"))
+    return reports.report_totals(*[_clean(spark, base, topic, clean_root) for topic in REPORT_TOPICS])
 
 
 # ------------------------------------------------------------------ analytics
 
 
-def null_profile(spark: SparkSession, base: str) -> DataFrame:
+def null_profile(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Null count per column of the clean monthly table."""
-    return analytics.null_profile(_clean(spark, base, "budget_expense"))
+    return analytics.null_profile(_clean(spark, base, "budget_expense", clean_root))
 
 
-def union_years_distinct(spark: SparkSession, base: str, city: str = "bhairavnagar") -> DataFrame:
+def union_years_distinct(spark: SparkSession, base: str, city: str = "bhairavnagar",
+                         clean_root: str | None = None) -> DataFrame:
     """Four-month rows of one city over all years, repeated rows collapsed within a year."""
-    return analytics.union_years_distinct(_clean(spark, base, "quadrimester_expense"), city)
+    return analytics.union_years_distinct(_clean(spark, base, "quadrimester_expense", clean_root), city)
 
 
 def compare_years_by_code(spark: SparkSession, base: str, year_a: str = "2079-80", year_b: str = "2080-81",
-                          measure: str = "spent_total") -> DataFrame:
+                          measure: str = "spent_total", clean_root: str | None = None) -> DataFrame:
     """One measure of four-month expense heads in two years, matched by code."""
-    return analytics.compare_years_by_code(_clean(spark, base, "quadrimester_expense"), year_a, year_b, measure)
+    return analytics.compare_years_by_code(_clean(spark, base, "quadrimester_expense", clean_root), year_a, year_b, measure)
 
 
 def compare_years_wide(spark: SparkSession, base: str, year_a: str = "2079-80",
-                       year_b: str = "2080-81") -> DataFrame:
+                       year_b: str = "2080-81", clean_root: str | None = None) -> DataFrame:
     """Two years of four-month expense heads side by side."""
-    return analytics.compare_years_wide(_clean(spark, base, "quadrimester_expense"), year_a, year_b)
+    return analytics.compare_years_wide(_clean(spark, base, "quadrimester_expense", clean_root), year_a, year_b)
 
 
 def compare_years_title(spark: SparkSession, base: str, year_a: str = "2079-80", year_b: str = "2080-81",
-                        title: str = "इन्धन", measure: str = "spent_total") -> DataFrame:
+                        title: str = "इन्धन", measure: str = "spent_total", clean_root: str | None = None) -> DataFrame:
     """The two-year comparison of one expense head chosen by its first-year title."""
-    return analytics.compare_years_title(_clean(spark, base, "quadrimester_expense"), year_a, year_b, title,
+    return analytics.compare_years_title(_clean(spark, base, "quadrimester_expense", clean_root), year_a, year_b, title,
                                          measure)
 
 
-def monthly_spending_trend(spark: SparkSession, base: str) -> DataFrame:
+def monthly_spending_trend(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Monthly spending with its running total through the fiscal year."""
-    return analytics.monthly_spending_trend(_clean(spark, base, "budget_expense"))
+    return analytics.monthly_spending_trend(_clean(spark, base, "budget_expense", clean_root))
 
 
-def budget_execution_ranking(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def budget_execution_ranking(spark: SparkSession, base: str, k: int = 10, clean_root: str | None = None) -> DataFrame:
     """Top cities per fiscal year by share of budget spent."""
-    return analytics.budget_execution_ranking(_clean(spark, base, "quadrimester_expense"), k)
+    return analytics.budget_execution_ranking(_clean(spark, base, "quadrimester_expense", clean_root), k)
 
 
-def total_row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+def total_row_reconciliation(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Stored monthly totals checked against their detail rows."""
-    return analytics.total_row_reconciliation(_clean(spark, base, "budget_expense"))
+    return analytics.total_row_reconciliation(_clean(spark, base, "budget_expense", clean_root))
 
 
-def capital_spending_share(spark: SparkSession, base: str) -> DataFrame:
+def capital_spending_share(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Share of yearly spending that went to capital, per city."""
-    return analytics.capital_spending_share(_clean(spark, base, "budget_expense"))
+    return analytics.capital_spending_share(_clean(spark, base, "budget_expense", clean_root))
 
 
-def approx_spending_quantiles(spark: SparkSession, base: str) -> DataFrame:
+def approx_spending_quantiles(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of monthly spending per fiscal year."""
-    return analytics.approx_spending_quantiles(_clean(spark, base, "budget_expense"))
+    return analytics.approx_spending_quantiles(_clean(spark, base, "budget_expense", clean_root))
 
 
-def monthly_vs_quadrimester(spark: SparkSession, base: str) -> DataFrame:
+def monthly_vs_quadrimester(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Yearly spending from monthly totals against the four-month report total, per city."""
-    return analytics.monthly_vs_quadrimester(_clean(spark, base, "budget_expense"),
-                                             _clean(spark, base, "quadrimester_expense"))
+    return analytics.monthly_vs_quadrimester(_clean(spark, base, "budget_expense", clean_root),
+                                             _clean(spark, base, "quadrimester_expense", clean_root))
 
 
-def activity_hierarchy(spark: SparkSession, base: str) -> DataFrame:
+def activity_hierarchy(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Programs and sub-activities of the activity reports, with parents."""
-    return analytics.activity_hierarchy(_clean(spark, base, "local_activities"))
+    return analytics.activity_hierarchy(_clean(spark, base, "local_activities", clean_root))
 
 
-def activity_category_summary(spark: SparkSession, base: str) -> DataFrame:
+def activity_category_summary(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Allocation and spending per activity category, programs only."""
-    return analytics.activity_category_summary(_clean(spark, base, "local_activities"))
+    return analytics.activity_category_summary(_clean(spark, base, "local_activities", clean_root))
 
 
-def top_activities_by_allocation(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+def top_activities_by_allocation(spark: SparkSession, base: str, k: int = 5,
+                                 clean_root: str | None = None) -> DataFrame:
     """The largest programs by allocation per city and year."""
-    return analytics.top_activities_by_allocation(_clean(spark, base, "local_activities"), k)
+    return analytics.top_activities_by_allocation(_clean(spark, base, "local_activities", clean_root), k)
 
 
-def expense_peer_comparison(spark: SparkSession, base: str) -> DataFrame:
+def expense_peer_comparison(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """How each city divides its yearly spending among expense heads, beside cities of its kind."""
-    return analytics.expense_peer_comparison(_clean(spark, base, "quadrimester_expense"), _t(spark, base).municipalities)
+    return analytics.expense_peer_comparison(_clean(spark, base, "quadrimester_expense", clean_root), _t(spark, base).municipalities)
 
 
-def missing_reports(spark: SparkSession, base: str) -> DataFrame:
+def missing_reports(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Reports that cities still owe for the fiscal years in which they published anything."""
     cleaned = []
     for topic in REPORT_TOPICS:
-        rows = _clean(spark, base, topic)
+        rows = _clean(spark, base, topic, clean_root)
         month = F.col("month") if "month" in rows.columns else F.lit(None).cast("string")
         cleaned.append(rows.select(F.lit(topic).alias("topic"), "city", "fiscal_year", month.alias("month")).distinct())
     month = F.when(F.col("topic") == "budget_expense", F.col("period"))
@@ -344,46 +352,66 @@ def missing_reports(spark: SparkSession, base: str) -> DataFrame:
     return analytics.missing_reports(landed, reduce(DataFrame.unionByName, cleaned))
 
 
+def audit_report_arithmetic(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    """Amounts of cleaned reports that contradict the other amounts of their row."""
+    return reduce(DataFrame.unionByName, [checks.audit_arithmetic(_clean(spark, base, topic, clean_root), topic)
+                                          for topic in REPORT_TOPICS])
+
+
+def budget_amendments(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    """Budget lines that a city raised or cut during the fiscal year."""
+    return over_time.budget_amendments(_clean(spark, base, "budget_expense", clean_root))
+
+
+def recurring_activities(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    """Programs that a city funds again in successive yearly reports."""
+    return over_time.recurring_activities(_clean(spark, base, "local_activities", clean_root))
+
+
+def vacant_health_posts(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    """Health posts that stay vacant, per fiscal year, province and post."""
+    return over_time.vacant_posts(_clean(spark, base, "health_employee_details", clean_root), _t(spark, base).municipalities)
+
+
 # ------------------------------------------------------------------ labels
 
 
-def _label_rows(spark: SparkSession, base: str) -> DataFrame:
-    return labels.label_rows(_clean(spark, base, "budget_expense"), _clean(spark, base, "quadrimester_expense"),
-                             _clean(spark, base, "local_activities"))
+def _label_rows(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    return labels.label_rows(*[_clean(spark, base, topic, clean_root) for topic in REPORT_TOPICS])
 
 
-def translate_labels(spark: SparkSession, base: str) -> DataFrame:
+def translate_labels(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Every distinct report label with its English glossary target."""
-    return labels.translate_labels(_label_rows(spark, base), _t(spark, base).glossary)
+    return labels.translate_labels(_label_rows(spark, base, clean_root=clean_root), _t(spark, base).glossary)
 
 
-def glossary_suggestions(spark: SparkSession, base: str) -> DataFrame:
+def glossary_suggestions(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Glossary entries proposed for untranslated labels from their closest translated variant."""
-    return labels.glossary_suggestions(translate_labels(spark, base), _t(spark, base).glossary)
+    return labels.glossary_suggestions(translate_labels(spark, base, clean_root=clean_root), _t(spark, base).glossary)
 
 
-def untranslated_labels(spark: SparkSession, base: str) -> DataFrame:
+def untranslated_labels(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Labels missing from the glossary, ranked by how many rows carry them."""
-    return labels.untranslated_labels(_label_rows(spark, base), _t(spark, base).glossary)
+    return labels.untranslated_labels(_label_rows(spark, base, clean_root=clean_root), _t(spark, base).glossary)
 
 
-def _raw_labels(spark: SparkSession, base: str) -> DataFrame:
+def _raw_labels(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     t = _t(spark, base)
     names = ingest.raw_monthly_names(t).select(F.lit("budget_subheading").alias("domain"), "city", "raw")
-    rest = _label_rows(spark, base).where(F.col("domain") != "budget_subheading").select(
+    rest = _label_rows(spark, base, clean_root=clean_root).where(F.col("domain") != "budget_subheading").select(
         "domain", "city", F.col("source").alias("raw"))
     return names.unionByName(rest)
 
 
-def normalize_labels(spark: SparkSession, base: str) -> DataFrame:
+def normalize_labels(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Every distinct raw label with its normalised form and glossary coverage."""
     t = _t(spark, base)
-    return labels.normalize_labels(_raw_labels(spark, base), t.municipalities, t.glossary)
+    return labels.normalize_labels(_raw_labels(spark, base, clean_root=clean_root), t.municipalities, t.glossary)
 
 
-def label_variant_clusters(spark: SparkSession, base: str) -> DataFrame:
+def label_variant_clusters(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Spelling variants of labels grouped by transitive Jaro similarity."""
-    return labels.label_variant_clusters(normalize_labels(spark, base))
+    return labels.label_variant_clusters(normalize_labels(spark, base, clean_root=clean_root))
 
 
 # ------------------------------------------------------------------ harvest
@@ -466,6 +494,11 @@ def portal_freshness(spark: SparkSession, base: str) -> DataFrame:
     return harvest.portal_freshness(harvest.extract_dataset_cards(t.portal_pages), t.portal_pages)
 
 
+def portal_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Datasets added, modified or withdrawn between a portal's successive crawls."""
+    return over_time.portal_changes(stored(harvest.extract_dataset_cards(_t(spark, base).portal_pages), "dataset-cards"))
+
+
 # ------------------------------------------------------------------ requests
 
 

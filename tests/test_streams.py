@@ -92,3 +92,79 @@ def test_request_rate_matches_batch(spark, sf001):
     got = streams.request_rate_per_minute(spark, sf001).collect()
     assert bag((r.route, r.window_start.replace(tzinfo=None), r.n_requests, r.n_clients) for r in got) == \
         bag((r.route, r.m, r.n, r.c) for r in want)
+
+
+@pytest.fixture()
+def small_batches(monkeypatch):
+    """Streams take one file a batch, and stored tables start a generation every two batches."""
+    from functools import partial
+
+    from ledgerlake.streaming import jobs as stream_jobs
+
+    whole, log = stream_jobs.table_stream, stream_jobs.CompactedLog
+    monkeypatch.setattr(stream_jobs, "table_stream", lambda *a: whole(*a, max_files=1))
+    monkeypatch.setattr(stream_jobs, "CompactedLog", partial(log, every=2))
+    return stream_jobs
+
+
+def test_catalog_and_requests_stay_right_over_generations(spark, odd, tmp_path, small_batches):
+    from ledgerlake.sources.tables import folder_names
+
+    base, root = tmp_path / "base", str(tmp_path / "run")
+    base.mkdir()
+    in_files(spark, odd, "landed_files", 5, base)
+    got = small_batches.catalog_stream(spark, str(base), root)
+    assert bag(got.collect()) == bag(queries.file_catalog(spark, odd).collect())
+    assert folder_names(spark, f"{root}/catalog") == ["00000000", "00000001", "00000002"]
+    assert sum("00000002" not in f for f in got.inputFiles()) == 0
+
+    # Requests in any order of arrival, so late ones must take their place.
+    base, root = tmp_path / "requests", str(tmp_path / "requests-run")
+    base.mkdir()
+    in_files(spark, odd, "upload_requests", 5, base)
+    got = small_batches.apply_dataset_requests_stream(spark, str(base), root).select(
+        "path", "source", "size", "modification_time").collect()
+    assert bag(got) == bag(sequential_listing(spark, odd))
+
+
+def test_late_requests_between_an_add_and_its_removal(spark):
+    """Requests made up for the test; folding what arrived so far must not change what late ones do."""
+    import datetime as dt
+    import itertools
+
+    from ledgerlake.streaming.jobs import REQUESTS_SCHEMA, apply_requests, requests_that_matter
+
+    day = [dt.datetime(2024, 1, n) for n in range(1, 6)]
+    made = [(1, "add", "p", day[0], 10), (2, "remove", "p", day[1], None), (3, "add", "p", day[2], 30),
+            (4, "add", "p", day[3], 40), (5, "remove", "q", day[4], None)]
+    landed = spark.createDataFrame([("p", 1, day[0]), ("q", 2, day[0])],
+                                   "path string, length bigint, modification_time timestamp_ntz")
+    schema = f"{REQUESTS_SCHEMA}, batch_id long"
+    for early in itertools.combinations(made, 3):
+        first = requests_that_matter(spark.createDataFrame([(*r, 0) for r in early], schema))
+        rest = spark.createDataFrame([(*r, 1) for r in made if r not in early], schema).drop("batch_id")
+        got = apply_requests(requests_that_matter(first.unionByName(rest).withColumn("batch_id", F.lit(1))), landed)
+        assert {(r.path, r.present, r.size) for r in got.collect()} >= {("p", True, 30)}
+        assert [r.present for r in got.collect() if r.path == "q"] == [False]
+
+
+def test_throttling_over_late_events(spark, sf001, tmp_path, small_batches):
+    """Every seventh event of the hour before a file ends is delivered with the next file."""
+    import time
+
+    base, root = tmp_path / "base", str(tmp_path / "run")
+    base.mkdir()
+    events = Tables(spark, sf001).api_requests
+    start, end = events.agg(F.min("ts"), F.max("ts")).first()
+    cuts = [start + (end - start) * k / 3 for k in (1, 2, 3)]
+    sent = F.lit(0)
+    for cut in cuts[:-1]:
+        late = (F.col("event_id") % 7 == 0) & (F.col("ts") >= F.lit(cut) - F.expr("interval 1 hour"))
+        sent = sent + ((F.col("ts") >= F.lit(cut)) | late).cast("int")
+    for part in range(3):
+        events.where(sent == part).coalesce(1).write.mode("append").parquet(f"{base}/api_requests.parquet")
+        time.sleep(0.1)
+    got = small_batches.throttle_requests_stream(spark, str(base), root)
+    assert bag(got.collect()) == bag(queries.throttle_requests(spark, sf001).collect())
+    logged = spark.read.parquet(f"{root}/decisions")
+    assert got.count() <= logged.count() < 1.2 * got.count()
