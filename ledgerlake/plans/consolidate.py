@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import BS_MONTHS, REPORT_TOPICS, devanagari_fiscal_year, parse_amount, path_part
-from ledgerlake.operators import ingest
+from ledgerlake.operators import ingest, requests
 from ledgerlake.operators.layouts import CATEGORY_NEPALI, LAYOUTS, Layout
 from ledgerlake.plans.jobs import REPORT, append_run, next_run, read_runs, record, same
+from ledgerlake.plans.queries import harvest_manifest
 from ledgerlake.session import run_folder
 from ledgerlake.sources.envelopes import NUMERIC_VARIANT, parse_envelopes
 from ledgerlake.sources.tables import Tables, stored
@@ -117,3 +118,9 @@ def consolidate_reports(spark: SparkSession, base: str, out_root: str | None = N
             F.col("budget_total" if total else "allocation").alias("budget"), F.col(f"spent{total}").alias("spent"),
             F.col(f"balance{total}").alias("balance"), "is_total"))
     return reduce(DataFrame.unionByName, shown)
+
+
+def unmet_report_requests(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Reports that API users ask for but the store lacks, by demand, with the portal file that would fill the gap."""
+    return requests.unmet_requests(Tables(spark, base).api_requests, consolidate_reports(spark, base, out_root),
+                                   harvest_manifest(spark, base))

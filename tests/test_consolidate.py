@@ -9,7 +9,8 @@ from helpers import bag
 from ledgerlake.functions.columns import BS_MONTHS, REPORT_TOPICS
 from ledgerlake.operators import ingest
 from ledgerlake.operators.layouts import LAYOUTS
-from ledgerlake.plans.consolidate import consolidate_reports
+from ledgerlake.plans import queries
+from ledgerlake.plans.consolidate import consolidate_reports, unmet_report_requests
 from ledgerlake.sources.tables import Tables
 
 DIGITS = str.maketrans("०१२३४५६७८९", "0123456789")
@@ -99,3 +100,26 @@ def test_changed_emptied_and_unreadable_envelopes(spark, odd, tmp_path):
         ("a", 1, "Road", Decimal("2.35")), ("a", 2, "", None)]
     assert [tuple(r)[:2] for r in spark.read.parquet(f"{out}/quarantine").select("path", "reason").collect()] == [
         ("landing/c/local_activities/2090-91/data.json", "unparsable")]
+
+
+def test_unmet_requests(spark, sf001, odd):
+    def value(query, key):
+        found = [p.partition("=") for p in (query or "").split("&") if p.split("=")[0] == key]
+        return found[0][2] if found and found[0][1] else None
+
+    for base in (sf001, odd):
+        held = {r[:3] for r in replay(spark, base)}
+        anything = {r[:2] for r in held}
+        asked = {}
+        for r in {r.event_id: r for r in Tables(spark, base).api_requests.collect()}.values():
+            topic, city, year = r.route.removeprefix("/api/"), value(r.query, "city"), value(r.query, "year")
+            if r.method == "GET" and r.route.startswith("/api/") and topic in REPORT_TOPICS and city is not None:
+                if (topic, city) not in anything if year is None else (topic, city, year) not in held:
+                    asked.setdefault((topic, city, year), []).append(r)
+        urls = {}
+        manifest = sorted(queries.harvest_manifest(spark, base).collect(), key=lambda r: r.target_path, reverse=True)
+        for r in sorted(manifest, key=lambda r: r.fetched_at):
+            urls[r.topic, r.city, r.fiscal_year] = r.url
+        want = [(*k, len(v), len({r.client_ip for r in v}), max(r.ts for r in v), k[2] and urls.get(k)) for k, v in asked.items()]
+        assert want
+        assert bag(unmet_report_requests(spark, base).collect()) == bag(want)
