@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import BS_MONTHS, REPORT_TOPICS
 from ledgerlake.operators import (
-    analytics, catalog, checks, harvest, ingest, labels, over_time, reports, requests, throttle,
+    analytics, catalog, checks, forecast, harvest, ingest, labels, over_time, peers, reports, requests, throttle,
 )
 from ledgerlake.plans.jobs import read_clean_table, record
 from ledgerlake.sources import envelopes
@@ -340,6 +340,16 @@ def expense_peer_comparison(spark: SparkSession, base: str, clean_root: str | No
     return analytics.expense_peer_comparison(_clean(spark, base, "quadrimester_expense", clean_root), _t(spark, base).municipalities)
 
 
+def spending_profile_groups(spark: SparkSession, base: str, k: int = 8, clean_root: str | None = None) -> DataFrame:
+    """Cities in ``k`` groups that divide their spending among expense heads alike."""
+    return peers.profile_groups(peers.spending_profiles(_clean(spark, base, "quadrimester_expense", clean_root)), k)
+
+
+def spending_forecast(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
+    """Each city's spending in every month of the latest fiscal year, as earlier years foretell it."""
+    return forecast.spending_forecast(_clean(spark, base, "budget_expense", clean_root))
+
+
 def missing_reports(spark: SparkSession, base: str, clean_root: str | None = None) -> DataFrame:
     """Reports that cities still owe for the fiscal years in which they published anything."""
     cleaned = []
