@@ -9,10 +9,10 @@ tells the most frequent words apart and predicts a shared class for the others;
 word of such a class has the class's probability times its share of the class's
 words.  Counts of common words travel to the tasks, those of all others are joined.
 
-Training
-is spread over the corpus too: in each round every task starts from the shared
-parameters, masks one word in eight of all its documents, and learns from them;
-the parameters that come back are averaged, weighted by words learned from.
+Training is spread over the corpus too: in each round every task starts from the
+shared parameters and learns from its documents; the parameters that come back are
+averaged, weighted by words learned from.  The rounds divide all words of the corpus
+among them, so each word is masked and predicted once.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.text import LETTERS, blocks, mix
+from ledgerlake.llm.workers import frugal
 from ledgerlake.sources.tables import stored
 
 #: The output is a choice of one of GROUPS groups, then of one of MEMBERS words in it.
@@ -37,7 +39,6 @@ SHARED = 512
 COMMON = 1 << 18
 WIDTH = 16
 AROUND = (-2, -1, 1, 2)
-MASKED = 8
 CHUNK = 4096
 
 
@@ -100,8 +101,8 @@ def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(inside, classes[np.clip(place, 0, max(0, len(classes) - 1))], CLASSES)
 
 
-def masked_places(words: np.ndarray, first: np.ndarray, turn: int) -> np.ndarray:
-    """The places of a block that round ``turn`` learns to predict, one in ``MASKED``.
+def masked_places(words: np.ndarray, first: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The places of a block that round ``turn`` learns to predict; every place belongs to one of the rounds.
 
     They depend on the text's words too, so an opening that many texts share is
     masked at other places in each.
@@ -109,8 +110,8 @@ def masked_places(words: np.ndarray, first: np.ndarray, turn: int) -> np.ndarray
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words, dtype=np.uint64)])
     text = mix(sums[first[1:]] - sums[first[:-1]])
     place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
-    draw = mix((place.astype(np.uint64) + np.uint64(turn << 40)) ^ np.repeat(text, np.diff(first)))
-    return np.flatnonzero(draw % np.uint64(MASKED) == 0)
+    draw = mix(place.astype(np.uint64) ^ np.repeat(text, np.diff(first)))
+    return np.flatnonzero(draw % np.uint64(rounds) == turn)
 
 
 class MaskedModel:
@@ -181,6 +182,7 @@ def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
     common words reach the driver.
     """
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in blocks(batch, lower=True, max_bytes=1 << 23):
@@ -205,10 +207,12 @@ def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
                       common["n"].to_numpy()), counts
 
 
-def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn: int, rate: float) -> MaskedModel:
+def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn: int, rounds: int,
+             rate: float) -> MaskedModel:
     """One round: train on every partition of ``docs`` and average what comes back."""
     held = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
+    @frugal
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start = held.value
         local = MaskedModel({k: v.copy() for k, v in start.p.items()})
@@ -228,7 +232,7 @@ def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn:
             for _, block in blocks(batch, lower=True):
                 hashes, first = block.tokens(LETTERS)
                 classes = words.of(hashes)
-                masked = masked_places(hashes, first, turn)
+                masked = masked_places(hashes, first, turn, rounds)
                 waiting.append((contexts(classes, first)[masked], classes[masked]))
                 learn(CHUNK)
         if waiting:
@@ -239,26 +243,21 @@ def _average(docs: DataFrame, vocabulary: Vocabulary, model: MaskedModel, turn:
                  pa.array([v.reshape(-1) for v in local.p.values()], pa.list_(pa.float32()))],
                 ["name", "learned", "numbers"])
 
-    def mean(part: pd.DataFrame) -> pd.DataFrame:
-        total = part["learned"].sum()
-        numbers = sum(w / total * np.asarray(v, np.float64) for w, v in zip(part["learned"], part["numbers"]))
-        return pd.DataFrame({"name": part["name"].iloc[:1], "learned": [total], "numbers": [numbers.astype(np.float32)]})
-
-    schema = "name string, learned long, numbers array<float>"
-    fitted = docs.select("text").mapInArrow(fit, schema).withColumn("task", F.spark_partition_id())
-    # In two steps, so that no task averages the parameters of all others.
-    for keys in (["name", F.pmod("task", F.lit(64)).alias("part")], ["name"]):
-        fitted = fitted.groupBy(*keys).applyInPandas(mean, schema)
-    found = {r["name"]: np.array(r["numbers"], np.float32) for r in fitted.collect()}
+    fitted = docs.select("text").mapInArrow(fit, "name string, learned long, numbers array<float>").select(
+        "name", "learned", array_to_vector("numbers").alias("numbers"), F.spark_partition_id().alias("task"))
+    mean = [Summarizer.mean(F.col("numbers"), F.col("learned")).alias("numbers"), F.sum("learned").alias("learned")]
+    # In two steps, so that no task reads what all others learned.  Each holds one running mean.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = fitted.groupBy("name", F.pmod("task", F.lit(parts)).alias("part")).agg(*mean).groupBy("name").agg(*mean)
+    found = {r["name"]: r["numbers"].toArray().astype(np.float32) for r in fitted.collect()}
     return MaskedModel({k: found[k].reshape(s) for k, s in MaskedModel.SHAPES.items()}) if found else model
 
 
 def score_likelihood(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for every row of ``docs``.
 
-    The network is trained on ``docs`` itself, in ``rounds`` passes over all texts.
-    Each pass learns to predict one word in eight, so two passes learn from 23% of
-    the words; the others serve as context.
+    The network is trained on ``docs`` itself, in ``rounds`` passes over all texts
+    that together learn to predict every word once.
     Words are runs of letters and digits, case aside.  Null, empty and wordless
     texts have a sum of 0 and no mean.  Repeated rows count each time in training
     and score alike; columns beside ``doc_id`` and ``text`` are not read.
@@ -266,9 +265,10 @@ def score_likelihood(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Dat
     vocabulary, counts = count_vocabulary(docs)
     model = MaskedModel.start(vocabulary.counts)
     for turn in range(rounds):
-        model = _average(docs, vocabulary, model, turn, rate)
+        model = _average(docs, vocabulary, model, turn, rounds, rate)
     held = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
+    @frugal
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, network = held.value
         for batch in batches:

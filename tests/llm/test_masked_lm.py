@@ -13,12 +13,24 @@ def test_contexts_stop_at_the_ends_of_a_text():
     assert found.tolist() == [[2048, 2048, 6, 7], [2048, 5, 7, 2048], [5, 6, 2048, 2048], [2048] * 4]
 
 
-def test_every_place_of_a_shared_opening_is_learned_from(prose):
+def test_rounds_divide_all_places_among_them(prose):
     opening = prose(0, 40)
-    words, first = Block.of([f"{opening} {prose(i, 5)}" for i in range(1, 201)]).tokens(LETTERS)
-    places = [masked_places(words, first, turn) % 45 for turn in range(2)]
-    assert set(np.concatenate(places)) == set(range(45))
-    assert all(0.1 < len(p) / len(words) < 0.15 for p in places)
+    words, first = Block.of([f"{opening} {prose(i, 5)}" for i in range(1, 201)] + ["", "one"]).tokens(LETTERS)
+    for rounds in (1, 2, 5):
+        places = [masked_places(words, first, turn, rounds) for turn in range(rounds)]
+        assert sorted(np.concatenate(places)) == list(range(len(words)))
+        assert all(set(p % 45) == set(range(45)) for p in places)
+
+
+def test_parameters_are_averaged_by_words_learned_from(documents):
+    docs = documents(["sun moon star " * 10, "fox hill " * 5]).repartitionByRange(2, "doc_id")
+    vocabulary, _ = masked_lm.count_vocabulary(docs)
+    start = masked_lm.MaskedModel.start(vocabulary.counts)
+    both, first, second = (masked_lm._average(part, vocabulary, start, 0, 1, 0.1).p
+                           for part in (docs, docs.where("doc_id = 0"), docs.where("doc_id = 1")))
+    for name in both:
+        assert both[name] == pytest.approx(0.75 * first[name] + 0.25 * second[name], abs=1e-5)
+    assert np.abs(first["word_bias"] - second["word_bias"]).max() > 0.05
 
 
 def test_sentences_in_order_are_likelier_than_shuffled_ones(documents):
