@@ -43,19 +43,30 @@ CHUNK = 4096
 
 
 def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Logarithm of the softmax of each row of ``x`` at one place."""
-    top = x.max(axis=1)
-    return x[np.arange(len(at)), at] - top - np.log(np.exp(x - top[:, None]).sum(axis=1))
+    """Logarithm of the softmax of each column of ``x`` at one place."""
+    top = x.max(axis=0)
+    return x[at, np.arange(len(at))] - top - np.log(np.exp(x - top).sum(axis=0))
 
 
 def _error(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Slope of the log loss of each row's softmax when ``at`` is right."""
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    x /= x.sum(axis=1, keepdims=True)
-    x[np.arange(len(at)), at] -= 1
+    """Slope of the log loss of each column's softmax when ``at`` is right."""
+    x = np.exp(x - x.max(axis=0))
+    x /= x.sum(axis=0)
+    x[at, np.arange(len(at))] -= 1
     return x
 
 
+def _runs(ordered: np.ndarray) -> list[slice]:
+    """The runs of equal values of an ordered array."""
+    cuts = [0, *(np.flatnonzero(np.diff(ordered)) + 1).tolist(), len(ordered)]
+    return [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if a < b]
+
+
+def _order(classes: np.ndarray) -> np.ndarray:
+    """Places of ``classes`` in ascending order; short numbers sort several times faster."""
+    return np.argsort(classes.astype(np.uint16), kind="stable")
+
+
 def _find(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(found, at)``: which words are among the sorted ``keys``, and where."""
     if not len(keys):
@@ -133,44 +144,51 @@ class MaskedModel:
         return cls(p)
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.p["near"][j][around[:, j]] for j in range(len(AROUND))))
+        return np.tanh(sum(self.p["near"][j].take(around[:, j], axis=0) for j in range(len(AROUND))))
+
+    def groups(self, h: np.ndarray) -> np.ndarray:
+        """Scores of all groups, one column per row of ``h``."""
+        return self.p["group"].T @ h.T + self.p["group_bias"][:, None]
+
+    def words(self, h: np.ndarray, group: int) -> np.ndarray:
+        """Scores of one group's words, one column per row of ``h``."""
+        return self.p["word"][group].T @ h.T + self.p["word_bias"][group][:, None]
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log probability of each target word in its context."""
         out = np.zeros(len(target))
-        for i in range(0, len(target), 1 << 16):
-            part, h = target[i:i + (1 << 16)], self.hidden(around[i:i + (1 << 16)])
+        for i in range(0, len(target), 1 << 14):
+            order = i + _order(target[i:i + (1 << 14)])
+            part, h = target[order], self.hidden(around[order])
             group = part // MEMBERS
-            found = _log_share(h @ self.p["group"] + self.p["group_bias"], group)
-            order = np.argsort(group, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                if len(rows):
-                    g = group[rows[0]]
-                    found[rows] += _log_share(h[rows] @ self.p["word"][g] + self.p["word_bias"][g],
-                                              part[rows] % MEMBERS)
-            out[i:i + len(part)] = found
+            found = _log_share(self.groups(h), group)
+            for run in _runs(group):
+                found[run] += _log_share(self.words(h[run], group[run.start]), part[run] % MEMBERS)
+            out[order] = found
         return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, squares: dict[str, np.ndarray], rate: float) -> None:
         """One step of gradient descent, each parameter at its own pace."""
+        order = _order(target)
+        around, target = around[order], target[order]
         n, h, group = len(target), self.hidden(around), target // MEMBERS
         g = {k: np.zeros_like(v) for k, v in self.p.items() if k != "near"}
-        d = _error(h @ self.p["group"] + self.p["group_bias"], group)
-        g["group"], g["group_bias"], d_h = h.T @ d, d.sum(axis=0), d @ self.p["group"].T
-        order = np.argsort(group, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            one = group[rows[0]]
-            d = _error(h[rows] @ self.p["word"][one] + self.p["word_bias"][one], target[rows] % MEMBERS)
-            g["word"][one], g["word_bias"][one] = h[rows].T @ d, d.sum(axis=0)
-            d_h[rows] += d @ self.p["word"][one].T
+        d = _error(self.groups(h), group)
+        g["group"], g["group_bias"], d_h = (d @ h).T, d.sum(axis=1), d.T @ self.p["group"].T
+        for run in _runs(group):
+            one = group[run.start]
+            d = _error(self.words(h[run], one), target[run] % MEMBERS)
+            g["word"][one], g["word_bias"][one] = (d @ h[run]).T, d.sum(axis=1)
+            d_h[run] += d.T @ self.p["word"][one].T
         for k, v in g.items():
             squares[k] += (v / n) ** 2
             self.p[k] -= rate * (v / n) / np.sqrt(squares[k] + 1e-8)
         d_h *= 1 - h ** 2
         for j in range(len(AROUND)):
-            order = np.argsort(around[:, j], kind="stable")
-            rows, at = np.unique(around[order, j], return_index=True)
-            slope = np.add.reduceat(d_h[order], at, axis=0) / n
+            order = _order(around[:, j])
+            ordered = around[order, j]
+            at = np.flatnonzero(np.diff(ordered, prepend=-1))
+            slope, rows = np.add.reduceat(d_h.take(order, axis=0), at, axis=0) / n, ordered[at]
             squares["near"][j][rows] += slope ** 2
             self.p["near"][j][rows] -= rate * slope / np.sqrt(squares["near"][j][rows] + 1e-8)
 
