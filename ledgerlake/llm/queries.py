@@ -38,9 +38,10 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     found = stored(simhash.compare_edited(_table(spark, base, "documents")), "fingerprints")
     asked = found.where(F.col("doc_id") % 20 == 0)
     holders = found.groupBy(F.col("fingerprint").alias("match")).agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
-    near = (simhash.near_fingerprints(asked, found).join(holders, "match").groupBy(F.col("query").alias("_fp"))
+    # Merged, so that the driver holds none of these tables, which grow with the documents.
+    near = (simhash.near_fingerprints(asked, found).join(holders.hint("merge"), "match").groupBy(F.col("query").alias("_fp"))
             .agg((F.sum("n") - 1).alias("near_count"), F.sort_array(F.collect_list("doc")).alias("near_docs")))
-    return found.join(near, (F.col("fingerprint") == F.col("_fp")) & (F.col("doc_id") % 20 == 0), "left").drop("_fp")
+    return found.join(near.hint("merge"), (F.col("fingerprint") == F.col("_fp")) & (F.col("doc_id") % 20 == 0), "left").drop("_fp")
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

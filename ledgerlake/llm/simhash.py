@@ -88,7 +88,9 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
     Both inputs need a column ``fingerprint``; nulls and other columns are
     ignored, and copies collapse into one fingerprint before any join.  A
     fingerprint matches itself at distance 0.  A pair may meet in several
-    blocks; only the first of them reports it.
+    blocks; only the first of them reports it.  The sides are merged, never
+    broadcast: they compress so well that Spark would send tables many times the
+    size it expects through the driver.
     """
     # At least three blocks, so that the bits of one fit a long.
     n = max(3, radius // 2 + 1)
@@ -111,7 +113,7 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
         first = F.when(F.bit_count(bits(a, i).bitwiseXOR(bits(b, i))) <= 1, F.lit(i)).otherwise(first)
     asked = by_block(queries, "query").withColumn("flip", F.explode(flips)).select(
         "query", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits"))
-    return (asked.join(by_block(fingerprints, "match"), ["block", "bits"])
+    return (asked.join(by_block(fingerprints, "match").hint("merge"), ["block", "bits"])
             .where((distance(a, b) <= radius) & (F.col("block") == first))
             .select("query", "match", distance(a, b).alias("distance")))
 

@@ -48,3 +48,11 @@ def test_search_finds_every_pair_within_the_radius(spark, radius):
     want = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in values for b in values if (a ^ b).bit_count() <= radius}
     found = near_fingerprints(df, df, radius=radius).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_near_fingerprints_send_no_table_through_the_driver(spark):
+    rows = spark.createDataFrame([(f"{i:032x}",) for i in range(40)], "fingerprint string")
+    found = near_fingerprints(rows, rows, radius=2)
+    assert found.count() > 40
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
