@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from ledgerlake.llm.workers import bound_batches, release_driver_memory
-from ledgerlake.session import ship_package
+from ledgerlake.llm.workers import release_driver_memory
+from ledgerlake.session import bound_batches, ship_package
 from ledgerlake.sources.tables import read_table, stored
 
 

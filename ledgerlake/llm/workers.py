@@ -11,8 +11,6 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def release_memory() -> None:
     """Give memory that is no longer in use back to the system, where the C library can."""
@@ -36,15 +34,6 @@ def frugal(work: Callable[[Iterator[Any]], Iterator[Any]]) -> Callable[[Iterator
     return run
 
 
-def bound_batches(spark: SparkSession, size: str = "8m") -> None:
-    """Send texts to Python in batches of at most ``size``, unless the session already asks for less."""
-    held = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get(BATCH_BYTES)))
-    wanted = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size))
-    if not 0 < held <= wanted:
-        spark.conf.set(BATCH_BYTES, size)
-
-
 def release_driver_memory(spark: SparkSession) -> None:
     """Let go of what earlier jobs left on the driver.
 
