@@ -7,8 +7,9 @@ highest scores are a draw without replacement in proportion to the weights.
 
 Texts are worked on in blocks of about a megabyte.  A block's features are spans of
 one byte array.  An open-addressed NumPy table keyed by their xxHash64 gives every
-distinct one a slot, after its bytes have been compared; bucket and count are found
-once for each slot, and each occurrence gathers its gain by its slot's number.
+distinct one a slot, after its bytes have been compared, and its bucket is found once for
+each slot.  Every document's buckets are stored, two bytes for each occurrence, so
+texts are read once, and counting and weighing only look numbers up.
 """
 
 from __future__ import annotations
@@ -140,7 +141,7 @@ def intern(spans: Spans) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Features:
-    """The features of a block of texts: slots with bucket and count, and each text's occurrences."""
+    """The features of a block of texts: the bucket of every occurrence, text by text."""
 
     def __init__(self, block: Block, buckets: int):
         starts, ends, first = block.spans(LETTERS)
@@ -152,39 +153,57 @@ class Features:
         place = np.concatenate([[0], np.cumsum(kept)])
         data = np.where(letters, _LOWER[block.data], np.uint8(32))[kept]
         text = np.repeat(np.arange(len(self.words)), self.words)
-        a, b, self.text = [], [], []
+        a, b, texts = [], [], []
         for k in range(RUN):
             whole = np.flatnonzero(np.arange(len(starts)) + k < first[text + 1])
             a.append(place[starts[whole]])
             b.append(place[ends[whole + k]])
-            self.text.append(text[whole])
-        self.text = np.concatenate(self.text)
+            texts.append(text[whole])
+        texts = np.concatenate(texts)
         spans = Spans(data, np.concatenate(a), np.concatenate(b))
-        self.slot, owner = intern(spans)
-        self.bucket = spans.checksums(owner)[owner].astype(np.int64) % buckets
-        self.count = np.bincount(self.slot, minlength=len(owner))
+        slot, owner = intern(spans)
+        bucket = (spans.checksums(owner)[owner] % buckets).astype("<u2")
+        self.buckets = bucket[slot[np.argsort(texts, kind="stable")]]
+        self.count = np.bincount(texts, minlength=len(self.words))
 
-    def totals(self, buckets: int) -> np.ndarray:
-        """How many occurrences fall into each bucket."""
-        return np.bincount(self.bucket, self.count, buckets).astype(np.int64)
 
-    def weights(self, gains: np.ndarray) -> np.ndarray:
-        """The sum of gains over each text's occurrences; gains are whole numbers."""
-        return np.bincount(self.text, gains[self.bucket][self.slot], len(self.words)).astype(np.int64)
+def with_buckets(docs: DataFrame, buckets: int) -> DataFrame:
+    """``doc_id, n_words, n_features, buckets`` of every document; ``buckets`` has two bytes for each feature."""
+    if buckets > 1 << 16:
+        raise ValueError("a bucket's number must fit two bytes")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in blocks(batch):
+                found = Features(block, buckets)
+                bounds = np.concatenate([[0], np.cumsum(2 * found.count)]).astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(found.count),
+                                             [None, pa.py_buffer(bounds), pa.py_buffer(found.buckets)])
+                yield pa.record_batch({"doc_id": batch.column("doc_id")[rows], "n_words": found.words,
+                                       "n_features": found.count, "buckets": held})
+
+    return docs.mapInArrow(extract, "doc_id long, n_words long, n_features long, buckets binary")
 
 
-def bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+def _held(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time, with the buckets of all their features end to end."""
+    for at in range(0, len(batch), 256):
+        rows = batch.slice(at, 256)
+        yield rows, np.frombuffer(b"".join(rows.column("buckets").to_pylist()), "<u2")
+
+
+def bucket_counts(features: DataFrame, buckets: int) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, block in blocks(batch):
-                total += Features(block, buckets).totals(buckets)
+            for _, held in _held(batch):
+                total += np.bincount(held, minlength=buckets)
         held = np.flatnonzero(total)
         yield pa.record_batch({"bucket": held, "n": total[held]})
 
-    sums = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    sums = features.select("buckets").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(buckets, np.int64)
     for row in sums.collect():  # one row per bucket at most
         out[row["bucket"]] = row["n"]
@@ -206,17 +225,20 @@ def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 10_000
     count, and are weighed, as often as they occur.  Other columns are ignored.
     An empty target favours rare buckets; no documents give no rows.
     """
-    gains = bucket_gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
+    features = stored(with_buckets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), buckets), "features")
+    wanted = with_buckets(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), buckets)
+    gains = bucket_gains(bucket_counts(features, buckets), bucket_counts(wanted, buckets))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, block in blocks(batch):
-                found = Features(block, buckets)
-                features = sum(np.maximum(found.words - k, 0) for k in range(RUN))
-                yield pa.record_batch({"doc_id": batch.column("doc_id")[rows], "n_words": found.words,
-                                       "n_features": features, "weight": found.weights(gains)})
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+            for rows, held in _held(batch):
+                total = np.concatenate([[0], np.cumsum(gains[held])])
+                ends = np.cumsum(rows.column("n_features").to_numpy())
+                weight = np.diff(total[ends], prepend=0)
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "n_words": rows.column("n_words"),
+                                       "n_features": rows.column("n_features"), "weight": weight})
+
+    return features.mapInArrow(
         weigh, "doc_id long, n_words long, n_features long, weight long")
 
 

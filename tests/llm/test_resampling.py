@@ -10,7 +10,7 @@ from zlib import crc32
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from ledgerlake.llm.resampling import Spans, intern, resample
+from ledgerlake.llm.resampling import Spans, intern, resample, with_buckets
 
 
 def features(text):
@@ -70,3 +70,10 @@ def test_table_keys_and_slots():
     slot, owner = intern(spans)
     assert len(owner) == len(set(texts))
     assert all(texts[owner[s]] == t for s, t in zip(slot, texts))
+
+
+def test_stored_buckets_are_those_of_every_feature(documents):
+    texts = ["One two, THREE one two", None, "", "ñandú 7", "a b"]
+    for row in with_buckets(documents(texts).select("doc_id", "text"), 10_000).collect():
+        want = sorted(crc32(f.encode()) % 10_000 for f in features(texts[row.doc_id])[1])
+        assert sorted(np.frombuffer(row.buckets, "<u2").tolist()) == want and row.n_features == len(want)
