@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def norm(v):
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v.to_integral() else format(v.normalize(), "f")
@@ -32,8 +40,6 @@ def duck_views(base: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    import os
-
     for f in os.listdir(base):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base}/{f}')")

@@ -7,7 +7,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from ledgerlake.functions.columns import BS_MONTHS
 from ledgerlake.operators.forecast import spending_forecast
 from ledgerlake.plans import jobs

@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from ledgerlake.operators.peers import profile_groups, spending_profiles
 from ledgerlake.plans import queries
 
