@@ -1,6 +1,7 @@
 """Column expressions on small hand-made values, odd ones included."""
 
 import datetime as dt
+import unicodedata
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -60,3 +61,11 @@ def test_jaro_reference_values():
     assert jaro("", "") == 1.0
     assert jaro("abc", "") == 0.0
     assert jaro("abc", "abc") == 1.0
+
+
+def test_amounts_are_trimmed_without_searching_the_text(spark):
+    spaces = [chr(i) for i in range(1, 0x3001) if chr(i) in "\t\n\v\f\r" or unicodedata.category(chr(i))[0] == "Z"]
+    cells = spark.createDataFrame([(f"{s}१,२३४.५{s}",) for s in spaces], "cell string")
+    parsed = cells.select(C.parse_amount("cell").alias("amount"))
+    assert {str(r.amount) for r in parsed.collect()} == {"1234.50"}
+    assert "regexp_replace" not in parsed._jdf.queryExecution().optimizedPlan().toString()
