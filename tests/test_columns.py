@@ -1,6 +1,9 @@
 """Column expressions on small hand-made values, odd ones included."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 import unicodedata
 from decimal import Decimal
 
@@ -8,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import columns as C
 from ledgerlake.functions.similarity import jaro
+from ledgerlake.operators import ingest
+from ledgerlake.operators.layouts import LAYOUTS
+from ledgerlake.sources.tables import Tables, stored
 
 
 def one(spark, expr, value, schema="string"):
@@ -28,6 +34,36 @@ def test_amounts(spark):
     assert one(spark, C.parse_amount, "(1,234.50)") is None
 
 
+def test_cells_passed_at_one_look_are_readable(spark):
+    """Cells made up for the test: what one look lets pass is never a reject, and common forms do pass."""
+    common = ["१,२३,४५६.७८", "-12", "0", "", None]
+    odd = ["-", " 12 ", "(5)", "1.2.3", ".5", "5.", "12\u0085", "1e5", "-,5", "9999999.999", "9" * 18 + ".999", "9" * 19, "\u00a07", "१२ ३"]
+    for scale in ("decimal(20,2)", "decimal(9,2)", "bigint"):
+        cells = spark.createDataFrame([(c,) for c in common + odd], "v string")
+        found = {r.v: r for r in cells.select(
+            "v", C.is_surely_amount("v", scale).alias("sure"), C.amount_reject_reason("v", scale).alias("reason"),
+            C.parse_amount("v", scale).alias("value")).collect()}
+        assert all(r.reason is None for r in found.values() if r.sure)
+        assert all((r.value is None) == (r.reason is not None or not (v or "").strip()) for v, r in found.items())
+        assert all(found[c].sure for c in common[1 if scale != "decimal(20,2)" else 0:])
+
+
+def test_cleaning_fits_compiled_methods(spark, sf001):
+    """Java never compiles a method of 8,000 bytes or more, which made cleaning monthly workbooks slow."""
+    tables = Tables(spark, sf001)
+    rows = ingest.ingest_budget_expense(tables, stored(ingest.chosen_workbooks(tables, LAYOUTS["budget_expense"]), "chosen")).rows
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_whitespace_and_urls(spark):
     assert one(spark, C.squash_whitespace, "a  b ") == "a b"
     assert one(spark, C.unwrap_viewer_url, "v?src=a&src=b") == "b"
